@@ -1,0 +1,152 @@
+-- Daily attendance summary with the standard parameters, written for DuckDB
+-- over the eight tables registered as views under their own names.
+-- Pairing is stated with a self-join and correlated MIN/MAX lookups rather than
+-- windows, so it checks the DataFrame pipeline by a different route.
+WITH log AS (
+    SELECT DISTINCT * FROM employee_turnstile_log
+),
+mg AS (
+    SELECT DISTINCT * FROM employee_manage
+),
+live AS (
+    SELECT * FROM mg
+    WHERE start_on < DATE '2024-03-31'
+      AND (end_on IS NULL OR end_on > DATE '2024-03-31')
+      AND is_deleted = false
+),
+chosen AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY employee_id
+                                     ORDER BY start_on DESC, position_id DESC, work_schedule_id DESC, id DESC) AS rn
+        FROM live) WHERE rn = 1
+),
+roster AS (
+    SELECT c.employee_id, e.organization_id, p.full_name AS employee_name, c.position_id,
+           c.work_schedule_id, c.start_on
+    FROM chosen c
+    JOIN employee e ON e.id = c.employee_id
+    LEFT JOIN person p ON p.id = e.person_id
+),
+pos AS (
+    SELECT j.id AS position_id,
+           coalesce((SELECT t.translate_text FROM position_translate t
+                     WHERE t.owner_id = j.id AND t.language_id = 2 AND t.column_name = 'short_name'
+                     ORDER BY t.id LIMIT 1), j.short_name) AS position_name
+    FROM job_position j
+),
+hrs AS (
+    SELECT owner_id, day_number,
+           CAST(split_part(begin_at, ':', 1) AS INTEGER) * 60 + CAST(split_part(begin_at, ':', 2) AS INTEGER) AS begin_min,
+           CAST(split_part(end_at, ':', 1) AS INTEGER) * 60 + CAST(split_part(end_at, ':', 2) AS INTEGER) AS end_min
+    FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, day_number ORDER BY id) AS rn
+          FROM work_schedule_day_hour) WHERE rn = 1
+),
+sw AS (
+    SELECT l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir,
+           CAST(l.event_at - INTERVAL 7 HOUR AS DATE) AS wd,
+           date_trunc('minute', l.event_at) AS tm,
+           r.work_schedule_id
+    FROM log l JOIN roster r ON r.employee_id = l.employee_id
+    WHERE CAST(l.event_at - INTERVAL 7 HOUR AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+),
+num AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, wd ORDER BY event_at, id) AS pos,
+           count(*) OVER (PARTITION BY employee_id, wd) AS n
+    FROM sw
+),
+cand AS (
+    SELECT a.employee_id, a.wd, a.pos, a.n, a.dir, a.tm, a.work_schedule_id,
+           b.dir AS ndir, b.tm AS ntm,
+           (SELECT min(c.tm) FROM num c
+             WHERE c.employee_id = a.employee_id AND c.wd = a.wd AND c.pos > a.pos AND c.dir = 1) AS next_in,
+           (SELECT max(c.tm) FROM num c
+             WHERE c.employee_id = a.employee_id AND c.wd = a.wd AND c.pos BETWEEN 2 AND a.pos AND c.dir = 2) AS prev_out
+    FROM num a
+    LEFT JOIN num b ON b.employee_id = a.employee_id AND b.wd = a.wd AND b.pos = a.pos + 1
+),
+v0 AS (
+    SELECT employee_id, wd, pos, work_schedule_id, (n = 1 AND dir = 1) AS lone,
+           CASE WHEN dir = 1 THEN tm WHEN ndir = 2 THEN prev_out END AS en,
+           CASE WHEN dir = 1 AND ndir = 2 THEN ntm WHEN dir = 1 THEN next_in WHEN ndir = 2 THEN ntm END AS ex
+    FROM cand
+),
+v1 AS (
+    SELECT v.*, coalesce(h.begin_min, 540) AS b, coalesce(h.end_min, 1080) AS e, h.end_min AS raw_end,
+           hour(v.en) * 60 + minute(v.en) AS t
+    FROM v0 v
+    LEFT JOIN hrs h ON h.owner_id = v.work_schedule_id AND h.day_number = isodow(v.wd)
+    WHERE v.en IS NOT NULL
+),
+v2 AS (
+    SELECT employee_id, wd, en, b, e, t,
+           CASE WHEN lone AND wd < DATE '2024-03-31' THEN
+                    CASE WHEN t < raw_end THEN CAST(en AS DATE) + to_minutes(CAST(raw_end AS BIGINT))
+                         WHEN raw_end < t AND t < 1080 THEN CAST(en AS DATE) + INTERVAL 18 HOUR
+                         ELSE en END
+                WHEN lone AND wd = DATE '2024-03-31' THEN TIMESTAMP '2024-03-31 23:59:00'
+                ELSE ex END AS ex,
+           CASE WHEN lone AND wd < DATE '2024-03-31' THEN
+                    CASE WHEN t < raw_end THEN CAST(en AS DATE) + to_minutes(CAST(raw_end AS BIGINT))
+                         WHEN raw_end < t AND t < 1080 THEN CAST(en AS DATE) + INTERVAL 18 HOUR
+                         ELSE en END
+                WHEN lone AND wd = DATE '2024-03-31' THEN NULL
+                ELSE ex END AS shown,
+           CASE WHEN lone AND wd < DATE '2024-03-31' THEN
+                    CASE WHEN t < raw_end THEN raw_end WHEN raw_end < t AND t < 1080 THEN 1080 ELSE t END
+                WHEN lone AND wd = DATE '2024-03-31' THEN 1439
+                ELSE NULL END AS lone_cex,
+           (lone AND wd <= DATE '2024-03-31') AS closed
+    FROM v1
+),
+v3 AS (
+    SELECT employee_id, wd, en, ex, shown,
+           CASE WHEN t IS NULL THEN NULL ELSE least(greatest(t, b), e) END AS cen,
+           CASE WHEN closed THEN lone_cex
+                WHEN ex IS NULL THEN NULL
+                WHEN hour(ex) * 60 + minute(ex) >= e OR hour(ex) * 60 + minute(ex) <= 420 THEN e
+                WHEN hour(ex) * 60 + minute(ex) <= b THEN b
+                ELSE hour(ex) * 60 + minute(ex) END AS cex
+    FROM v2
+),
+valid AS (
+    SELECT *, date_diff('minute', en, ex) AS pm, cex - cen AS ps
+    FROM v3 WHERE en IS NOT NULL AND ex IS NOT NULL AND en <> ex
+),
+days AS (
+    SELECT employee_id, wd,
+           min(en) AS first_en,
+           CASE WHEN max(ex) = max(shown) THEN max(ex) END AS last_ex,
+           min(cen) AS first_cen, max(cex) AS last_cex,
+           sum(pm) AS pm, sum(ps) AS ps,
+           date_diff('minute', min(en), max(ex)) AS total,
+           count(*) AS enter_count, count(shown) AS exit_count
+    FROM valid GROUP BY employee_id, wd
+),
+present AS (
+    SELECT CAST(d.employee_id AS BIGINT) AS employee_id, r.employee_name, CAST(r.position_id AS INTEGER) AS position_id,
+           p.position_name, strftime(r.start_on, '%d.%m.%Y') AS start_on,
+           strftime(d.wd, '%d.%m.%Y') AS event_on, dayname(d.wd) AS week_day,
+           strftime(d.first_en, '%H:%M:%S') AS enter_at, strftime(d.last_ex, '%H:%M:%S') AS exit_at,
+           printf('%02d:%02d:00', d.first_cen // 60, d.first_cen % 60) AS enter_at_schedule,
+           printf('%02d:%02d:00', d.last_cex // 60, d.last_cex % 60) AS exit_at_schedule,
+           CAST(d.pm AS INTEGER) AS period_minute, CAST(d.ps AS INTEGER) AS period_minute_schedule,
+           CAST(d.total AS INTEGER) AS period_minute_total,
+           CAST(d.enter_count AS BIGINT) AS enter_count, CAST(d.exit_count AS BIGINT) AS exit_count
+    FROM days d JOIN roster r ON r.employee_id = d.employee_id
+    LEFT JOIN pos p ON p.position_id = r.position_id
+),
+absent AS (
+    SELECT CAST(r.employee_id AS BIGINT) AS employee_id, r.employee_name, CAST(r.position_id AS INTEGER) AS position_id,
+           p.position_name, strftime(r.start_on, '%d.%m.%Y') AS start_on,
+           CAST(NULL AS VARCHAR) AS event_on, CAST(NULL AS VARCHAR) AS week_day,
+           CAST(NULL AS VARCHAR) AS enter_at, CAST(NULL AS VARCHAR) AS exit_at,
+           CAST(NULL AS VARCHAR) AS enter_at_schedule, CAST(NULL AS VARCHAR) AS exit_at_schedule,
+           CAST(NULL AS INTEGER) AS period_minute, CAST(NULL AS INTEGER) AS period_minute_schedule,
+           CAST(NULL AS INTEGER) AS period_minute_total,
+           CAST(0 AS BIGINT) AS enter_count, CAST(0 AS BIGINT) AS exit_count
+    FROM roster r LEFT JOIN pos p ON p.position_id = r.position_id
+    WHERE NOT EXISTS (SELECT 1 FROM sw s WHERE s.employee_id = r.employee_id)
+)
+SELECT * FROM present
+UNION ALL
+SELECT * FROM absent
