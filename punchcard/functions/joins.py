@@ -17,6 +17,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when ``bound``, a table with at least as many rows as
+    ``df`` can have, holds at most ``max_rows`` rows.
+
+    Used for per-employee frames, which never exceed the employee table; its
+    row count comes from Parquet metadata, so the check reads no column data.
+    """
+    if bound.count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def fixed_dimension(df: DataFrame) -> DataFrame:
     """Broadcast a lookup table whose size does not grow with the log
     (positions, translations, schedules and their hours)."""

@@ -98,7 +98,13 @@ def dedupe_swipes(swipes: DataFrame, extra_keys: list[str] | None = None) -> Dat
             .select(*swipes.columns))
 
 
-def _hot_days(swipes: DataFrame, policy: Policy) -> DataFrame:
+def day_counts(swipes: DataFrame) -> DataFrame:
+    """Swipes per employee-day (map-side combined, so a hot day costs one row
+    per task before the shuffle)."""
+    return swipes.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def _hot_days(counts: DataFrame, policy: Policy) -> DataFrame:
     """Employee-days with more than ``hot_day_rows`` swipes and their chunk width.
 
     The list is capped at ``hot_day_limit`` entries (the busiest first) so the
@@ -106,17 +112,16 @@ def _hot_days(swipes: DataFrame, policy: Policy) -> DataFrame:
     single window partition.
     """
     limit = policy.hot_day_rows
-    counts = swipes.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_rows"))
     width = F.greatest(F.lit(1), F.floor(F.lit(1440 * limit) / F.col("_rows"))).cast("int")
     return (counts.where(F.col("_rows") > limit)
             .orderBy(F.desc("_rows"), *DAY).limit(policy.hot_day_limit)
             .select(*DAY, width.alias("_chunk_minutes")))
 
 
-def _with_chunks(swipes: DataFrame, policy: Policy) -> DataFrame:
+def _with_chunks(swipes: DataFrame, policy: Policy, counts: DataFrame | None) -> DataFrame:
     if policy.hot_day_rows is None:
         return swipes.withColumn(CHUNK, F.lit(0)).withColumn("_hot", F.lit(False))
-    hot = F.broadcast(_hot_days(swipes, policy))
+    hot = F.broadcast(_hot_days(counts if counts is not None else day_counts(swipes), policy))
     offset = tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), F.col("event_minute"))
     return (swipes.join(hot, DAY, "left")
             .withColumn(CHUNK, F.when(F.col("_chunk_minutes").isNull(), F.lit(0))
@@ -167,7 +172,8 @@ def _chunk_carry(rows: DataFrame) -> DataFrame:
         F.last(out_eff, ignorenulls=True).over(before).alias("_carry_out"))
 
 
-def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True) -> DataFrame:
+def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
+                    counts: DataFrame | None = None) -> DataFrame:
     """Number each employee-day's swipes in time order and find their neighbours.
 
     Input: swipes with ``employee_id``, ``work_day``, ``id``, ``event_at``,
@@ -177,15 +183,20 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True)
     ``prev_out_minute`` (the latest OUT among positions 2..i).
 
     ``dedupe_ids`` drops repeated log ids after the shuffle, where copies of a
-    row always meet; ``policy.dedupe`` also drops same-minute double swipes.
+    row always meet (they sort next to each other, so a ``lag`` finds them);
+    ``policy.dedupe`` also drops same-minute double swipes. ``counts`` may pass
+    in ``day_counts(swipes)`` so that other steps can share that aggregation.
     """
-    s = _with_chunks(swipes, policy).repartition(*PART)
+    s = _with_chunks(swipes, policy, counts).repartition(*PART)
+    w = Window.partitionBy(*PART).orderBy("event_at", "id")
     if dedupe_ids:
-        s = s.dropDuplicates(PART + ["id"])
+        s = (s.withColumn("_repeat", F.coalesce(F.lag("id").over(w) == F.col("id"), F.lit(False)))
+             .where(~F.col("_repeat")).drop("_repeat"))
     if policy.dedupe:
-        s = dedupe_swipes(s, extra_keys=PART)
+        minute = Window.partitionBy(*PART, "event_minute", "employee_turnstile_log_type_id").orderBy("event_at", "id")
+        s = (s.withColumn("_in_minute", F.row_number().over(minute))
+             .where(F.col("_in_minute") == 1).drop("_in_minute"))
 
-    w = Window.partitionBy(*PART).orderBy("event_at", "id")
     order_sql = "event_at, id"
     s = s.select(
         "*",

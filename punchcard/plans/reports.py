@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
-from punchcard.functions.joins import broadcast_if_small
+from punchcard.functions.joins import broadcast_if_bounded
 from punchcard.model import Policy, Tables
 from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
@@ -49,20 +49,31 @@ def period_swipes(t: Tables, policy: Policy) -> DataFrame:
     return s
 
 
+PIPELINE_COLUMNS = ["id", "employee_id", "event_at", "employee_turnstile_log_type_id", "work_day",
+                    "event_minute", "direction", "work_schedule_id"]
+
+
 def roster_swipes(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
-    """Period swipes of roster employees, carrying the employee's schedule id."""
-    r = broadcast_if_small(roster.select("employee_id", "work_schedule_id"), policy.broadcast_rows)
-    return period_swipes(t, policy).join(r, "employee_id", "inner")
+    """Period swipes of roster employees, carrying the employee's schedule id
+    and only the columns the pipeline reads."""
+    r = broadcast_if_bounded(roster.select("employee_id", "work_schedule_id"), t.employee, policy.broadcast_rows)
+    return period_swipes(t, policy).join(r, "employee_id", "inner").select(*PIPELINE_COLUMNS)
+
 
+def sequenced_swipes(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    return sw.sequence_swipes(roster_swipes(t, policy, roster), policy, counts=counts)
 
-def sequenced_swipes(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
-    return sw.sequence_swipes(roster_swipes(t, policy, roster), policy)
 
+def swipe_counts(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
+    """Swipes per roster employee-day in the period; feeds both the hot-day
+    split and the absentee test, so the log is aggregated once for both."""
+    return sw.day_counts(roster_swipes(t, policy, roster))
 
-def visit_candidates(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
+
+def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Candidate visits with schedule, lone-entry closing, clipping and minutes,
     before validity filtering (the lunch rule reads this stage)."""
-    seq = sequenced_swipes(t, policy, roster)
+    seq = sequenced_swipes(t, policy, roster, counts)
     v = vi.pair_visits(seq)
     if policy.trailing_exit_row:
         v = v.unionByName(vi.trailing_exit_rows(seq))
@@ -80,16 +91,18 @@ def visit_candidates(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
     return v
 
 
-def attendance_visits(t: Tables, policy: Policy, roster: DataFrame | None = None) -> DataFrame:
+def attendance_visits(t: Tables, policy: Policy, roster: DataFrame | None = None,
+                      counts: DataFrame | None = None) -> DataFrame:
     """Valid visits with minutes for the roster employees (open ones with ``keep_open``)."""
     roster = roster if roster is not None else ro.roster_for(t, policy)
-    return vi.valid_visits(visit_candidates(t, policy, roster), policy.keep_open)
+    return vi.valid_visits(visit_candidates(t, policy, roster, counts), policy.keep_open)
 
 
-def attendance_days(t: Tables, policy: Policy, roster: DataFrame | None = None) -> DataFrame:
+def attendance_days(t: Tables, policy: Policy, roster: DataFrame | None = None,
+                    counts: DataFrame | None = None) -> DataFrame:
     """Typed per-day summary (``summarize_days``) of roster employees, after lateness."""
     roster = roster if roster is not None else ro.roster_for(t, policy)
-    v = attendance_visits(t, policy, roster.select("employee_id", "work_schedule_id"))
+    v = attendance_visits(t, policy, roster.select("employee_id", "work_schedule_id"), counts)
     if policy.is_late is not False and policy.late_scope == "day":
         return summarize_days(v.withColumn("_late", vi.late_mask(policy)), focus="_late")
     if policy.is_late is not False:
@@ -105,8 +118,8 @@ def roster_labels(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
                     "organization_id", "work_schedule_id"))
 
 
-def _with_labels(rows: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
-    return rows.join(broadcast_if_small(labels, policy.broadcast_rows), "employee_id", "inner")
+def _with_labels(rows: DataFrame, labels: DataFrame, t: Tables, policy: Policy) -> DataFrame:
+    return rows.join(broadcast_if_bounded(labels, t.employee, policy.broadcast_rows), "employee_id", "inner")
 
 
 def daily_summary_rows(t: Tables, policy: Policy, include_absent: bool = True) -> DataFrame:
@@ -114,9 +127,10 @@ def daily_summary_rows(t: Tables, policy: Policy, include_absent: bool = True) -
     ``work_day`` and ``organization_id`` kept for derived reports."""
     roster = ro.roster_for(t, policy)
     labels = roster_labels(t, policy, roster)
-    days = _with_labels(attendance_days(t, policy, roster), labels, policy)
+    counts = swipe_counts(t, policy, roster)
+    days = _with_labels(attendance_days(t, policy, roster, counts), labels, t, policy)
     if include_absent and policy.is_late is False:
-        absent = ro.absent_employees(labels, period_swipes(t, policy))
+        absent = ro.absent_employees(labels, counts)
         absent = absent.select(
             *labels.columns,
             F.lit(0).cast("long").alias("enter_count"), F.lit(0).cast("long").alias("exit_count"))
@@ -163,7 +177,7 @@ def wide_visit_detail(t: Tables, policy: Policy) -> DataFrame:
     v = attendance_visits(t, policy, roster.select("employee_id", "work_schedule_id"))
     v = v.select("employee_id", "work_day", "enter_at", "exit_at", "clipped_enter_minute",
                  "clipped_exit_minute", "period_minute", "period_minute_schedule")
-    return (_with_labels(v, labels.drop("work_schedule_id"), policy)
+    return (_with_labels(v, labels.drop("work_schedule_id"), t, policy)
             .orderBy("employee_id", "enter_at", F.col("exit_at").asc_nulls_last())
             .select("employee_id", "employee_name", "position_id", "position_name", "start_on",
                     F.col("work_day").alias("event_on"), tc.weekday_name("work_day").alias("week_day"),
