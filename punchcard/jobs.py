@@ -1,10 +1,15 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the
 tables (``<folder>/<table>.parquet``) and returns a DataFrame.
 
-They run the reports with the standard parameters of the attendance system:
-the first quarter of 2024 (business days 2024-01-01 to 2024-03-31), a 07:00
-cutoff, office hours 09:00-18:00, the report clock at 2024-03-31 23:59 and
-position names in language 2.
+They run the operators and reports with the standard parameters of the
+attendance system: the first quarter of 2024 (business days 2024-01-01 to
+2024-03-31), a 07:00 cutoff, office hours 09:00-18:00, the report clock at
+2024-03-31 23:59 and position names in language 2.
+
+Swipe-level steps (business day, de-duplication, sequencing, pairing) run over
+the whole log; the report stages (schedules, closing, clipping, validity,
+minutes, summaries) run over the report period and its roster, exactly as the
+daily report sees them.
 """
 
 from __future__ import annotations
@@ -12,31 +17,299 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from punchcard.functions.timecols import clock
-from punchcard.model import Policy
+from punchcard.functions import timecols as tc
+from punchcard.model import Policy, Tables
+from punchcard.operators import roster as ro
+from punchcard.operators import swipes as sw
+from punchcard.operators import visits as vi
+from punchcard.operators import summary as sm
 from punchcard.plans import reports
-from punchcard.sources.tables import load_tables
+from punchcard.sources.tables import load_tables, read_table
+
+PERIOD_START = dt.date(2024, 1, 1)
+PERIOD_END = dt.date(2024, 3, 31)
 
 STANDARD = Policy(
-    period_start=dt.date(2024, 1, 1),
-    period_end=dt.date(2024, 3, 31),
-    cutoff=clock("07:00"),
-    office_in=clock("09:00"),
-    office_out=clock("18:00"),
+    period_start=PERIOD_START,
+    period_end=PERIOD_END,
+    cutoff=tc.clock("07:00"),
+    office_in=tc.clock("09:00"),
+    office_out=tc.clock("18:00"),
     as_of=dt.datetime(2024, 3, 31, 23, 59),
     language_id=2,
 )
 
 # The detail report: same-minute double swipes removed, open visits listed.
 DETAIL = STANDARD.replace(dedupe=True, keep_open=True)
+# Detail without de-duplication and without open visits.
+CLOSED_DETAIL = STANDARD.replace(dedupe=False, keep_open=False)
+# Lateness: visits entered after a 09:00 start override.
+LATE = STANDARD.replace(is_late=True, start_override=tc.clock("09:00"))
+LATE_DAY_SCOPE = LATE.replace(late_scope="day")
+# The second-schema summary: lunch rule, dates-only roster, early exits not raised.
+LUNCH_SUMMARY = STANDARD.replace(assignment_test="dates", lunch=True, raise_early_exit=False)
+# Wide per-visit detail with a 05:00 cutoff and the lunch rule over the whole log.
+LUNCH_DETAIL = STANDARD.replace(period_start=None, period_end=None, cutoff=tc.clock("05:00"),
+                                assignment_test="any", require_schedule=True, close_lone=False,
+                                raise_early_exit=False, lunch=True)
+# Wide per-visit detail by the gate's stored date.
+CALENDAR_DETAIL = STANDARD.replace(period_start=None, period_end=None, use_stored_date=True,
+                                   assignment_test="any", require_schedule=True, close_lone=False,
+                                   night_exit_to_end=False, raise_early_exit=False)
+# Every employee with an assignment, whatever its dates or delete flag.
+ALL_ASSIGNED = STANDARD.replace(assignment_test="any")
+
+
+def _tables(spark: SparkSession, folder: str) -> Tables:
+    return load_tables(spark, folder)
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "employee_turnstile_log")
+
+
+def _known_swipes(log: DataFrame, cutoff: int) -> DataFrame:
+    """Log rows of a card holder (NULL employee dropped) with business day."""
+    return sw.assign_work_day(log.where(F.col("employee_id").isNotNull()), cutoff)
+
+
+# ---------------------------------------------------------------- swipe level
+
+def assign_work_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct log id with business day, weekday, minute and direction."""
+    s = sw.assign_work_day(sw.distinct_ids(_log(spark, folder)), STANDARD.cutoff)
+    return s.select("id", "employee_id", "event_at", "work_day", "week_day", "event_minute",
+                    F.col("direction").cast("int").alias("direction"))
+
+
+def select_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct log rows whose business day lies in February 2024."""
+    rows = sw.select_period(_log(spark, folder), dt.date(2024, 2, 1), dt.date(2024, 2, 29), STANDARD.cutoff)
+    return sw.distinct_ids(rows).select(*sw.LOG_COLUMNS)
+
+
+def dedupe_swipes(spark: SparkSession, folder: str) -> DataFrame:
+    """One swipe per employee, minute and type."""
+    log = sw.distinct_ids(_log(spark, folder)).where(F.col("employee_id").isNotNull())
+    return sw.dedupe_swipes(log).select("id", "employee_id", "event_at", "employee_turnstile_log_type_id")
+
+
+def _sequenced_log(spark: SparkSession, folder: str, policy: Policy = STANDARD) -> DataFrame:
+    return sw.sequence_swipes(_known_swipes(_log(spark, folder), policy.cutoff), policy)
+
+
+def sequence_swipes(spark: SparkSession, folder: str) -> DataFrame:
+    """Position and day size of every swipe of a card holder."""
+    return _sequenced_log(spark, folder).select("id", "employee_id", "work_day", "seq", "day_count")
+
+
+def pair_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate visits of every card holder and business day."""
+    return vi.pair_visits(_sequenced_log(spark, folder)).select("employee_id", "work_day", "seq", "enter_at",
+                                                               "exit_at")
+
+
+# ------------------------------------------------------------------ HR level
+
+def active_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster on the period's last day, every organization."""
+    return ro.active_roster(_tables(spark, folder), PERIOD_END)
+
+
+def localize_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Position display names in language 2."""
+    t = _tables(spark, folder)
+    return ro.localize_positions(t.job_position, t.position_translate, STANDARD.language_id)
+
+
+def absent_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster members with no swipe in the period."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, STANDARD)
+    counts = reports.swipe_counts(t, STANDARD, roster)
+    return (ro.absent_employees(roster, counts)
+            .select("employee_id", "organization_id", "employee_name", "position_id", "start_on"))
+
+
+def assignment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-deleted assignments with overlaps flagged."""
+    t = _tables(spark, folder)
+    return ro.assignment_history(t.employee_manage, t.employee)
+
+
+def assignment_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees with several live assignments on the period's end."""
+    t = _tables(spark, folder)
+    return ro.assignment_overlaps(t.employee_manage, t.employee, PERIOD_END)
+
+
+def schedule_hours_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule hours in minutes per schedule and weekday, with flags."""
+    t = _tables(spark, folder)
+    h = ro.schedule_hours(t.work_schedule_day_hour, t.work_schedule)
+    return h.select("schedule_id", "day_number", "begin_minute", "end_minute",
+                    F.coalesce(F.col("end_minute") < F.col("begin_minute"), F.lit(False)).alias("crosses_midnight"),
+                    F.col("duplicate_rows").cast("long").alias("duplicate_rows"), "known_schedule")
+
+
+# --------------------------------------------------------------- visit level
+
+def resolve_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Working hours of each roster swipe's business day."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, STANDARD).select("employee_id", "work_schedule_id")
+    s = sw.distinct_ids(_known_swipes(t.log, STANDARD.cutoff)).join(roster, "employee_id", "inner")
+    s = ro.resolve_schedule(s, ro.schedule_hours(t.work_schedule_day_hour), STANDARD)
+    return s.select("id", "employee_id", "work_day", "begin_minute", "end_minute", "raw_end_minute",
+                    "has_schedule_row")
+
+
+def _stage_candidates(spark: SparkSession, folder: str, policy: Policy = STANDARD) -> DataFrame:
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, policy).select("employee_id", "work_schedule_id")
+    return reports.visit_candidates(t, policy, roster)
+
+
+def close_lone_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Lone entries of past days closed at schedule end or office close."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, STANDARD).select("employee_id", "work_schedule_id")
+    v = vi.pair_visits(reports.sequenced_swipes(t, STANDARD, roster)).where(F.col("lone"))
+    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), STANDARD)
+    return (vi.close_lone_entries(v, STANDARD)
+            .select("employee_id", "work_day", "enter_at", "exit_at", "clipped_exit_minute"))
+
+
+ACCRUE_AS_OF = dt.datetime(2024, 3, 25, 12, 0)
+
 
+def accrue_live_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The lone entries of the report clock's date, counted up to the clock."""
+    policy = STANDARD.replace(as_of=ACCRUE_AS_OF)
+    seq = sw.sequence_swipes(
+        sw.select_period(_known_swipes(_log(spark, folder), policy.cutoff), ACCRUE_AS_OF.date(),
+                         ACCRUE_AS_OF.date(), policy.cutoff), policy)
+    v = vi.pair_visits(seq).where(F.col("lone") & (F.col("work_day") == tc.date_literal(ACCRUE_AS_OF.date())))
+    v = vi.accrue_live_visits(v, policy)
+    return v.select("employee_id", "work_day", "enter_at", "exit_at", "shown_exit_at", "clipped_exit_minute",
+                    tc.minutes_between("enter_at", "exit_at").alias("minutes"))
+
+
+CLIPPED_COLUMNS = ["employee_id", "work_day", "seq", "enter_at", "exit_at", "clipped_enter_minute",
+                   "clipped_exit_minute"]
+
+
+def clip_to_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate visits with entry and exit moved into working hours."""
+    return _stage_candidates(spark, folder).select(*CLIPPED_COLUMNS)
+
+
+def valid_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Clipped candidate visits with both ends, of non-zero length."""
+    return vi.valid_visits(_stage_candidates(spark, folder)).select(*CLIPPED_COLUMNS)
+
+
+def visit_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual and in-schedule minutes of each valid visit."""
+    return (vi.valid_visits(_stage_candidates(spark, folder))
+            .select("employee_id", "work_day", "seq", "period_minute", "period_minute_schedule"))
+
+
+def deduct_lunch(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid visits' minutes after charging short lunch breaks."""
+    return (vi.valid_visits(_stage_candidates(spark, folder, STANDARD.replace(lunch=True)))
+            .select("employee_id", "work_day", "seq", "period_minute", "period_minute_schedule"))
+
+
+def late_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid visits entered after 09:00."""
+    v = vi.late_visits(vi.valid_visits(_stage_candidates(spark, folder, LATE)), LATE)
+    return v.select("employee_id", "work_day", "seq", "enter_at", "exit_at")
+
+
+def summarize_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed per employee-day summary of the roster's valid visits."""
+    return reports.attendance_days(_tables(spark, folder), STANDARD).select(*sm.SUMMARY_COLUMNS)
+
+
+def format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-day summary rendered as report text."""
+    days = reports.attendance_days(_tables(spark, folder), STANDARD)
+    return sm.format_report(days).select(*sm.FORMATTED_COLUMNS)
+
+
+# ------------------------------------------------------------------- reports
 
 def daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Summary per employee and business day, with absentee rows."""
-    return reports.daily_attendance(load_tables(spark, folder), STANDARD)
+    return reports.daily_attendance(_tables(spark, folder), STANDARD)
 
 
 def visit_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit of each roster employee, after removing double swipes."""
-    return reports.visit_detail(load_tables(spark, folder), DETAIL)
+    return reports.visit_detail(_tables(spark, folder), DETAIL)
+
+
+def closed_visit_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit detail without de-duplication and without open visits."""
+    return reports.visit_detail(_tables(spark, folder), CLOSED_DETAIL)
+
+
+def visit_detail_with_trailing_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit detail plus the open row after a day's last exit."""
+    return reports.visit_detail(_tables(spark, folder), DETAIL.replace(trailing_exit_row=True))
+
+
+def late_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary of visits entered after 09:00."""
+    return reports.daily_attendance(_tables(spark, folder), LATE)
+
+
+def late_attendance_day_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Lateness summary where the minute sums cover the whole day."""
+    return reports.daily_attendance(_tables(spark, folder), LATE_DAY_SCOPE)
+
+
+def lunch_adjusted_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary with the lunch rule and the second-schema options."""
+    return reports.daily_attendance(_tables(spark, folder), LUNCH_SUMMARY)
+
+
+def lunch_adjusted_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide per-visit detail, 05:00 cutoff, lunch rule, scheduled days only."""
+    return reports.wide_visit_detail(_tables(spark, folder), LUNCH_DETAIL)
+
+
+def calendar_day_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide per-visit detail by the gate's stored date, scheduled days only."""
+    return reports.wide_visit_detail(_tables(spark, folder), CALENDAR_DETAIL)
+
+
+def day_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Swipes whose stored date is not their business day under a 05:00 cutoff."""
+    return reports.day_mismatch_audit(_log(spark, folder), tc.clock("05:00"))
+
+
+NAME_SEARCH = "ov"
+
+
+def employee_name_search_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary of employees whose name contains 'ov'."""
+    return reports.daily_attendance(_tables(spark, folder), STANDARD.replace(name_filter=NAME_SEARCH))
+
+
+def deduped_daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary after removing same-minute double swipes."""
+    return reports.daily_attendance(_tables(spark, folder), STANDARD.replace(dedupe=True))
+
+
+def no_early_raise_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary without raising early exits to the schedule begin."""
+    return reports.daily_attendance(_tables(spark, folder), STANDARD.replace(raise_early_exit=False))
+
+
+def scheduled_days_only_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary of the days on which the employee's schedule has hours."""
+    return reports.daily_attendance(_tables(spark, folder), STANDARD.replace(require_schedule=True))

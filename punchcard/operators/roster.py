@@ -64,7 +64,7 @@ def active_roster(t: Tables, on: dt.date | None, org_id: int | None = None, name
     if org_id is not None:
         r = r.where(F.col("organization_id") == F.lit(org_id))
     if name is not None:
-        r = r.where(F.col("employee_name").ilike(F.concat(F.lit("%"), F.lit(name), F.lit("%"))))
+        r = r.where(F.ilike(F.col("employee_name"), F.concat(F.lit("%"), F.lit(name), F.lit("%"))))
     return r.select(*ROSTER_COLUMNS)
 
 

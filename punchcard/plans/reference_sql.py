@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what the queries return, used to test them.
+
+Each constant is one query over the input tables registered as views under
+their own names.
+"""
+
+QUERIES: dict[str, str] = {}
