@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
 from punchcard.model import Policy
+from punchcard.sources.storage import cut_lineage
 
 DAY = ["employee_id", "work_day"]
 CHUNK = "_chunk"
@@ -118,12 +119,11 @@ def _hot_days(counts: DataFrame, policy: Policy) -> DataFrame:
             .select(*DAY, width.alias("_chunk_minutes")))
 
 
-def _with_chunks(swipes: DataFrame, policy: Policy, counts: DataFrame | None) -> DataFrame:
-    if policy.hot_day_rows is None:
+def _with_chunks(swipes: DataFrame, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
         return swipes.withColumn(CHUNK, F.lit(0)).withColumn("_hot", F.lit(False))
-    hot = F.broadcast(_hot_days(counts if counts is not None else day_counts(swipes), policy))
     offset = tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), F.col("event_minute"))
-    return (swipes.join(hot, DAY, "left")
+    return (swipes.join(F.broadcast(hot), DAY, "left")
             .withColumn(CHUNK, F.when(F.col("_chunk_minutes").isNull(), F.lit(0))
                         .otherwise(F.floor(offset / F.col("_chunk_minutes")).cast("int")))
             .withColumn("_hot", F.col("_chunk_minutes").isNotNull())
@@ -186,8 +186,17 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
     row always meet (they sort next to each other, so a ``lag`` finds them);
     ``policy.dedupe`` also drops same-minute double swipes. ``counts`` may pass
     in ``day_counts(swipes)`` so that other steps can share that aggregation.
+
+    Days are split into time chunks only when some day has more than
+    ``policy.hot_day_rows`` swipes; otherwise the job is one shuffle and one
+    sorted pass of window functions.
     """
-    s = _with_chunks(swipes, policy, counts).repartition(*PART)
+    hot = None
+    if policy.hot_day_rows is not None:
+        hot = cut_lineage(_hot_days(counts if counts is not None else day_counts(swipes), policy))
+        if hot.isEmpty():
+            hot = None
+    s = _with_chunks(swipes, hot).repartition(*PART)
     w = Window.partitionBy(*PART).orderBy("event_at", "id")
     if dedupe_ids:
         s = (s.withColumn("_repeat", F.coalesce(F.lag("id").over(w) == F.col("id"), F.lit(False)))
@@ -210,7 +219,9 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
         F.when((F.col("direction") == 2) & (F.col("_lseq") >= 2), F.col("event_minute")), ignorenulls=True)
         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    if policy.hot_day_rows is not None:
+    if hot is not None:
+        # The carry is a self-join of the windowed swipes: materialize them once.
+        s = cut_lineage(s)
         s = s.join(_chunk_carry(s), PART, "left")
     else:
         s = s.select("*", *[F.lit(None).alias(c) for c in (

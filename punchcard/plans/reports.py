@@ -24,6 +24,7 @@ from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
 from punchcard.operators import visits as vi
 from punchcard.operators.summary import format_report, summarize_days
+from punchcard.sources.storage import cut_lineage
 
 SUMMARY_REPORT_COLUMNS = [
     "employee_id", "employee_name", "position_id", "position_name", "start_on", "event_on", "week_day",
@@ -66,8 +67,9 @@ def sequenced_swipes(t: Tables, policy: Policy, roster: DataFrame, counts: DataF
 
 def swipe_counts(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
     """Swipes per roster employee-day in the period; feeds both the hot-day
-    split and the absentee test, so the log is aggregated once for both."""
-    return sw.day_counts(roster_swipes(t, policy, roster))
+    split and the absentee test. Materialized once in the checkpoint folder,
+    so the log is aggregated once for both."""
+    return cut_lineage(sw.day_counts(roster_swipes(t, policy, roster)))
 
 
 def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
