@@ -33,6 +33,12 @@ def truncate_to_minute(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
 
 
+def truncate_to_hour(ts: Column | str) -> Column:
+    """The timestamp with minutes, seconds and fractions set to zero."""
+    ts = col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def shift_minutes(ts: Column | str, minutes: int | Column) -> Column:
     """The timestamp moved by a number of minutes."""
     m = minutes if isinstance(minutes, Column) else F.lit(int(minutes))

@@ -25,6 +25,7 @@ from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
 from punchcard.operators import visits as vi
 from punchcard.operators import summary as sm
+from punchcard.plans import analytics as an
 from punchcard.plans import reports
 from punchcard.sources.tables import load_tables, read_table
 
@@ -313,3 +314,166 @@ def no_early_raise_attendance(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_days_only_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Daily summary of the days on which the employee's schedule has hours."""
     return reports.daily_attendance(_tables(spark, folder), STANDARD.replace(require_schedule=True))
+
+
+# ----------------------------------------------------------------- analytics
+
+def _present_days(t: Tables, policy: Policy = STANDARD) -> DataFrame:
+    """Typed summary rows of the daily report without absentees, with labels."""
+    return reports.daily_summary_rows(t, policy, include_absent=False)
+
+
+def monthly_employee_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per employee and month: days present and summed minutes."""
+    return an.monthly_employee_totals(_present_days(_tables(spark, folder)))
+
+
+def weekly_hours_by_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Per employee and ISO week: minutes and days present."""
+    return an.weekly_hours_by_employee(_present_days(_tables(spark, folder)))
+
+
+def overtime_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per employee-day, minutes outside and missing inside the schedule."""
+    return an.overtime_minutes(_present_days(_tables(spark, folder)))
+
+
+def early_departure_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose last exit is before the schedule end."""
+    t = _tables(spark, folder)
+    return an.early_departure_days(_present_days(t), ro.schedule_hours(t.work_schedule_day_hour),
+                                   STANDARD.office_out, STANDARD.end_override)
+
+
+def organization_daily_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organization and business day: present, roster size and absent."""
+    t = _tables(spark, folder)
+    return an.organization_daily_headcount(_present_days(t), ro.roster_for(t, STANDARD))
+
+
+def approx_daily_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct employees swiping per organization and business day."""
+    t = _tables(spark, folder)
+    return an.approx_daily_headcount(_known_swipes(t.log, STANDARD.cutoff), t.employee)
+
+
+def approx_minutes_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily minutes per organization."""
+    return an.approx_minutes_percentiles(_present_days(_tables(spark, folder)))
+
+
+def hourly_on_site_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees on site per organization, date and hour."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, STANDARD)
+    return an.hourly_on_site_count(reports.attendance_visits(t, STANDARD, roster), roster)
+
+
+LATE_THRESHOLD = tc.clock("09:00")
+
+
+def late_arrival_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 employees per organization by late days."""
+    return an.late_arrival_ranking(_present_days(_tables(spark, folder)), LATE_THRESHOLD)
+
+
+def _workdays(t: Tables) -> DataFrame:
+    return an.scheduled_workdays(ro.roster_for(t, STANDARD), ro.schedule_hours(t.work_schedule_day_hour),
+                                 PERIOD_START, PERIOD_END)
+
+
+def absence_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled workdays without a valid visit."""
+    t = _tables(spark, folder)
+    return an.absence_days(_workdays(t), _present_days(t))
+
+
+def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive missed scheduled workdays."""
+    t = _tables(spark, folder)
+    return an.absence_streaks(_workdays(t), _present_days(t))
+
+
+def position_attendance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per position: roster size, present days, mean minutes, absentees."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, STANDARD)
+    counts = reports.swipe_counts(t, STANDARD, roster)
+    days = reports.daily_summary_rows(t, STANDARD, include_absent=False)
+    positions = ro.localize_positions(t.job_position, t.position_translate, STANDARD.language_id)
+    return an.position_attendance_summary(days, roster, positions, ro.absent_employees(roster, counts))
+
+
+def attendance_calendar_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee-by-day minutes for February 2024."""
+    t = _tables(spark, folder)
+    return an.attendance_calendar_pivot(_present_days(t), ro.roster_for(t, STANDARD), dt.date(2024, 2, 1))
+
+
+def continuous_presence_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's overlapping or touching visits merged into spans."""
+    return an.continuous_presence_spans(reports.attendance_visits(_tables(spark, folder), STANDARD))
+
+
+def night_shift_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid visits crossing midnight, split at midnight."""
+    return an.night_shift_visits(reports.attendance_visits(_tables(spark, folder), ALL_ASSIGNED))
+
+
+def unpaired_swipes(spark: SparkSession, folder: str) -> DataFrame:
+    """IN and OUT swipes that end up in no valid visit."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, ALL_ASSIGNED)
+    swipes = sw.distinct_ids(reports.roster_swipes(t, ALL_ASSIGNED, roster.select("employee_id", "work_schedule_id")))
+    return an.unpaired_swipes(swipes, reports.attendance_visits(t, ALL_ASSIGNED, roster))
+
+
+def lone_entry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each lone-IN day is closed by the report."""
+    t = _tables(spark, folder)
+    policy = ALL_ASSIGNED
+    roster = ro.roster_for(t, policy).select("employee_id", "work_schedule_id")
+    v = vi.pair_visits(reports.sequenced_swipes(t, policy, roster)).where(F.col("lone"))
+    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), policy)
+    v = vi.accrue_live_visits(vi.close_lone_entries(v, policy), policy)
+    return an.lone_entry_outcomes(v, policy.as_of, policy.office_out)
+
+
+def detail_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee-days where summary and detail minutes differ."""
+    t = _tables(spark, folder)
+    summary = reports.attendance_days(t, STANDARD)
+    detail = reports.attendance_visits(t, DETAIL)
+    return an.detail_summary_reconciliation(summary, detail)
+
+
+def double_swipe_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-minute repeat swipes removed by de-duplication, per employee-day."""
+    return an.double_swipe_report(_known_swipes(_log(spark, folder), STANDARD.cutoff))
+
+
+def orphan_card_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Swipes no employee can claim, per unknown or missing card holder."""
+    t = _tables(spark, folder)
+    return an.orphan_card_report(t.log, t.employee, STANDARD.cutoff)
+
+
+def swipe_pattern_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business day, how often swipes pair cleanly or need repair."""
+    return an.swipe_pattern_profile(_sequenced_log(spark, folder), STANDARD.cutoff)
+
+
+LATE_LOAD = dt.timedelta(hours=1)
+
+
+def late_swipe_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows that change once late-loaded swipes are included."""
+    t = _tables(spark, folder)
+    late = F.col("loaded_at") > F.timestamp_add("MINUTE", F.lit(int(LATE_LOAD.total_seconds() // 60)),
+                                                F.col("event_at"))
+    before = reports.daily_attendance(t.replace(log=t.log.where(~late)), STANDARD)
+    after = reports.daily_attendance(t, STANDARD)
+    late_rows = sw.distinct_ids(reports.period_swipes(t, STANDARD)).where(late)
+    late_counts = (late_rows.groupBy("employee_id", tc.format_date("work_day").alias("event_on"))
+                   .agg(F.count(F.lit(1)).alias("late_swipes")))
+    return an.late_swipe_impact(before, after, late_counts)
