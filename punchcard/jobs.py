@@ -26,8 +26,11 @@ from punchcard.operators import swipes as sw
 from punchcard.operators import visits as vi
 from punchcard.operators import summary as sm
 from punchcard.plans import analytics as an
+from punchcard.plans import publishing as pub
 from punchcard.plans import reports
-from punchcard.sources.tables import load_tables, read_table
+from punchcard.sources import ingest
+from punchcard.sources.storage import table_home
+from punchcard.sources.tables import load_tables, read_table, table_path
 
 PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2024, 3, 31)
@@ -477,3 +480,75 @@ def late_swipe_impact(spark: SparkSession, folder: str) -> DataFrame:
     late_counts = (late_rows.groupBy("employee_id", tc.format_date("work_day").alias("event_on"))
                    .agg(F.count(F.lit(1)).alias("late_swipes")))
     return an.late_swipe_impact(before, after, late_counts)
+
+
+# ------------------------------------------------------------ stored tables
+
+MERGE_FROM = dt.datetime(2024, 3, 1)
+
+
+def _loaded_before(log: DataFrame, moment: dt.datetime) -> DataFrame:
+    return log.where(F.col("loaded_at") < tc.ntz_literal(moment))
+
+
+def _loaded_from(log: DataFrame, moment: dt.datetime) -> DataFrame:
+    return log.where(F.col("loaded_at") >= tc.ntz_literal(moment))
+
+
+def swipe_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean swipe table loaded from the log files, partitioned by business day."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "swipe_log_ingest")
+    ingest.ingest(ingest.read_log_files(spark, table_path(folder, "employee_turnstile_log")), t.employee,
+                  STANDARD.cutoff, f"{home}/swipes", f"{home}/quarantine")
+    return ingest.read_swipe_table(spark, f"{home}/swipes")
+
+
+def swipe_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows rejected by ingestion, with the reason."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "swipe_quarantine")
+    ingest.ingest(ingest.read_log_files(spark, table_path(folder, "employee_turnstile_log")), t.employee,
+                  STANDARD.cutoff, f"{home}/swipes", f"{home}/quarantine")
+    return ingest.read_quarantine(spark, f"{home}/quarantine")
+
+
+def swipe_log_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Swipe table loaded from rows before March 2024, then merged with the rest."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "swipe_log_merge")
+    log = ingest.read_log_files(spark, table_path(folder, "employee_turnstile_log"))
+    ingest.ingest(_loaded_before(log, MERGE_FROM), t.employee, STANDARD.cutoff, f"{home}/swipes",
+                  f"{home}/quarantine")
+    ingest.merge(_loaded_from(log, MERGE_FROM), t.employee, STANDARD.cutoff, f"{home}/swipes", f"{home}/quarantine")
+    return ingest.read_swipe_table(spark, f"{home}/swipes")
+
+
+def attendance_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary stored from rows loaded before March 2024, then refreshed
+    for the employee-days that later rows touch."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "attendance_incremental_refresh")
+    pub.store_daily_summary(t.replace(log=_loaded_before(t.log, MERGE_FROM)), STANDARD, home)
+    pub.refresh_daily_summary(t, STANDARD, _loaded_from(t.log, MERGE_FROM), home)
+    return pub.read_daily_summary(spark, home)
+
+
+PUBLISHED_MONTHS = [(2024, 1), (2024, 2), (2024, 3)]
+
+
+def attendance_period_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """One daily summary per month of the quarter, partitioned by month."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "attendance_period_publish")
+    for year, month in PUBLISHED_MONTHS:
+        pub.publish_month(t, STANDARD, year, month, home)
+    return pub.read_published(spark, home)
+
+
+def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory of roster employees, replaced on every run."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "employee_directory")
+    pub.write_directory(pub.employee_directory(t, STANDARD), home)
+    return spark.read.parquet(home)

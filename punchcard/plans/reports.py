@@ -124,19 +124,33 @@ def _with_labels(rows: DataFrame, labels: DataFrame, t: Tables, policy: Policy)
     return rows.join(broadcast_if_bounded(labels, t.employee, policy.broadcast_rows), "employee_id", "inner")
 
 
+def label_days(days: DataFrame, labels: DataFrame, t: Tables, policy: Policy) -> DataFrame:
+    """Typed per-day rows joined to the roster labels."""
+    return _with_labels(days, labels, t, policy)
+
+
+def absentee_rows(labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per roster employee with no swipe in the period: labels, NULL
+    day, times and minutes, counts 0."""
+    absent = ro.absent_employees(labels, counts)
+    rows = absent.select(*labels.columns,
+                         F.lit(0).cast("long").alias("enter_count"), F.lit(0).cast("long").alias("exit_count"))
+    for c, kind in (("work_day", "date"), ("first_enter_at", "timestamp_ntz"), ("last_exit_at", "timestamp_ntz"),
+                    ("first_enter_minute_schedule", "int"), ("last_exit_minute_schedule", "int"),
+                    ("period_minute", "int"), ("period_minute_schedule", "int"), ("period_minute_total", "int")):
+        rows = rows.withColumn(c, F.lit(None).cast(kind))
+    return rows
+
+
 def daily_summary_rows(t: Tables, policy: Policy, include_absent: bool = True) -> DataFrame:
     """Typed daily summary with labels, plus absentee rows; unsorted, with
     ``work_day`` and ``organization_id`` kept for derived reports."""
     roster = ro.roster_for(t, policy)
     labels = roster_labels(t, policy, roster)
     counts = swipe_counts(t, policy, roster)
-    days = _with_labels(attendance_days(t, policy, roster, counts), labels, t, policy)
+    days = label_days(attendance_days(t, policy, roster, counts), labels, t, policy)
     if include_absent and policy.is_late is False:
-        absent = ro.absent_employees(labels, counts)
-        absent = absent.select(
-            *labels.columns,
-            F.lit(0).cast("long").alias("enter_count"), F.lit(0).cast("long").alias("exit_count"))
-        days = days.unionByName(absent, allowMissingColumns=True)
+        days = days.unionByName(absentee_rows(labels, counts))
     return days
 
 

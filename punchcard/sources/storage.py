@@ -35,3 +35,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for a table written by this run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def table_home(spark: SparkSession, name: str) -> str:
+    """Stable location of a published table under the shared checkpoint
+    folder, so that publishing again replaces it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/published/{name}"
