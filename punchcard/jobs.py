@@ -28,6 +28,7 @@ from punchcard.operators import summary as sm
 from punchcard.plans import analytics as an
 from punchcard.plans import publishing as pub
 from punchcard.plans import reports
+from punchcard.plans import table_functions as tf
 from punchcard.sources import ingest
 from punchcard.sources.storage import table_home
 from punchcard.sources.tables import load_tables, read_table, table_path
@@ -552,3 +553,22 @@ def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
     home = table_home(spark, "employee_directory")
     pub.write_directory(pub.employee_directory(t, STANDARD), home)
     return spark.read.parquet(home)
+
+
+# ---------------------------------------------------------- table functions
+
+def attendance_table_function(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summary of organization 1 through the SQL table function."""
+    tf.register_table_functions(spark, _tables(spark, folder))
+    return spark.sql(
+        "SELECT * FROM attendance_report(DATE'2024-01-01', DATE'2024-03-31', 1, 2, NULL, NULL, NULL, "
+        "'09:00', '18:00', '07:00', false, TIMESTAMP_NTZ'2024-03-31 23:59:00')")
+
+
+def visit_table_function(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit detail of every roster employee through the SQL table function
+    (NULL organization and employee select all of them)."""
+    tf.register_table_functions(spark, _tables(spark, folder))
+    return spark.sql(
+        "SELECT * FROM visit_report(DATE'2024-01-01', DATE'2024-03-31', NULL, NULL, NULL, NULL, "
+        "'09:00', '18:00', '07:00', TIMESTAMP_NTZ'2024-03-31 23:59:00')")
