@@ -200,9 +200,10 @@ def trailing_exit_rows(seq: DataFrame) -> DataFrame:
     It appears for each employee-day where every IN is directly followed by an
     OUT and an OUT lies at position 2 or later; it enters at the day's last OUT.
     """
-    is_in = F.col("direction") == IN
-    is_out = F.col("direction") == OUT
-    followed = ~is_in | (F.col("has_next") & (F.col("next_direction") == OUT))
+    is_in = F.coalesce(F.col("direction") == IN, F.lit(False))
+    is_out = F.coalesce(F.col("direction") == OUT, F.lit(False))
+    # A NULL type is neither IN nor OUT, so it never counts as the OUT after an IN.
+    followed = ~is_in | (F.col("has_next") & F.coalesce(F.col("next_direction") == OUT, F.lit(False)))
     keep = [F.first("work_schedule_id").alias("work_schedule_id")] if "work_schedule_id" in seq.columns else []
     return (seq.groupBy(*DAY)
             .agg(F.bool_and(followed).alias("_all_followed"),

@@ -1,7 +1,538 @@
 """DuckDB SQL stating what the queries return, used to test them.
 
 Each constant is one query over the input tables registered as views under
-their own names.
+their own names. The attendance pipeline is written here a second way:
+swipe pairing through a self-join and correlated MIN/MAX lookups instead of
+window functions, and the lunch rule through correlated lookups of the next
+distinct visit, so that the SQL and the DataFrame jobs cannot share a
+mistake. ``attendance_sql`` renders the pipeline for one set of report
+options; the constants below fix the options of each query.
 """
 
-QUERIES: dict[str, str] = {}
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass, replace
+
+
+@dataclass(frozen=True)
+class Options:
+    start: dt.date | None = dt.date(2024, 1, 1)
+    end: dt.date | None = dt.date(2024, 3, 31)
+    cutoff: int = 420
+    office_in: int = 540
+    office_out: int = 1080
+    start_override: int | None = None
+    end_override: int | None = None
+    as_of: dt.datetime = dt.datetime(2024, 3, 31, 23, 59)
+    language: int | None = 2
+    roster_on: dt.date | None = None
+    roster_test: str = "live"  # 'live', 'dates' or 'any'
+    org: int | None = None
+    name: str | None = None
+    stored_date: bool = False
+    require_schedule: bool = False
+    night_exit_to_end: bool = True
+    raise_early_exit: bool = True
+    close_lone: bool = True
+    dedupe: bool = False
+    lunch: bool = False
+    roster_only: bool = True
+
+
+STANDARD = Options()
+
+
+def _d(v: dt.date) -> str:
+    return f"DATE '{v.isoformat()}'"
+
+
+def _ts(v: dt.datetime) -> str:
+    return f"TIMESTAMP '{v.strftime('%Y-%m-%d %H:%M:%S')}'"
+
+
+def _tod(x: str) -> str:
+    return f"(hour({x}) * 60 + minute({x}))"
+
+
+def _fmt_minutes(m: str) -> str:
+    return f"CASE WHEN {m} IS NOT NULL THEN printf('%02d:%02d:00', CAST(floor({m} / 60) AS INTEGER), CAST({m} - floor({m} / 60) * 60 AS INTEGER)) END"
+
+
+def _fmt_clock(x: str) -> str:
+    return f"strftime({x}, '%H:%M:%S')"
+
+
+def _fmt_date(x: str) -> str:
+    return f"strftime({x}, '%d.%m.%Y')"
+
+
+def roster_sql(o: Options) -> str:
+    """CTEs ``roster`` (one chosen assignment per employee) and ``pos``."""
+    on = o.roster_on or o.end
+    if o.roster_test == "any":
+        cond = "TRUE"
+    else:
+        cond = f"start_on < {_d(on)} AND (end_on IS NULL OR end_on > {_d(on)})"
+        if o.roster_test == "live":
+            cond += " AND is_deleted = false"
+    org = f" AND e.organization_id = {o.org}" if o.org is not None else ""
+    name = (f" AND p.full_name ILIKE '%' || '{o.name}' || '%'" if o.name is not None else "")
+    lang = (f"""coalesce((SELECT t.translate_text FROM position_translate t
+                     WHERE t.owner_id = j.id AND t.language_id = {o.language} AND t.column_name = 'short_name'
+                     ORDER BY t.id LIMIT 1), j.short_name)""" if o.language is not None else "j.short_name")
+    return f"""
+mg AS (SELECT DISTINCT * FROM employee_manage),
+chosen AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY employee_id
+                                     ORDER BY start_on DESC, position_id DESC, work_schedule_id DESC, id DESC) AS rn
+        FROM mg WHERE {cond}) WHERE rn = 1
+),
+roster AS (
+    SELECT c.employee_id, e.organization_id, p.full_name AS employee_name, c.id AS assignment_id,
+           c.position_id, c.work_schedule_id, c.start_on
+    FROM chosen c
+    JOIN employee e ON e.id = c.employee_id
+    LEFT JOIN person p ON p.id = e.person_id
+    WHERE TRUE{org}{name}
+),
+pos AS (SELECT j.id AS position_id, {lang} AS position_name FROM job_position j),
+hrs AS (
+    SELECT owner_id, day_number,
+           CAST(split_part(begin_at, ':', 1) AS INTEGER) * 60 + CAST(split_part(begin_at, ':', 2) AS INTEGER) AS begin_min,
+           CAST(split_part(end_at, ':', 1) AS INTEGER) * 60 + CAST(split_part(end_at, ':', 2) AS INTEGER) AS end_min
+    FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, day_number ORDER BY id) AS rn
+          FROM work_schedule_day_hour) WHERE rn = 1
+),"""
+
+
+def swipes_sql(o: Options) -> str:
+    """CTE ``sw``: the period's swipes (of roster employees unless
+    ``roster_only`` is off), one row per log id, with business day ``wd``
+    and minute ``tm``."""
+    wd = "l.event_on" if o.stored_date else f"CAST(l.event_at - to_minutes({o.cutoff}) AS DATE)"
+    conds = ["l.employee_id IS NOT NULL"]
+    if o.stored_date:
+        conds.append("l.event_on IS NOT NULL")
+    if o.start is not None:
+        conds.append(f"{wd} >= {_d(o.start)}")
+    if o.end is not None:
+        conds.append(f"{wd} <= {_d(o.end)}")
+    join = "JOIN roster r ON r.employee_id = l.employee_id" if o.roster_only else ""
+    sched = "r.work_schedule_id" if o.roster_only else "CAST(NULL AS INTEGER)"
+    dedupe = ""
+    if o.dedupe:
+        dedupe = """
+    QUALIFY row_number() OVER (PARTITION BY l.employee_id, date_trunc('minute', l.event_at),
+                                            l.employee_turnstile_log_type_id ORDER BY l.event_at, l.id) = 1"""
+    return f"""
+log AS (SELECT DISTINCT * FROM employee_turnstile_log),
+sw AS (
+    SELECT l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir, {wd} AS wd,
+           date_trunc('minute', l.event_at) AS tm, {sched} AS work_schedule_id
+    FROM log l {join}
+    WHERE {' AND '.join(conds)}{dedupe}
+),"""
+
+
+def pairing_sql() -> str:
+    """CTEs ``num`` (positions) and ``v0`` (candidate visits): a self-join on
+    the next position and correlated lookups of the next IN and the latest
+    earlier OUT."""
+    return """
+num AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, wd ORDER BY event_at, id) AS pos,
+           count(*) OVER (PARTITION BY employee_id, wd) AS n
+    FROM sw
+),
+cand AS (
+    SELECT a.*, b.dir AS ndir, b.tm AS ntm,
+           (SELECT min(c.tm) FROM num c
+             WHERE c.employee_id = a.employee_id AND c.wd = a.wd AND c.pos > a.pos AND c.dir = 1) AS next_in,
+           (SELECT max(c.tm) FROM num c
+             WHERE c.employee_id = a.employee_id AND c.wd = a.wd AND c.pos BETWEEN 2 AND a.pos AND c.dir = 2) AS prev_out
+    FROM num a
+    LEFT JOIN num b ON b.employee_id = a.employee_id AND b.wd = a.wd AND b.pos = a.pos + 1
+),
+v0 AS (
+    SELECT employee_id, wd, pos, n, work_schedule_id, (n = 1 AND dir = 1) AS lone,
+           CASE WHEN dir = 1 THEN tm WHEN ndir = 2 THEN prev_out END AS en,
+           CASE WHEN dir = 1 AND ndir = 2 THEN ntm WHEN dir = 1 THEN next_in WHEN ndir = 2 THEN ntm END AS ex
+    FROM cand
+),"""
+
+
+def visits_sql(o: Options) -> str:
+    """CTEs from schedules to ``cands``: candidate visits with exit, shown
+    exit, clipped minutes, actual and in-schedule minutes, and the lunch
+    charge."""
+    ovr_b = f"{o.start_override}, " if o.start_override is not None else ""
+    ovr_e = f"{o.end_override}, " if o.end_override is not None else ""
+    sched_join = "JOIN" if o.require_schedule else "LEFT JOIN"
+    today = _d(o.as_of.date())
+    asof = _ts(o.as_of)
+    past_exit = f"""CASE WHEN t < raw_end THEN CAST(en AS DATE) + to_minutes(CAST(raw_end AS BIGINT))
+                         WHEN raw_end < t AND t < {o.office_out} THEN CAST(en AS DATE) + to_minutes({o.office_out})
+                         ELSE en END"""
+    if o.close_lone:
+        exit_expr = f"CASE WHEN lone AND wd < {today} THEN {past_exit} WHEN lone AND wd = {today} THEN {asof} ELSE ex END"
+        shown_expr = f"CASE WHEN lone AND wd < {today} THEN {past_exit} WHEN lone AND wd = {today} THEN NULL ELSE ex END"
+        lone_cex = f"""CASE WHEN lone AND wd < {today} THEN
+                    CASE WHEN t < raw_end THEN raw_end WHEN raw_end < t AND t < {o.office_out} THEN {o.office_out} ELSE t END
+                WHEN lone AND wd = {today} THEN {_tod(asof)} END"""
+        closed = f"(lone AND wd <= {today})"
+    else:
+        exit_expr, shown_expr, lone_cex, closed = "ex", "ex", "NULL", "FALSE"
+    night = f" OR {_tod('ex')} <= {o.cutoff}" if o.night_exit_to_end else ""
+    early = f"WHEN {_tod('ex')} <= b THEN b" if o.raise_early_exit else ""
+    if o.lunch:
+        lunch = f"""
+lunch AS (
+    SELECT d.*,
+           CASE WHEN EXISTS (SELECT 1 FROM dv d2 WHERE d2.employee_id = d.employee_id AND d2.wd = d.wd
+                                AND d2.en = d.en AND d.ex IS NOT NULL AND (d2.ex IS NULL OR d2.ex > d.ex))
+                THEN d.en
+                ELSE (SELECT min(d2.en) FROM dv d2 WHERE d2.employee_id = d.employee_id AND d2.wd = d.wd
+                        AND d2.en > d.en) END AS next_en
+    FROM dv d
+),
+charges AS (
+    SELECT employee_id, wd, en, ex, 60 - date_diff('minute', ex, next_en) AS charge
+    FROM lunch
+    WHERE {_tod('ex')} <= 870 AND {_tod('next_en')} >= 720
+      AND date_diff('minute', ex, next_en) BETWEEN 0 AND 60
+),"""
+        lunch_pre = "dv AS (SELECT DISTINCT employee_id, wd, en, ex FROM v3),"
+        lunch_join = ("LEFT JOIN charges c ON c.employee_id = v.employee_id AND c.wd = v.wd AND c.en = v.en "
+                      "AND c.ex = v.ex")
+        charge = "coalesce(c.charge, 0)"
+    else:
+        lunch = lunch_pre = lunch_join = ""
+        charge = "0"
+    return f"""
+v1 AS (
+    SELECT v.*, coalesce({ovr_b}h.begin_min, {o.office_in}) AS b, coalesce({ovr_e}h.end_min, {o.office_out}) AS e,
+           h.end_min AS raw_end, {_tod('v.en')} AS t
+    FROM v0 v
+    {sched_join} hrs h ON h.owner_id = v.work_schedule_id AND h.day_number = isodow(v.wd)
+    WHERE v.en IS NOT NULL
+),
+v2 AS (
+    SELECT employee_id, wd, pos, n, en, b, e, t, raw_end, lone,
+           {exit_expr} AS ex, {shown_expr} AS shown, {lone_cex} AS lone_cex, {closed} AS closed
+    FROM v1
+),
+v3 AS (
+    SELECT employee_id, wd, pos, n, en, ex, shown, b, e, raw_end, lone,
+           CASE WHEN t IS NULL THEN NULL ELSE least(greatest(t, b), e) END AS cen,
+           CASE WHEN closed THEN lone_cex
+                WHEN ex IS NULL THEN NULL
+                WHEN {_tod('ex')} >= e{night} THEN e
+                {early}
+                ELSE {_tod('ex')} END AS cex
+    FROM v2
+),{lunch_pre}{lunch}
+cands AS (
+    SELECT v.*, date_diff('minute', v.en, v.ex) - {charge} AS pm, v.cex - v.cen AS ps
+    FROM v3 v {lunch_join}
+),
+valid AS (SELECT * FROM cands WHERE ex IS NOT NULL AND en <> ex),"""
+
+
+def attendance_sql(o: Options) -> str:
+    """The pipeline CTEs for options ``o`` (ends with a trailing comma)."""
+    return "WITH " + roster_sql(o) + swipes_sql(o) + pairing_sql() + visits_sql(o)
+
+
+def _days_sql(source: str = "valid", late_start: int | None = None, day_scope: bool = False) -> str:
+    if late_start is None:
+        return f"""
+days AS (
+    SELECT employee_id, wd, min(en) AS first_en,
+           CASE WHEN max(ex) = max(shown) THEN max(ex) END AS last_ex,
+           min(cen) AS first_cen, max(cex) AS last_cex, sum(pm) AS pm, sum(ps) AS ps,
+           date_diff('minute', min(en), max(ex)) AS total, count(*) AS enter_count, count(shown) AS exit_count
+    FROM {source} GROUP BY employee_id, wd
+)"""
+    late = f"{_tod('en')} > {late_start}"
+    if not day_scope:
+        return _days_sql(f"(SELECT * FROM {source} WHERE {late})")
+    f = f"FILTER (WHERE {late})"
+    return f"""
+days AS (
+    SELECT employee_id, wd, min(en) {f} AS first_en,
+           CASE WHEN max(ex) {f} = max(shown) {f} THEN max(ex) {f} END AS last_ex,
+           min(cen) {f} AS first_cen, max(cex) {f} AS last_cex, sum(pm) AS pm, sum(ps) AS ps,
+           date_diff('minute', min(en) {f}, max(ex) {f}) AS total,
+           count(*) {f} AS enter_count, count(shown) {f} AS exit_count
+    FROM {source} GROUP BY employee_id, wd HAVING count(*) {f} > 0
+)"""
+
+
+def _summary_select(with_absent: bool) -> str:
+    absent = """
+UNION ALL
+SELECT CAST(r.employee_id AS BIGINT), r.employee_name, CAST(r.position_id AS INTEGER), p.position_name,
+       strftime(r.start_on, '%d.%m.%Y'), NULL, NULL, NULL, NULL, NULL, NULL,
+       CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), CAST(0 AS BIGINT), CAST(0 AS BIGINT)
+FROM roster r LEFT JOIN pos p ON p.position_id = r.position_id
+WHERE NOT EXISTS (SELECT 1 FROM sw s WHERE s.employee_id = r.employee_id)""" if with_absent else ""
+    return f"""
+SELECT CAST(d.employee_id AS BIGINT) AS employee_id, r.employee_name, CAST(r.position_id AS INTEGER) AS position_id,
+       p.position_name, {_fmt_date('r.start_on')} AS start_on, {_fmt_date('d.wd')} AS event_on,
+       dayname(d.wd) AS week_day, {_fmt_clock('d.first_en')} AS enter_at, {_fmt_clock('d.last_ex')} AS exit_at,
+       {_fmt_minutes('d.first_cen')} AS enter_at_schedule, {_fmt_minutes('d.last_cex')} AS exit_at_schedule,
+       CAST(d.pm AS INTEGER) AS period_minute, CAST(d.ps AS INTEGER) AS period_minute_schedule,
+       CAST(d.total AS INTEGER) AS period_minute_total,
+       CAST(d.enter_count AS BIGINT) AS enter_count, CAST(d.exit_count AS BIGINT) AS exit_count
+FROM days d JOIN roster r ON r.employee_id = d.employee_id
+LEFT JOIN pos p ON p.position_id = r.position_id{absent}"""
+
+
+def summary_sql(o: Options, late_start: int | None = None, day_scope: bool = False) -> str:
+    """The daily summary report with options ``o``; with ``late_start`` only
+    late visits count (per visit, or per day with ``day_scope``)."""
+    return attendance_sql(o) + _days_sql(late_start=late_start, day_scope=day_scope) + _summary_select(
+        late_start is None)
+
+
+def detail_sql(o: Options, keep_open: bool, trailing_row: bool = False) -> str:
+    """The visit detail report with options ``o``."""
+    keep = "ex IS NULL OR en <> ex" if keep_open else "ex IS NOT NULL AND en <> ex"
+    trailing = ""
+    if trailing_row:
+        trailing = f"""
+UNION ALL
+SELECT CAST(t.employee_id AS BIGINT), t.wd, dayname(t.wd), {_fmt_clock('t.last_out')}, NULL, 0,
+       {_fmt_minutes('least(greatest(' + _tod('t.last_out') + ', coalesce(h.begin_min, 540)), coalesce(h.end_min, 1080))')},
+       NULL, 0
+FROM (
+    SELECT a.employee_id, a.wd, max(a.work_schedule_id) AS work_schedule_id,
+           max(CASE WHEN a.dir = 2 AND a.pos >= 2 THEN a.tm END) AS last_out,
+           bool_and(a.dir IS DISTINCT FROM 1 OR (a.ndir IS NOT NULL AND a.ndir = 2)) AS all_followed
+    FROM cand a GROUP BY a.employee_id, a.wd
+) t LEFT JOIN hrs h ON h.owner_id = t.work_schedule_id AND h.day_number = isodow(t.wd)
+WHERE t.all_followed AND t.last_out IS NOT NULL"""
+    return attendance_sql(o) + f"""
+shown_visits AS (SELECT * FROM cands WHERE {keep})
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS event_on, dayname(wd) AS week_day,
+       {_fmt_clock('en')} AS enter_at, {_fmt_clock('shown')} AS exit_at,
+       CAST(coalesce(pm, 0) AS INTEGER) AS period_minute,
+       {_fmt_minutes('cen')} AS enter_at_schedule, {_fmt_minutes('cex')} AS exit_at_schedule,
+       CAST(coalesce(ps, 0) AS INTEGER) AS period_minute_schedule
+FROM shown_visits{trailing}"""
+
+
+def wide_detail_sql(o: Options) -> str:
+    """Per-visit rows with employee and position labels."""
+    return attendance_sql(o) + f"""
+x AS (SELECT 1)
+SELECT CAST(v.employee_id AS BIGINT) AS employee_id, r.employee_name, CAST(r.position_id AS INTEGER) AS position_id,
+       p.position_name, r.start_on, v.wd AS event_on, dayname(v.wd) AS week_day,
+       {_fmt_minutes('v.cen')} AS enter_at_schedule, {_fmt_minutes('v.cex')} AS exit_at_schedule,
+       {_fmt_clock('v.en')} AS enter_at, {_fmt_clock('v.ex')} AS exit_at,
+       CAST(v.pm AS INTEGER) AS period_minute, CAST(v.ps AS INTEGER) AS period_minute_schedule
+FROM valid v JOIN roster r ON r.employee_id = v.employee_id LEFT JOIN pos p ON p.position_id = r.position_id"""
+
+
+# ----------------------------------------------------------------- reports
+
+DAILY_ATTENDANCE = summary_sql(STANDARD)
+DEDUPED_DAILY_ATTENDANCE = summary_sql(replace(STANDARD, dedupe=True))
+NO_EARLY_RAISE_ATTENDANCE = summary_sql(replace(STANDARD, raise_early_exit=False))
+SCHEDULED_DAYS_ONLY_ATTENDANCE = summary_sql(replace(STANDARD, require_schedule=True))
+EMPLOYEE_NAME_SEARCH_ATTENDANCE = summary_sql(replace(STANDARD, name="ov"))
+LATE_ATTENDANCE = summary_sql(replace(STANDARD, start_override=540), late_start=540)
+LATE_ATTENDANCE_DAY_SCOPE = summary_sql(replace(STANDARD, start_override=540), late_start=540, day_scope=True)
+LUNCH_ADJUSTED_ATTENDANCE = summary_sql(replace(STANDARD, roster_test="dates", lunch=True, raise_early_exit=False))
+ATTENDANCE_TABLE_FUNCTION = summary_sql(replace(STANDARD, org=1))
+
+VISIT_DETAIL = detail_sql(replace(STANDARD, dedupe=True), keep_open=True)
+CLOSED_VISIT_DETAIL = detail_sql(STANDARD, keep_open=False)
+VISIT_DETAIL_WITH_TRAILING_ROW = detail_sql(replace(STANDARD, dedupe=True), keep_open=True, trailing_row=True)
+VISIT_TABLE_FUNCTION = VISIT_DETAIL
+
+LUNCH_ADJUSTED_VISITS = wide_detail_sql(replace(STANDARD, start=None, end=None, cutoff=300, roster_test="any",
+                                                require_schedule=True, close_lone=False, raise_early_exit=False,
+                                                lunch=True))
+CALENDAR_DAY_VISITS = wide_detail_sql(replace(STANDARD, start=None, end=None, stored_date=True, roster_test="any",
+                                              require_schedule=True, close_lone=False, night_exit_to_end=False,
+                                              raise_early_exit=False))
+
+# ------------------------------------------------------------ swipe level
+
+ASSIGN_WORK_DAY = """
+SELECT DISTINCT id, employee_id, event_at, CAST(event_at - INTERVAL 7 HOUR AS DATE) AS work_day,
+       dayname(CAST(event_at - INTERVAL 7 HOUR AS DATE)) AS week_day,
+       date_trunc('minute', event_at) AS event_minute, employee_turnstile_log_type_id AS direction
+FROM employee_turnstile_log"""
+
+SELECT_PERIOD = """
+SELECT DISTINCT * FROM employee_turnstile_log
+WHERE event_at >= TIMESTAMP '2024-02-01 07:00:00' AND event_at < TIMESTAMP '2024-03-01 07:00:00'"""
+
+DEDUPE_SWIPES = """
+SELECT id, employee_id, event_at, employee_turnstile_log_type_id FROM (SELECT DISTINCT * FROM employee_turnstile_log)
+WHERE employee_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY employee_id, date_trunc('minute', event_at), employee_turnstile_log_type_id
+                           ORDER BY event_at, id) = 1"""
+
+_ALL_SWIPES = replace(STANDARD, start=None, end=None, roster_only=False)
+
+SEQUENCE_SWIPES = "WITH " + swipes_sql(_ALL_SWIPES) + pairing_sql() + """
+x AS (SELECT 1)
+SELECT id, employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq, CAST(n AS BIGINT) AS day_count FROM num"""
+
+PAIR_VISITS = "WITH " + swipes_sql(_ALL_SWIPES) + pairing_sql() + """
+x AS (SELECT 1)
+SELECT employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq, en AS enter_at, ex AS exit_at
+FROM v0 WHERE en IS NOT NULL"""
+
+DAY_MISMATCH_AUDIT = """
+SELECT DISTINCT *, event_at - INTERVAL 5 HOUR AS shifted_at FROM employee_turnstile_log
+WHERE event_on IS NOT NULL AND event_on <> CAST(event_at - INTERVAL 5 HOUR AS DATE)"""
+
+# -------------------------------------------------------------- HR level
+
+ACTIVE_ROSTER = "WITH " + roster_sql(STANDARD) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, CAST(organization_id AS INTEGER) AS organization_id, employee_name,
+       CAST(assignment_id AS BIGINT) AS assignment_id, CAST(position_id AS INTEGER) AS position_id,
+       CAST(work_schedule_id AS INTEGER) AS work_schedule_id, start_on
+FROM roster"""
+
+LOCALIZE_POSITIONS = "WITH " + roster_sql(STANDARD) + """
+x AS (SELECT 1)
+SELECT CAST(position_id AS INTEGER) AS position_id, position_name FROM pos"""
+
+ABSENT_EMPLOYEES = attendance_sql(STANDARD) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, CAST(organization_id AS INTEGER) AS organization_id, employee_name,
+       CAST(position_id AS INTEGER) AS position_id, start_on
+FROM roster r WHERE NOT EXISTS (SELECT 1 FROM sw s WHERE s.employee_id = r.employee_id)"""
+
+ASSIGNMENT_OVERLAP_REPORT = """
+WITH live AS (
+    SELECT DISTINCT m.* FROM employee_manage m JOIN employee e ON e.id = m.employee_id
+    WHERE start_on < DATE '2024-03-31' AND (end_on IS NULL OR end_on > DATE '2024-03-31') AND is_deleted = false
+)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, CAST(count(*) AS BIGINT) AS live_count,
+       CAST(arg_max(id, (start_on, position_id, work_schedule_id, id)) AS BIGINT) AS chosen_assignment_id,
+       list(CAST(id AS BIGINT) ORDER BY id) AS assignment_ids
+FROM live GROUP BY employee_id HAVING count(*) >= 2"""
+
+ASSIGNMENT_HISTORY = """
+WITH a AS (SELECT DISTINCT * FROM employee_manage WHERE is_deleted = false)
+SELECT CAST(a.id AS BIGINT) AS assignment_id, CAST(a.employee_id AS BIGINT) AS employee_id,
+       CAST(a.position_id AS INTEGER) AS position_id, CAST(a.work_schedule_id AS INTEGER) AS work_schedule_id,
+       a.start_on, a.end_on AS valid_to,
+       EXISTS (SELECT 1 FROM a b WHERE b.employee_id = a.employee_id AND b.id <> a.id
+               AND (a.end_on IS NULL OR b.start_on < a.end_on) AND (b.end_on IS NULL OR b.end_on > a.start_on))
+           AS overlaps,
+       EXISTS (SELECT 1 FROM employee e WHERE e.id = a.employee_id) AS known_employee
+FROM a"""
+
+SCHEDULE_HOURS_PARSE = """
+SELECT CAST(owner_id AS INTEGER) AS schedule_id, CAST(day_number AS INTEGER) AS day_number,
+       CAST(split_part(arg_min(begin_at, id), ':', 1) AS INTEGER) * 60
+         + CAST(split_part(arg_min(begin_at, id), ':', 2) AS INTEGER) AS begin_minute,
+       CAST(split_part(arg_min(end_at, id), ':', 1) AS INTEGER) * 60
+         + CAST(split_part(arg_min(end_at, id), ':', 2) AS INTEGER) AS end_minute,
+       coalesce(end_minute < begin_minute, false) AS crosses_midnight,
+       CAST(count(*) AS BIGINT) AS duplicate_rows,
+       owner_id IN (SELECT id FROM work_schedule) AS known_schedule
+FROM work_schedule_day_hour GROUP BY owner_id, day_number"""
+
+# ------------------------------------------------------------ visit level
+
+_CLIPPED = """
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
+       en AS enter_at, ex AS exit_at, CAST(cen AS INTEGER) AS clipped_enter_minute,
+       CAST(cex AS INTEGER) AS clipped_exit_minute"""
+
+CLIP_TO_SCHEDULE = attendance_sql(STANDARD) + "\nx AS (SELECT 1)" + _CLIPPED + "\nFROM cands"
+VALID_VISITS = attendance_sql(STANDARD) + "\nx AS (SELECT 1)" + _CLIPPED + "\nFROM valid"
+VISIT_MINUTES = attendance_sql(STANDARD) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
+       CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule
+FROM valid"""
+DEDUCT_LUNCH = attendance_sql(replace(STANDARD, lunch=True)) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
+       CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule
+FROM valid"""
+LATE_VISITS = attendance_sql(replace(STANDARD, start_override=540)) + f"""
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
+       en AS enter_at, ex AS exit_at
+FROM valid WHERE {_tod('en')} > 540"""
+CLOSE_LONE_ENTRIES = attendance_sql(STANDARD) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, en AS enter_at,
+       CASE WHEN wd < DATE '2024-03-31' THEN ex END AS exit_at,
+       CAST(CASE WHEN wd < DATE '2024-03-31' THEN cex END AS INTEGER) AS clipped_exit_minute
+FROM cands WHERE lone"""
+ACCRUE_LIVE_VISITS = "WITH " + swipes_sql(replace(STANDARD, start=dt.date(2024, 3, 25), end=dt.date(2024, 3, 25),
+                                                  roster_only=False)) + pairing_sql() + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, en AS enter_at,
+       TIMESTAMP '2024-03-25 12:00:00' AS exit_at, CAST(NULL AS TIMESTAMP) AS shown_exit_at,
+       720 AS clipped_exit_minute,
+       CAST(date_diff('minute', en, TIMESTAMP '2024-03-25 12:00:00') AS INTEGER) AS minutes
+FROM v0 WHERE lone"""
+SUMMARIZE_DAYS = attendance_sql(STANDARD) + _days_sql() + """
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, first_en AS first_enter_at, last_ex AS last_exit_at,
+       CAST(first_cen AS INTEGER) AS first_enter_minute_schedule, CAST(last_cex AS INTEGER) AS last_exit_minute_schedule,
+       CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule,
+       CAST(total AS INTEGER) AS period_minute_total, CAST(enter_count AS BIGINT) AS enter_count,
+       CAST(exit_count AS BIGINT) AS exit_count
+FROM days"""
+FORMAT_REPORT = attendance_sql(STANDARD) + _days_sql() + f"""
+SELECT CAST(employee_id AS BIGINT) AS employee_id, {_fmt_date('wd')} AS event_on, dayname(wd) AS week_day,
+       {_fmt_clock('first_en')} AS enter_at, {_fmt_clock('last_ex')} AS exit_at,
+       {_fmt_minutes('first_cen')} AS enter_at_schedule, {_fmt_minutes('last_cex')} AS exit_at_schedule,
+       CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule,
+       CAST(total AS INTEGER) AS period_minute_total, CAST(enter_count AS BIGINT) AS enter_count,
+       CAST(exit_count AS BIGINT) AS exit_count
+FROM days"""
+
+QUERIES: dict[str, str] = {
+    "daily_attendance": DAILY_ATTENDANCE,
+    "deduped_daily_attendance": DEDUPED_DAILY_ATTENDANCE,
+    "no_early_raise_attendance": NO_EARLY_RAISE_ATTENDANCE,
+    "scheduled_days_only_attendance": SCHEDULED_DAYS_ONLY_ATTENDANCE,
+    "employee_name_search_attendance": EMPLOYEE_NAME_SEARCH_ATTENDANCE,
+    "late_attendance": LATE_ATTENDANCE,
+    "late_attendance_day_scope": LATE_ATTENDANCE_DAY_SCOPE,
+    "lunch_adjusted_attendance": LUNCH_ADJUSTED_ATTENDANCE,
+    "attendance_table_function": ATTENDANCE_TABLE_FUNCTION,
+    "visit_detail": VISIT_DETAIL,
+    "closed_visit_detail": CLOSED_VISIT_DETAIL,
+    "visit_detail_with_trailing_row": VISIT_DETAIL_WITH_TRAILING_ROW,
+    "visit_table_function": VISIT_TABLE_FUNCTION,
+    "lunch_adjusted_visits": LUNCH_ADJUSTED_VISITS,
+    "calendar_day_visits": CALENDAR_DAY_VISITS,
+    "assign_work_day": ASSIGN_WORK_DAY,
+    "select_period": SELECT_PERIOD,
+    "dedupe_swipes": DEDUPE_SWIPES,
+    "sequence_swipes": SEQUENCE_SWIPES,
+    "pair_visits": PAIR_VISITS,
+    "day_mismatch_audit": DAY_MISMATCH_AUDIT,
+    "active_roster": ACTIVE_ROSTER,
+    "localize_positions": LOCALIZE_POSITIONS,
+    "absent_employees": ABSENT_EMPLOYEES,
+    "assignment_overlap_report": ASSIGNMENT_OVERLAP_REPORT,
+    "assignment_history": ASSIGNMENT_HISTORY,
+    "schedule_hours_parse": SCHEDULE_HOURS_PARSE,
+    "clip_to_schedule": CLIP_TO_SCHEDULE,
+    "valid_visits": VALID_VISITS,
+    "visit_minutes": VISIT_MINUTES,
+    "deduct_lunch": DEDUCT_LUNCH,
+    "late_visits": LATE_VISITS,
+    "close_lone_entries": CLOSE_LONE_ENTRIES,
+    "accrue_live_visits": ACCRUE_LIVE_VISITS,
+    "summarize_days": SUMMARIZE_DAYS,
+    "format_report": FORMAT_REPORT,
+}
