@@ -38,6 +38,7 @@ class Options:
     dedupe: bool = False
     lunch: bool = False
     roster_only: bool = True
+    log_filter: str | None = None
 
 
 STANDARD = Options()
@@ -120,6 +121,8 @@ def swipes_sql(o: Options) -> str:
     if o.end is not None:
         conds.append(f"{wd} <= {_d(o.end)}")
     join = "JOIN roster r ON r.employee_id = l.employee_id" if o.roster_only else ""
+    if o.log_filter:
+        conds.append(o.log_filter)
     sched = "r.work_schedule_id" if o.roster_only else "CAST(NULL AS INTEGER)"
     dedupe = ""
     if o.dedupe:
@@ -498,7 +501,313 @@ SELECT CAST(employee_id AS BIGINT) AS employee_id, {_fmt_date('wd')} AS event_on
        CAST(exit_count AS BIGINT) AS exit_count
 FROM days"""
 
+# ------------------------------------------------------------- analytics
+
+_DAYS = attendance_sql(STANDARD) + _days_sql() + ","
+_ALL_ASSIGNED = replace(STANDARD, roster_test="any")
+
+MONTHLY_EMPLOYEE_TOTALS = _DAYS + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, strftime(wd, '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS days_present, CAST(sum(pm) AS BIGINT) AS period_minute,
+       CAST(sum(ps) AS BIGINT) AS period_minute_schedule
+FROM days GROUP BY ALL"""
+
+WEEKLY_HOURS_BY_EMPLOYEE = _DAYS + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, strftime(wd, '%G-W%V') AS iso_week,
+       CAST(sum(pm) AS BIGINT) AS minutes, CAST(count(*) AS BIGINT) AS days
+FROM days GROUP BY ALL"""
+
+OVERTIME_MINUTES = _DAYS + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day,
+       CAST(greatest(pm - ps, 0) AS INTEGER) AS overtime, CAST(greatest(ps - pm, 0) AS INTEGER) AS undertime
+FROM days"""
+
+EARLY_DEPARTURE_DAYS = _DAYS + f"""
+ends AS (
+    SELECT d.*, coalesce(h.end_min, 1080) AS end_minute
+    FROM days d JOIN roster r ON r.employee_id = d.employee_id
+    LEFT JOIN hrs h ON h.owner_id = r.work_schedule_id AND h.day_number = isodow(d.wd)
+)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, {_fmt_clock('last_ex')} AS exit_at,
+       CAST(end_minute AS INTEGER) AS end_minute, CAST(end_minute - {_tod('last_ex')} AS INTEGER) AS minutes_early
+FROM ends
+WHERE last_ex IS NOT NULL AND CAST(last_ex AS DATE) = wd AND {_tod('last_ex')} < end_minute"""
+
+ORGANIZATION_DAILY_HEADCOUNT = _DAYS + """
+size AS (SELECT organization_id, count(*) AS roster_size FROM roster GROUP BY organization_id),
+present AS (
+    SELECT r.organization_id, d.wd, count(DISTINCT d.employee_id) AS present
+    FROM days d JOIN roster r ON r.employee_id = d.employee_id GROUP BY ALL
+)
+SELECT CAST(p.organization_id AS INTEGER) AS organization_id, p.wd AS work_day, CAST(p.present AS BIGINT) AS present,
+       CAST(s.roster_size AS BIGINT) AS roster_size, CAST(s.roster_size - p.present AS BIGINT) AS absent
+FROM present p JOIN size s ON s.organization_id IS NOT DISTINCT FROM p.organization_id"""
+
+LATE_ARRIVAL_RANKING = _DAYS + f"""
+late AS (
+    SELECT r.organization_id, d.employee_id, count(*) AS late_days
+    FROM days d JOIN roster r ON r.employee_id = d.employee_id
+    WHERE {_tod('d.first_en')} > 540 GROUP BY ALL
+)
+SELECT CAST(organization_id AS INTEGER) AS organization_id, CAST(rank AS INTEGER) AS rank,
+       CAST(employee_id AS BIGINT) AS employee_id, CAST(late_days AS BIGINT) AS late_days
+FROM (SELECT *, row_number() OVER (PARTITION BY organization_id ORDER BY late_days DESC, employee_id) AS rank
+      FROM late) WHERE rank <= 10"""
+
+_WORKDAYS = _DAYS + """
+cal AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) g(d)),
+wdays AS (
+    SELECT r.employee_id, c.d,
+           NOT EXISTS (SELECT 1 FROM days x WHERE x.employee_id = r.employee_id AND x.wd = c.d) AS absent
+    FROM roster r JOIN cal c ON c.d >= r.start_on
+    WHERE EXISTS (SELECT 1 FROM hrs h WHERE h.owner_id = r.work_schedule_id AND h.day_number = isodow(c.d))
+),"""
+
+ABSENCE_DAYS = _WORKDAYS + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, d AS work_day, dayname(d) AS week_day FROM wdays WHERE absent"""
+
+ABSENCE_STREAKS = _WORKDAYS + """
+numbered AS (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY d) AS rn FROM wdays),
+islands AS (
+    SELECT *, rn - row_number() OVER (PARTITION BY employee_id ORDER BY d) AS grp FROM numbered WHERE absent
+)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, min(d) AS first_day, max(d) AS last_day,
+       CAST(count(*) AS BIGINT) AS days
+FROM islands GROUP BY employee_id, grp"""
+
+POSITION_ATTENDANCE_SUMMARY = _DAYS + """
+x AS (SELECT 1)
+SELECT CAST(r.position_id AS INTEGER) AS position_id, p.position_name,
+       CAST(count(DISTINCT r.employee_id) AS BIGINT) AS employees,
+       CAST((SELECT count(*) FROM days d JOIN roster r2 ON r2.employee_id = d.employee_id
+             WHERE r2.position_id = r.position_id) AS BIGINT) AS days_present,
+       (SELECT avg(d.pm) FROM days d JOIN roster r2 ON r2.employee_id = d.employee_id
+        WHERE r2.position_id = r.position_id) AS avg_period_minute,
+       CAST(count(DISTINCT r.employee_id) FILTER (
+           WHERE NOT EXISTS (SELECT 1 FROM sw s WHERE s.employee_id = r.employee_id)) AS BIGINT) AS absent_employees
+FROM roster r LEFT JOIN pos p ON p.position_id = r.position_id
+GROUP BY r.position_id, p.position_name"""
+
+ATTENDANCE_CALENDAR_PIVOT = _DAYS + """
+feb AS (SELECT * FROM days WHERE wd BETWEEN DATE '2024-02-01' AND DATE '2024-02-29')
+SELECT CAST(r.employee_id AS BIGINT) AS employee_id, """ + ", ".join(
+    f"CAST(max(CASE WHEN day(f.wd) = {i} THEN f.pm END) AS INTEGER) AS d{i:02d}" for i in range(1, 30)) + """,
+       CAST(sum(f.pm) AS BIGINT) AS total
+FROM roster r LEFT JOIN feb f ON f.employee_id = r.employee_id GROUP BY r.employee_id"""
+
+CONTINUOUS_PRESENCE_SPANS = attendance_sql(STANDARD) + """
+ordered AS (
+    SELECT employee_id, en, ex,
+           max(ex) OVER (PARTITION BY employee_id ORDER BY en, ex
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+    FROM valid
+),
+grouped AS (
+    SELECT *, sum(CASE WHEN prev_end IS NULL OR en > prev_end THEN 1 ELSE 0 END)
+                OVER (PARTITION BY employee_id ORDER BY en, ex ROWS UNBOUNDED PRECEDING) AS grp
+    FROM ordered
+)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, min(en) AS span_start, max(ex) AS span_end,
+       CAST(count(*) AS BIGINT) AS visits, CAST(date_diff('minute', min(en), max(ex)) AS BIGINT) AS minutes
+FROM grouped GROUP BY employee_id, grp"""
+
+NIGHT_SHIFT_VISITS = attendance_sql(_ALL_ASSIGNED) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, en AS enter_at, ex AS exit_at,
+       CAST(date_diff('minute', en, CAST(CAST(en AS DATE) + 1 AS TIMESTAMP)) AS INTEGER) AS minutes_before_midnight,
+       CAST(pm - date_diff('minute', en, CAST(CAST(en AS DATE) + 1 AS TIMESTAMP)) AS INTEGER) AS minutes_after_midnight
+FROM valid WHERE CAST(ex AS DATE) > CAST(en AS DATE)"""
+
+UNPAIRED_SWIPES = attendance_sql(_ALL_ASSIGNED) + """
+used AS (SELECT employee_id, wd, en AS m FROM valid UNION SELECT employee_id, wd, ex FROM valid)
+SELECT CAST(s.id AS BIGINT) AS id, CAST(s.employee_id AS BIGINT) AS employee_id, s.wd AS work_day, s.event_at,
+       CAST(s.dir AS INTEGER) AS direction,
+       CASE WHEN EXISTS (SELECT 1 FROM sw e WHERE e.employee_id = s.employee_id AND e.tm = s.tm AND e.dir = s.dir
+                           AND (e.event_at < s.event_at OR (e.event_at = s.event_at AND e.id < s.id)))
+            THEN 'double' ELSE 'unmatched' END AS reason
+FROM sw s
+WHERE s.dir IN (1, 2)
+  AND NOT EXISTS (SELECT 1 FROM used u WHERE u.employee_id = s.employee_id AND u.wd = s.wd AND u.m = s.tm)"""
+
+LONE_ENTRY_OUTCOMES = attendance_sql(_ALL_ASSIGNED) + """
+x AS (SELECT 1)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, en AS enter_at, ex AS exit_at,
+       CASE WHEN wd > DATE '2024-03-31' THEN 'future' WHEN wd = DATE '2024-03-31' THEN 'live'
+            WHEN t < raw_end THEN 'schedule_end' WHEN raw_end < t AND t < 1080 THEN 'office_close'
+            ELSE 'dropped' END AS outcome
+FROM v2 WHERE lone"""
+
+DETAIL_SUMMARY_RECONCILIATION = f"""
+WITH s AS ({attendance_sql(STANDARD) + _days_sql()} SELECT employee_id, wd, pm FROM days),
+d AS ({attendance_sql(replace(STANDARD, dedupe=True))}
+      x AS (SELECT 1) SELECT employee_id, wd, sum(coalesce(pm, 0)) AS pm FROM cands
+      WHERE ex IS NULL OR en <> ex GROUP BY employee_id, wd)
+SELECT CAST(coalesce(s.employee_id, d.employee_id) AS BIGINT) AS employee_id, coalesce(s.wd, d.wd) AS work_day,
+       CAST(s.pm AS INTEGER) AS summary_minutes, CAST(d.pm AS BIGINT) AS detail_minutes
+FROM s FULL JOIN d ON s.employee_id = d.employee_id AND s.wd = d.wd
+WHERE s.pm IS DISTINCT FROM d.pm"""
+
+DOUBLE_SWIPE_REPORT = """
+WITH s AS (
+    SELECT DISTINCT id, employee_id, CAST(event_at - INTERVAL 7 HOUR AS DATE) AS wd,
+           date_trunc('minute', event_at) AS tm, employee_turnstile_log_type_id AS dir
+    FROM employee_turnstile_log WHERE employee_id IS NOT NULL
+),
+g AS (SELECT employee_id, wd, tm, dir, count(*) AS n FROM s GROUP BY ALL)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(sum(n) AS BIGINT) AS swipes,
+       CAST(sum(n) - count(*) AS BIGINT) AS removed
+FROM g GROUP BY employee_id, wd HAVING sum(n) - count(*) > 0"""
+
+ORPHAN_CARD_REPORT = """
+SELECT CAST(employee_id AS BIGINT) AS employee_id, CAST(count(DISTINCT id) AS BIGINT) AS swipes,
+       min(event_at) AS first_event_at, max(event_at) AS last_event_at,
+       CAST(count(DISTINCT CAST(event_at - INTERVAL 7 HOUR AS DATE)) AS BIGINT) AS days
+FROM employee_turnstile_log l
+WHERE employee_id IS NULL OR NOT EXISTS (SELECT 1 FROM employee e WHERE e.id = l.employee_id)
+GROUP BY employee_id"""
+
+SWIPE_PATTERN_PROFILE = "WITH " + swipes_sql(_ALL_SWIPES) + """
+num AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, wd ORDER BY event_at, id) AS pos,
+           count(*) OVER (PARTITION BY employee_id, wd) AS n,
+           row_number() OVER (PARTITION BY employee_id, wd, tm, dir ORDER BY event_at, id) AS k
+    FROM sw
+),
+pairs AS (
+    SELECT a.*, b.dir AS ndir, b.id IS NOT NULL AS has_next
+    FROM num a LEFT JOIN num b ON b.employee_id = a.employee_id AND b.wd = a.wd AND b.pos = a.pos + 1
+)
+SELECT wd AS work_day, CAST(count(DISTINCT employee_id) AS BIGINT) AS employee_days,
+       CAST(count(*) FILTER (WHERE dir = 1 AND ndir = 2) AS BIGINT) AS in_out,
+       CAST(count(*) FILTER (WHERE dir = 1 AND ndir = 1) AS BIGINT) AS in_in,
+       CAST(count(*) FILTER (WHERE dir = 2 AND pos >= 2 AND ndir = 2) AS BIGINT) AS out_out,
+       CAST(count(*) FILTER (WHERE n = 1 AND dir = 1) AS BIGINT) AS lone_in,
+       CAST(count(*) FILTER (WHERE dir IS NULL OR dir NOT IN (1, 2)) AS BIGINT) AS other,
+       CAST(count(*) FILTER (WHERE hour(event_at) * 60 + minute(event_at) < 420) AS BIGINT) AS before_cutoff,
+       CAST(count(*) FILTER (WHERE k > 1) AS BIGINT) AS same_minute
+FROM pairs GROUP BY wd"""
+
+HOURLY_ON_SITE_COUNT = attendance_sql(STANDARD) + """
+hours AS (
+    SELECT v.employee_id, unnest(generate_series(date_trunc('hour', v.en), date_trunc('hour', v.ex - INTERVAL 1 MINUTE),
+                                                 INTERVAL 1 HOUR)) AS h
+    FROM valid v
+)
+SELECT CAST(r.organization_id AS INTEGER) AS organization_id, CAST(h AS DATE) AS date,
+       CAST(hour(h) AS INTEGER) AS hour, CAST(count(DISTINCT h.employee_id) AS BIGINT) AS on_site
+FROM hours h JOIN roster r ON r.employee_id = h.employee_id GROUP BY ALL"""
+
+EMPLOYEE_DIRECTORY = "WITH " + roster_sql(STANDARD) + """
+x AS (SELECT 1)
+SELECT CAST(r.employee_id AS BIGINT) AS employee_id, r.employee_name, CAST(r.organization_id AS INTEGER) AS organization_id,
+       CAST(r.position_id AS INTEGER) AS position_id, p.position_name, CAST(r.work_schedule_id AS INTEGER) AS work_schedule_id,
+       (SELECT min(w.name) FROM work_schedule w WHERE w.id = r.work_schedule_id) AS schedule_name, r.start_on
+FROM roster r LEFT JOIN pos p ON p.position_id = r.position_id"""
+
+_CLASSIFIED = """
+WITH l AS (SELECT DISTINCT * FROM employee_turnstile_log),
+c AS (
+    SELECT l.*, CASE WHEN l.employee_id IS NULL THEN 'no_employee'
+                     WHEN NOT EXISTS (SELECT 1 FROM employee e WHERE e.id = l.employee_id) THEN 'unknown_employee'
+                     WHEN l.employee_turnstile_log_type_id IS NULL OR l.employee_turnstile_log_type_id NOT IN (1, 2, 3)
+                         THEN 'bad_type' END AS reason
+    FROM l
+)"""
+
+SWIPE_LOG_INGEST = _CLASSIFIED + """
+SELECT id, employee_id, event_at, event_on, employee_turnstile_log_type_id, loaded_at,
+       CAST(event_at - INTERVAL 7 HOUR AS DATE) AS work_day
+FROM c WHERE reason IS NULL"""
+
+SWIPE_QUARANTINE = _CLASSIFIED + """
+SELECT id, employee_id, event_at, reason FROM c WHERE reason IS NOT NULL"""
+
+ATTENDANCE_PERIOD_PUBLISH = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS period_month, * FROM ({summary_sql(replace(STANDARD, start=a, end=b))})"
+    for m, a, b in (("2024-01", dt.date(2024, 1, 1), dt.date(2024, 1, 31)),
+                    ("2024-02", dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+                    ("2024-03", dt.date(2024, 3, 1), dt.date(2024, 3, 31))))
+
+STREAMING_DAILY_MINUTES = "WITH " + swipes_sql(_ALL_SWIPES) + pairing_sql() + """
+valid_pairs AS (SELECT * FROM v0 WHERE en IS NOT NULL AND ex IS NOT NULL AND en <> ex)
+SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day,
+       CAST(sum(date_diff('minute', en, ex)) AS INTEGER) AS period_minute, CAST(count(*) AS BIGINT) AS enter_count,
+       min(en) AS first_enter_at, max(ex) AS last_exit_at
+FROM valid_pairs GROUP BY employee_id, wd"""
+
+LIVE_PRESENCE_STREAM = """
+SELECT CAST(employee_id AS BIGINT) AS employee_id,
+       arg_max(event_at, (event_at, id)) AS last_event_at,
+       CAST(arg_max(employee_turnstile_log_type_id, (event_at, id)) AS INTEGER) AS last_direction,
+       arg_max(employee_turnstile_log_type_id, (event_at, id)) = 1 AS on_site
+FROM employee_turnstile_log l
+WHERE employee_turnstile_log_type_id IN (1, 2) AND EXISTS (SELECT 1 FROM employee e WHERE e.id = l.employee_id)
+GROUP BY employee_id"""
+
+_LATE = "l.loaded_at > l.event_at + INTERVAL 1 HOUR"
+LATE_SWIPE_IMPACT = f"""
+WITH b AS ({summary_sql(replace(STANDARD, log_filter="NOT (" + _LATE + ")"))}),
+a AS ({summary_sql(STANDARD)}),
+late AS (
+    SELECT employee_id, strftime(CAST(event_at - INTERVAL 7 HOUR AS DATE), '%d.%m.%Y') AS event_on, count(*) AS n
+    FROM (SELECT DISTINCT * FROM employee_turnstile_log) l
+    WHERE employee_id IS NOT NULL AND {_LATE}
+      AND CAST(event_at - INTERVAL 7 HOUR AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+    GROUP BY ALL
+),
+j AS (
+    SELECT coalesce(b.employee_id, a.employee_id) AS employee_id, coalesce(b.event_on, a.event_on) AS event_on,
+           b.period_minute AS pb, a.period_minute AS pa, b.enter_count AS eb, a.enter_count AS ea,
+           (b.employee_id IS NULL) OR (a.employee_id IS NULL)
+           OR (b.employee_name, b.position_id, b.position_name, b.start_on, b.week_day, b.enter_at, b.exit_at,
+               b.enter_at_schedule, b.exit_at_schedule, b.period_minute, b.period_minute_schedule,
+               b.period_minute_total, b.enter_count, b.exit_count)
+              IS DISTINCT FROM
+              (a.employee_name, a.position_id, a.position_name, a.start_on, a.week_day, a.enter_at, a.exit_at,
+               a.enter_at_schedule, a.exit_at_schedule, a.period_minute, a.period_minute_schedule,
+               a.period_minute_total, a.enter_count, a.exit_count) AS changed
+    FROM b FULL JOIN a ON a.employee_id = b.employee_id AND a.event_on IS NOT DISTINCT FROM b.event_on
+)
+SELECT CAST(j.employee_id AS BIGINT) AS employee_id, j.event_on, CAST(pb AS INTEGER) AS period_minute_before,
+       CAST(pa AS INTEGER) AS period_minute_after, CAST(eb AS BIGINT) AS enter_count_before,
+       CAST(ea AS BIGINT) AS enter_count_after, CAST(coalesce(late.n, 0) AS BIGINT) AS late_swipes
+FROM j LEFT JOIN late ON late.employee_id = j.employee_id AND late.event_on = j.event_on
+WHERE changed"""
+
 QUERIES: dict[str, str] = {
+    "monthly_employee_totals": MONTHLY_EMPLOYEE_TOTALS,
+    "weekly_hours_by_employee": WEEKLY_HOURS_BY_EMPLOYEE,
+    "overtime_minutes": OVERTIME_MINUTES,
+    "early_departure_days": EARLY_DEPARTURE_DAYS,
+    "organization_daily_headcount": ORGANIZATION_DAILY_HEADCOUNT,
+    "late_arrival_ranking": LATE_ARRIVAL_RANKING,
+    "absence_days": ABSENCE_DAYS,
+    "absence_streaks": ABSENCE_STREAKS,
+    "position_attendance_summary": POSITION_ATTENDANCE_SUMMARY,
+    "attendance_calendar_pivot": ATTENDANCE_CALENDAR_PIVOT,
+    "continuous_presence_spans": CONTINUOUS_PRESENCE_SPANS,
+    "night_shift_visits": NIGHT_SHIFT_VISITS,
+    "unpaired_swipes": UNPAIRED_SWIPES,
+    "lone_entry_outcomes": LONE_ENTRY_OUTCOMES,
+    "detail_summary_reconciliation": DETAIL_SUMMARY_RECONCILIATION,
+    "double_swipe_report": DOUBLE_SWIPE_REPORT,
+    "orphan_card_report": ORPHAN_CARD_REPORT,
+    "swipe_pattern_profile": SWIPE_PATTERN_PROFILE,
+    "hourly_on_site_count": HOURLY_ON_SITE_COUNT,
+    "employee_directory": EMPLOYEE_DIRECTORY,
+    "swipe_log_ingest": SWIPE_LOG_INGEST,
+    "swipe_quarantine": SWIPE_QUARANTINE,
+    "swipe_log_merge": SWIPE_LOG_INGEST,
+    "streaming_swipe_ingest": SWIPE_LOG_INGEST,
+    "attendance_incremental_refresh": DAILY_ATTENDANCE,
+    "attendance_period_publish": ATTENDANCE_PERIOD_PUBLISH,
+    "streaming_daily_minutes": STREAMING_DAILY_MINUTES,
+    "live_presence_stream": LIVE_PRESENCE_STREAM,
+    "late_swipe_impact": LATE_SWIPE_IMPACT,
     "daily_attendance": DAILY_ATTENDANCE,
     "deduped_daily_attendance": DEDUPED_DAILY_ATTENDANCE,
     "no_early_raise_attendance": NO_EARLY_RAISE_ATTENDANCE,
