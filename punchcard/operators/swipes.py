@@ -173,7 +173,7 @@ def _chunk_carry(rows: DataFrame) -> DataFrame:
 
 
 def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
-                    counts: DataFrame | None = None) -> DataFrame:
+                    counts: DataFrame | None = None, hot_possible: bool = True) -> DataFrame:
     """Number each employee-day's swipes in time order and find their neighbours.
 
     Input: swipes with ``employee_id``, ``work_day``, ``id``, ``event_at``,
@@ -187,22 +187,31 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
     ``policy.dedupe`` also drops same-minute double swipes. ``counts`` may pass
     in ``day_counts(swipes)`` so that other steps can share that aggregation.
 
+    ``hot_possible=False`` states that no day can exceed ``policy.hot_day_rows``
+    (for example because the whole log is smaller), which skips the check.
     Days are split into time chunks only when some day has more than
     ``policy.hot_day_rows`` swipes; otherwise the job is one shuffle and one
     sorted pass of window functions.
     """
     hot = None
-    if policy.hot_day_rows is not None:
+    if policy.hot_day_rows is not None and hot_possible:
         hot = cut_lineage(_hot_days(counts if counts is not None else day_counts(swipes), policy))
         if hot.isEmpty():
             hot = None
-    s = _with_chunks(swipes, hot).repartition(*PART)
-    w = Window.partitionBy(*PART).orderBy("event_at", "id")
+    if hot is None:
+        # One window partition per employee-day; the windows' own exchange is
+        # the only shuffle.
+        part = DAY
+        s = swipes.withColumn("_hot", F.lit(False))
+    else:
+        part = PART
+        s = _with_chunks(swipes, hot).repartition(*PART)
+    w = Window.partitionBy(*part).orderBy("event_at", "id")
     if dedupe_ids:
         s = (s.withColumn("_repeat", F.coalesce(F.lag("id").over(w) == F.col("id"), F.lit(False)))
              .where(~F.col("_repeat")).drop("_repeat"))
     if policy.dedupe:
-        minute = Window.partitionBy(*PART, "event_minute", "employee_turnstile_log_type_id").orderBy("event_at", "id")
+        minute = Window.partitionBy(*part, "event_minute", "employee_turnstile_log_type_id").orderBy("event_at", "id")
         s = (s.withColumn("_in_minute", F.row_number().over(minute))
              .where(F.col("_in_minute") == 1).drop("_in_minute"))
 
@@ -210,10 +219,10 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
     s = s.select(
         "*",
         F.row_number().over(w).alias("_lseq"),
-        F.count(F.lit(1)).over(Window.partitionBy(*PART)).alias("_lcount"),
+        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_lcount"),
         F.lead("direction").over(w).alias("_ldir"),
         F.lead("event_minute").over(w).alias("_lminute"),
-        _ignore_nulls_lead("CASE WHEN direction = 1 THEN event_minute END", order_sql, PART).alias("_lnext_in"),
+        _ignore_nulls_lead("CASE WHEN direction = 1 THEN event_minute END", order_sql, part).alias("_lnext_in"),
     )
     s = s.withColumn("_lprev_out", F.last(
         F.when((F.col("direction") == 2) & (F.col("_lseq") >= 2), F.col("event_minute")), ignorenulls=True)

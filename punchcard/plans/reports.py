@@ -61,17 +61,38 @@ def roster_swipes(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
     return period_swipes(t, policy).join(r, "employee_id", "inner").select(*PIPELINE_COLUMNS)
 
 
+def hot_days_possible(t: Tables, policy: Policy) -> bool:
+    """Whether some employee-day could exceed ``policy.hot_day_rows`` swipes.
+
+    The log's row count bounds every day's size; on a Parquet table it is read
+    from the file footers, so small logs skip the day-count pass entirely.
+    """
+    return policy.hot_day_rows is not None and t.log.count() > policy.hot_day_rows
+
+
 def sequenced_swipes(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    return sw.sequence_swipes(roster_swipes(t, policy, roster), policy, counts=counts)
+    possible = counts is not None or hot_days_possible(t, policy)
+    return sw.sequence_swipes(roster_swipes(t, policy, roster), policy, counts=counts, hot_possible=possible)
 
 
-def swipe_counts(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
-    """Swipes per roster employee-day in the period; feeds both the hot-day
-    split and the absentee test. Materialized once in the checkpoint folder,
-    so the log is aggregated once for both."""
+def swipe_counts(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame | None:
+    """Swipes per roster employee-day in the period, or None when no day can be
+    hot. They feed both the hot-day split and the absentee test, so they are
+    materialized once in the checkpoint folder and the log is aggregated once
+    for both."""
+    if not hot_days_possible(t, policy):
+        return None
     return cut_lineage(sw.day_counts(roster_swipes(t, policy, roster)))
 
 
+def swiped(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """Rows carrying the ``employee_id`` of every roster employee who swiped in
+    the period: the day counts when they exist, else the period's swipes."""
+    if counts is not None:
+        return counts
+    return roster_swipes(t, policy, roster.select("employee_id", "work_schedule_id")).select("employee_id")
+
+
 def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Candidate visits with schedule, lone-entry closing, clipping and minutes,
     before validity filtering (the lunch rule reads this stage)."""
@@ -129,10 +150,11 @@ def label_days(days: DataFrame, labels: DataFrame, t: Tables, policy: Policy) ->
     return _with_labels(days, labels, t, policy)
 
 
-def absentee_rows(labels: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row per roster employee with no swipe in the period: labels, NULL
-    day, times and minutes, counts 0."""
-    absent = ro.absent_employees(labels, counts)
+def absentee_rows(labels: DataFrame, swipes: DataFrame) -> DataFrame:
+    """One row per roster employee with no swipe in the period (``swipes``
+    carries the employee ids that swiped): labels, NULL day, times and
+    minutes, counts 0."""
+    absent = ro.absent_employees(labels, swipes)
     rows = absent.select(*labels.columns,
                          F.lit(0).cast("long").alias("enter_count"), F.lit(0).cast("long").alias("exit_count"))
     for c, kind in (("work_day", "date"), ("first_enter_at", "timestamp_ntz"), ("last_exit_at", "timestamp_ntz"),
@@ -150,7 +172,7 @@ def daily_summary_rows(t: Tables, policy: Policy, include_absent: bool = True) -
     counts = swipe_counts(t, policy, roster)
     days = label_days(attendance_days(t, policy, roster, counts), labels, t, policy)
     if include_absent and policy.is_late is False:
-        days = days.unionByName(absentee_rows(labels, counts))
+        days = days.unionByName(absentee_rows(labels, swiped(t, policy, roster, counts)))
     return days
 
 
