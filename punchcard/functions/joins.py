@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ROW_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def row_count(df: DataFrame) -> int:
+    """``df.count()``, computed once per DataFrame object (inputs are
+    immutable tables, so the count cannot change while the object lives)."""
+    n = _ROW_COUNTS.get(df)
+    if n is None:
+        n = df.count()
+        _ROW_COUNTS[df] = n
+    return n
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
@@ -24,7 +38,7 @@ def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int) -> Data
     Used for per-employee frames, which never exceed the employee table; its
     row count comes from Parquet metadata, so the check reads no column data.
     """
-    if bound.count() <= max_rows:
+    if row_count(bound) <= max_rows:
         return F.broadcast(df)
     return df
 

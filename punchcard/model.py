@@ -75,6 +75,8 @@ class Policy:
     lunch_latest_exit: int = 870
     lunch_earliest_return: int = 720
     lunch_minutes: int = 60
+    # Width of the entry-time buckets the lunch rule orders a busy day in.
+    lunch_bucket_minutes: int = 30
     # Emit the extra open row after a day's last exit (detail reports only).
     trailing_exit_row: bool = False
     # Employee-days with more swipes than this are split into time chunks so that

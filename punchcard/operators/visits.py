@@ -132,8 +132,10 @@ def clip_to_schedule(visits: DataFrame, policy: Policy) -> DataFrame:
 def valid_visits(visits: DataFrame, keep_open: bool = False) -> DataFrame:
     """Keep visits with an entry and a different exit; ``keep_open`` also keeps
     visits with no exit."""
-    has_exit = F.col("exit_at").isNotNull() & (F.col("exit_at") != F.col("enter_at"))
-    cond = F.col("enter_at").isNotNull() & (has_exit | F.col("exit_at").isNull() if keep_open else has_exit)
+    # The exit is referenced once: filters are pushed below the projections
+    # that compute it, and every reference would repeat its whole expression.
+    # A NULL exit makes the comparison NULL, which keep_open decides.
+    cond = F.col("enter_at").isNotNull() & F.coalesce(F.col("exit_at") != F.col("enter_at"), F.lit(keep_open))
     return visits.where(cond)
 
 
@@ -145,7 +147,7 @@ def visit_minutes(visits: DataFrame) -> DataFrame:
                         (F.col("clipped_exit_minute") - F.col("clipped_enter_minute")).cast("int")))
 
 
-def deduct_lunch(candidates: DataFrame, policy: Policy) -> DataFrame:
+def deduct_lunch(candidates: DataFrame, policy: Policy, split: bool = False) -> DataFrame:
     """Charge the unused part of a lunch break to the visit before it.
 
     Over each employee-day's distinct candidate visits ordered by entry (NULLs
@@ -154,12 +156,29 @@ def deduct_lunch(candidates: DataFrame, policy: Policy) -> DataFrame:
     to ``lunch_minutes`` minutes, the first visit's ``period_minute`` loses
     ``lunch_minutes - gap``. An open next visit counts as a return. Adds
     ``lunch_charge`` and adjusts ``period_minute`` (run after ``visit_minutes``).
+
+    With ``split`` a day's visits are ordered within buckets of
+    ``lunch_bucket_minutes`` of entry time, and the next visit after a
+    bucket's last one is the earliest entry of the next non-empty bucket, taken
+    from a small per-bucket summary; so a busy card's day is not ordered in
+    one task.
     """
     keys = DAY + ["enter_at", "exit_at"]
     distinct = candidates.select(*keys).distinct()
-    w = Window.partitionBy(*DAY).orderBy(F.col("enter_at").asc_nulls_last(), F.col("exit_at").asc_nulls_last())
-    nxt = F.lead("enter_at").over(w)
-    d = distinct.withColumn("_next_enter", nxt)
+    if split:
+        offset = tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), "enter_at")
+        part = DAY + ["_bucket"]
+        distinct = distinct.withColumn("_bucket", F.floor(offset / policy.lunch_bucket_minutes).cast("int"))
+    else:
+        part = DAY
+    w = Window.partitionBy(*part).orderBy(F.col("enter_at").asc_nulls_last(), F.col("exit_at").asc_nulls_last())
+    d = distinct.withColumn("_next_enter", F.lead("enter_at").over(w))
+    if split:
+        firsts = distinct.groupBy(*part).agg(F.min("enter_at").alias("_bucket_first"))
+        nb = Window.partitionBy(*DAY).orderBy("_bucket")
+        follow = firsts.select(*part, F.lead("_bucket_first").over(nb).alias("_next_bucket_first"))
+        d = (d.join(follow, part, "left")
+             .withColumn("_next_enter", F.coalesce(F.col("_next_enter"), F.col("_next_bucket_first"))))
     gap = tc.minutes_between("exit_at", "_next_enter")
     charge = F.when((tc.minute_of_day("exit_at") <= F.lit(policy.lunch_latest_exit))
                     & (tc.minute_of_day("_next_enter") >= F.lit(policy.lunch_earliest_return))

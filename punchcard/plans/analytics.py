@@ -250,13 +250,16 @@ def continuous_presence_spans(visits: DataFrame) -> DataFrame:
     business days.
 
     Two levels, so a busy card is not merged in one task: visits are first
-    merged within each employee-day, then the (few) day spans of an employee
-    are merged along the employee's timeline. Merging is associative, so the
-    result equals one pass over all visits.
+    merged within each employee, business day and hour of entry, then the
+    (few) partial spans of an employee are merged along the employee's
+    timeline. Merging is associative, so the result equals one pass over all
+    visits.
     """
-    first = _merge_intervals(visits.select("employee_id", "work_day", F.col("enter_at").alias("_s"),
-                                           F.col("exit_at").alias("_e"), F.lit(1).cast("long").alias("_v")),
-                             ["employee_id", "work_day"])
+    hour = F.floor(tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), "enter_at") / 60).cast("int")
+    first = _merge_intervals(visits.select("employee_id", "work_day", hour.alias("_hour"),
+                                           F.col("enter_at").alias("_s"), F.col("exit_at").alias("_e"),
+                                           F.lit(1).cast("long").alias("_v")),
+                             ["employee_id", "work_day", "_hour"])
     spans = _merge_intervals(first, ["employee_id"])
     return spans.select("employee_id", F.col("_s").alias("span_start"), F.col("_e").alias("span_end"),
                         F.col("_v").alias("visits"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
-from punchcard.functions.joins import broadcast_if_bounded
+from punchcard.functions.joins import broadcast_if_bounded, row_count
 from punchcard.model import Policy, Tables
 from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
@@ -67,7 +67,7 @@ def hot_days_possible(t: Tables, policy: Policy) -> bool:
     The log's row count bounds every day's size; on a Parquet table it is read
     from the file footers, so small logs skip the day-count pass entirely.
     """
-    return policy.hot_day_rows is not None and t.log.count() > policy.hot_day_rows
+    return policy.hot_day_rows is not None and row_count(t.log) > policy.hot_day_rows
 
 
 def sequenced_swipes(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataF
         v = vi.accrue_live_visits(vi.close_lone_entries(v, policy), policy)
     v = vi.visit_minutes(vi.clip_to_schedule(v, policy))
     if policy.lunch:
-        v = vi.deduct_lunch(v, policy)
+        v = vi.deduct_lunch(v, policy, split=counts is not None or hot_days_possible(t, policy))
     return v
 
 

@@ -88,3 +88,15 @@ def test_detail_minutes_sum_to_deduped_summary(spark, sf0001):
               .agg(F.sum(F.coalesce("period_minute", F.lit(0))).cast("int").alias("period_minute")))
     assert_same(rows(days), rows(detail.join(days.select("employee_id", "work_day"), ["employee_id", "work_day"],
                                              "left_semi")), "minutes")
+
+
+def test_lunch_split_matches_whole_day(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    policy = jobs.STANDARD.replace(lunch=True, hot_day_rows=None)
+    candidates = reports.visit_candidates(t, policy.replace(lunch=False), t.employee_manage.select(
+        "employee_id", "work_schedule_id").dropDuplicates(["employee_id"]))
+    whole = vi.deduct_lunch(candidates, policy, split=False)
+    split = vi.deduct_lunch(candidates, policy.replace(lunch_bucket_minutes=7), split=True)
+    cols = ["employee_id", "work_day", "seq", "period_minute", "lunch_charge"]
+    assert_same(rows(split.select(*cols)), rows(whole.select(*cols)), "lunch")
+    assert whole.where("lunch_charge > 0").count() > 0
