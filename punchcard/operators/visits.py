@@ -133,7 +133,7 @@ def valid_visits(visits: DataFrame, keep_open: bool = False) -> DataFrame:
     """Keep visits with an entry and a different exit; ``keep_open`` also keeps
     visits with no exit."""
     # The exit is referenced once: filters are pushed below the projections
-    # that compute it, and every reference would repeat its whole expression.
+    # that compute it, and each use would repeat its whole expression.
     # A NULL exit makes the comparison NULL, which keep_open decides.
     cond = F.col("enter_at").isNotNull() & F.coalesce(F.col("exit_at") != F.col("enter_at"), F.lit(keep_open))
     return visits.where(cond)

@@ -1,14 +1,14 @@
-"""Every query that has reference SQL returns exactly the SQL's rows and columns."""
+"""Every query that has expected-result SQL returns exactly the SQL's rows and columns."""
 
 from __future__ import annotations
 
 import pytest
 
 from punchcard import jobs
-from punchcard.plans import reference_sql
+from punchcard.plans import expected_sql
 from tests.helpers import assert_same, duck, rows, sql_rows
 
-NAMES = sorted(n for n in reference_sql.QUERIES if hasattr(jobs, n))
+NAMES = sorted(n for n in expected_sql.QUERIES if hasattr(jobs, n))
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def odd_con(odd):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_small(spark, sf0001, small_con, name):
     df = getattr(jobs, name)(spark, sf0001)
-    cols, expected = sql_rows(small_con, reference_sql.QUERIES[name])
+    cols, expected = sql_rows(small_con, expected_sql.QUERIES[name])
     assert df.columns == cols
     assert_same(rows(df), expected, name)
 
@@ -37,5 +37,5 @@ ODD_NAMES = ["daily_attendance", "visit_detail", "visit_detail_with_trailing_row
 @pytest.mark.parametrize("name", ODD_NAMES)
 def test_matches_sql_on_dirty_tables(spark, odd, odd_con, name):
     df = getattr(jobs, name)(spark, odd)
-    _, expected = sql_rows(odd_con, reference_sql.QUERIES[name])
+    _, expected = sql_rows(odd_con, expected_sql.QUERIES[name])
     assert_same(rows(df), expected, name)
