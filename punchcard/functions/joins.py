@@ -43,7 +43,13 @@ def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int) -> Data
     return df
 
 
-def fixed_dimension(df: DataFrame) -> DataFrame:
-    """Broadcast a lookup table whose size does not grow with the log
-    (positions, translations, schedules and their hours)."""
-    return F.broadcast(df)
+# Row bound for lookup tables that do not grow with the log (positions,
+# translations, schedules and their hours).
+DIMENSION_ROWS = 1_000_000
+
+
+def fixed_dimension(df: DataFrame, table: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """Broadcast a frame derived from the lookup table ``table`` when that
+    table has at most ``max_rows`` rows (a footer count, taken once); above
+    the bound the join is left to the planner."""
+    return broadcast_if_bounded(df, table, max_rows)

@@ -166,7 +166,8 @@ def resolve_schedule(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     roster = ro.roster_for(t, STANDARD).select("employee_id", "work_schedule_id")
     s = sw.distinct_ids(_known_swipes(t.log, STANDARD.cutoff)).join(roster, "employee_id", "inner")
-    s = ro.resolve_schedule(s, ro.schedule_hours(t.work_schedule_day_hour), STANDARD)
+    s = ro.resolve_schedule(s, ro.schedule_hours(t.work_schedule_day_hour), STANDARD,
+                            bound=t.work_schedule_day_hour)
     return s.select("id", "employee_id", "work_day", "begin_minute", "end_minute", "raw_end_minute",
                     "has_schedule_row")
 
@@ -182,7 +183,8 @@ def close_lone_entries(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     roster = ro.roster_for(t, STANDARD).select("employee_id", "work_schedule_id")
     v = vi.pair_visits(reports.sequenced_swipes(t, STANDARD, roster)).where(F.col("lone"))
-    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), STANDARD)
+    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), STANDARD,
+                            bound=t.work_schedule_day_hour)
     return (vi.close_lone_entries(v, STANDARD)
             .select("employee_id", "work_day", "enter_at", "exit_at", "clipped_exit_minute"))
 
@@ -438,7 +440,8 @@ def lone_entry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     policy = ALL_ASSIGNED
     roster = ro.roster_for(t, policy).select("employee_id", "work_schedule_id")
     v = vi.pair_visits(reports.sequenced_swipes(t, policy, roster)).where(F.col("lone"))
-    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), policy)
+    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), policy,
+                            bound=t.work_schedule_day_hour)
     v = vi.accrue_live_visits(vi.close_lone_entries(v, policy), policy)
     return an.lone_entry_outcomes(v, policy.as_of, policy.office_out)
 

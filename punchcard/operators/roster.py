@@ -82,7 +82,7 @@ def localize_positions(positions: DataFrame, translations: DataFrame, language_i
           .where((F.col("language_id") == F.lit(language_id)) & (F.col("column_name") == F.lit("short_name")))
           .groupBy(F.col("owner_id").alias("position_id"))
           .agg(F.min(F.struct("id", "translate_text")).alias("_t")))
-    return (base.join(fixed_dimension(tr), "position_id", "left")
+    return (base.join(fixed_dimension(tr, translations), "position_id", "left")
             .select("position_id", F.coalesce(F.col("_t.translate_text"), F.col("short_name")).alias("position_name")))
 
 
@@ -97,22 +97,26 @@ def schedule_hours(day_hours: DataFrame, schedules: DataFrame | None = None) ->
                    "duplicate_rows")
     if schedules is not None:
         known = schedules.select(F.col("id").alias("schedule_id"), F.lit(True).alias("known_schedule")).distinct()
-        out = (out.join(fixed_dimension(known), "schedule_id", "left")
+        out = (out.join(fixed_dimension(known, schedules), "schedule_id", "left")
                .withColumn("known_schedule", F.coalesce(F.col("known_schedule"), F.lit(False))))
     return out
 
 
 def resolve_schedule(rows: DataFrame, hours: DataFrame, policy: Policy,
-                     schedule_col: str = "work_schedule_id") -> DataFrame:
+                     schedule_col: str = "work_schedule_id", bound: DataFrame | None = None) -> DataFrame:
     """Attach ``begin_minute``, ``end_minute``, ``raw_end_minute`` and
     ``has_schedule_row`` for each row's schedule and business-day weekday.
 
     Begin and end take the override, else the weekday row, else office hours.
+    ``bound`` (the schedule-hours table) lets the hours be broadcast after a
+    size check; without it the join is left to the planner.
     """
-    h = fixed_dimension(hours.select(
+    h = hours.select(
         F.col("schedule_id").alias("_sid"), F.col("day_number").alias("_dn"),
         F.col("begin_minute").alias("_row_begin"), F.col("end_minute").alias("_row_end"),
-        F.lit(True).alias("_has_row")))
+        F.lit(True).alias("_has_row"))
+    if bound is not None:
+        h = fixed_dimension(h, bound)
     joined = rows.join(h, (F.col(schedule_col) == F.col("_sid"))
                        & (tc.iso_weekday("work_day") == F.col("_dn")), "left")
 

@@ -4,6 +4,9 @@ Inputs are the typed frames the reports produce: per-day summary rows
 (``reports.daily_summary_rows``), valid visits, sequenced swipes and the
 roster. Each function is a DataFrame transformation; none collects data.
 
+Joins to small lookup frames carry no broadcast hint here: adaptive query
+execution sees their real size at run time and broadcasts them when small.
+
 Skew: organization 1 holds about a third of the employees and one shared card
 a tenth of the swipes. Grouped counts therefore rely on partial (map-side)
 aggregation, top-k rankings are computed per salted slice of an organization
@@ -78,8 +81,8 @@ def early_departure_days(days: DataFrame, hours: DataFrame, office_out: int,
                          end_override: int | None = None) -> DataFrame:
     """Days whose shown last exit lies on the business day's calendar date and
     before that day's end of working hours. ``days`` needs ``work_schedule_id``."""
-    h = F.broadcast(hours.select(F.col("schedule_id").alias("work_schedule_id"),
-                                 F.col("day_number").alias("_dn"), F.col("end_minute").alias("_row_end")))
+    h = hours.select(F.col("schedule_id").alias("work_schedule_id"),
+                     F.col("day_number").alias("_dn"), F.col("end_minute").alias("_row_end"))
     d = days.where(F.col("last_exit_at").isNotNull()).withColumn("_dn", tc.iso_weekday("work_day"))
     d = d.join(h, ["work_schedule_id", "_dn"], "left")
     end = F.coalesce(*([F.lit(end_override)] if end_override is not None else []), F.col("_row_end"),
@@ -99,7 +102,7 @@ def organization_daily_headcount(days: DataFrame, roster: DataFrame) -> DataFram
     present = (days.groupBy("organization_id", "work_day")
                .agg(F.count_distinct("employee_id").alias("present")))
     size = roster.groupBy("organization_id").agg(F.count(F.lit(1)).alias("roster_size"))
-    out = _null_safe_join(present, F.broadcast(size), ["organization_id"], "left")
+    out = _null_safe_join(present, size, ["organization_id"], "left")
     return out.select("organization_id", "work_day", "present",
                       F.coalesce(F.col("roster_size"), F.lit(0)).cast("long").alias("roster_size"),
                       (F.coalesce(F.col("roster_size"), F.lit(0)) - F.col("present")).cast("long").alias("absent"))
@@ -178,7 +181,7 @@ def scheduled_workdays(roster: DataFrame, hours: DataFrame, start: dt.date, end:
     lo = F.greatest(tc.date_literal(start), F.col("start_on"))
     # First date on or after lo with the wanted ISO weekday.
     first = F.date_add(lo, F.pmod(F.col("day_number") - tc.iso_weekday(lo), F.lit(7)).cast("int"))
-    r = roster.select("employee_id", "work_schedule_id", "start_on").join(F.broadcast(days), "work_schedule_id")
+    r = roster.select("employee_id", "work_schedule_id", "start_on").join(days, "work_schedule_id")
     r = r.where(first <= tc.date_literal(end))
     return r.select("employee_id", F.explode(
         F.sequence(first, tc.date_literal(end), F.expr("INTERVAL 7 DAYS"))).alias("work_day"))
@@ -221,7 +224,7 @@ def position_attendance_summary(days: DataFrame, roster: DataFrame, positions: D
                                               F.avg("period_minute").alias("avg_period_minute"))
     absent = absentees.groupBy("position_id").agg(F.count(F.lit(1)).alias("absent_employees"))
     return (size.join(present, "position_id", "left").join(absent, "position_id", "left")
-            .join(F.broadcast(positions), "position_id", "left")
+            .join(positions, "position_id", "left")
             .select("position_id", "position_name", "employees",
                     F.coalesce(F.col("days_present"), F.lit(0)).cast("long").alias("days_present"),
                     F.col("avg_period_minute").cast("double").alias("avg_period_minute"),

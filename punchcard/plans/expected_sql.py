@@ -449,6 +449,17 @@ FROM work_schedule_day_hour GROUP BY owner_id, day_number"""
 
 # ------------------------------------------------------------ visit level
 
+RESOLVE_SCHEDULE = "WITH " + roster_sql(STANDARD) + """
+s AS (
+    SELECT DISTINCT l.id, l.employee_id, CAST(l.event_at - INTERVAL 7 HOUR AS DATE) AS wd, r.work_schedule_id
+    FROM employee_turnstile_log l JOIN roster r ON r.employee_id = l.employee_id
+)
+SELECT CAST(s.id AS BIGINT) AS id, CAST(s.employee_id AS BIGINT) AS employee_id, s.wd AS work_day,
+       CAST(coalesce(h.begin_min, 540) AS INTEGER) AS begin_minute,
+       CAST(coalesce(h.end_min, 1080) AS INTEGER) AS end_minute,
+       CAST(h.end_min AS INTEGER) AS raw_end_minute, h.owner_id IS NOT NULL AS has_schedule_row
+FROM s LEFT JOIN hrs h ON h.owner_id = s.work_schedule_id AND h.day_number = isodow(s.wd)"""
+
 _CLIPPED = """
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
        en AS enter_at, ex AS exit_at, CAST(cen AS INTEGER) AS clipped_enter_minute,
@@ -835,6 +846,7 @@ QUERIES: dict[str, str] = {
     "assignment_overlap_report": ASSIGNMENT_OVERLAP_REPORT,
     "assignment_history": ASSIGNMENT_HISTORY,
     "schedule_hours_parse": SCHEDULE_HOURS_PARSE,
+    "resolve_schedule": RESOLVE_SCHEDULE,
     "clip_to_schedule": CLIP_TO_SCHEDULE,
     "valid_visits": VALID_VISITS,
     "visit_minutes": VISIT_MINUTES,

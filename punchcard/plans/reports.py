@@ -9,7 +9,8 @@ Every report is the same pipeline under different options (see ``Policy``):
 Data crosses the cluster at the sequencing shuffle (by employee, day and
 chunk), the per-day aggregation (partial aggregation first), the absentee
 anti-join (on distinct employee ids) and the final sort. Dimension lookups are
-broadcast: fixed-size ones always, the roster after a size check.
+broadcast after a row-count check: fixed-size ones against their table, the
+roster against the employee table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
-from punchcard.functions.joins import broadcast_if_bounded, row_count
+from punchcard.functions.joins import broadcast_if_bounded, fixed_dimension, row_count
 from punchcard.model import Policy, Tables
 from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
@@ -100,7 +101,8 @@ def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataF
     v = vi.pair_visits(seq)
     if policy.trailing_exit_row:
         v = v.unionByName(vi.trailing_exit_rows(seq))
-    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), policy)
+    v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), policy,
+                            bound=t.work_schedule_day_hour)
     if policy.require_schedule:
         v = v.where(F.col("has_schedule_row"))
     v = (v.withColumn("shown_exit_at", F.col("exit_at"))
@@ -136,7 +138,7 @@ def attendance_days(t: Tables, policy: Policy, roster: DataFrame | None = None,
 def roster_labels(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
     """Per roster employee: name, chosen position and its display name, start date."""
     names = ro.localize_positions(t.job_position, t.position_translate, policy.language_id)
-    return (roster.join(F.broadcast(names), "position_id", "left")
+    return (roster.join(fixed_dimension(names, t.job_position), "position_id", "left")
             .select("employee_id", "employee_name", "position_id", "position_name", "start_on",
                     "organization_id", "work_schedule_id"))
 

@@ -103,6 +103,7 @@ def _merge_into(spark: SparkSession, incoming: DataFrame, path: str, partition_c
     touched = incoming.select(partition_col).distinct()
     stored = spark.read.parquet(path).select(*columns)
     # Rows of the touched partitions whose id the batch does not bring again.
+    # ``touched`` has one row per calendar day (or load date) in the batch.
     kept = (stored.join(F.broadcast(touched), partition_col, "left_semi")
             .join(incoming.select("id"), "id", "left_anti"))
     # Materialized first: the write below replaces the partitions read here.
