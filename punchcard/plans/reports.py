@@ -178,11 +178,22 @@ def daily_summary_rows(t: Tables, policy: Policy, include_absent: bool = True) -
     return days
 
 
+def ordered(rows: DataFrame, *order) -> DataFrame:
+    """``rows`` globally sorted by ``order``.
+
+    A global sort samples its input before it sorts it, which would run the
+    whole pipeline twice; the unsorted rows (far fewer than the swipes) are
+    materialized in the checkpoint folder first, so both passes read them.
+    """
+    return cut_lineage(rows).orderBy(*order)
+
+
 def render_summary(rows: DataFrame) -> DataFrame:
     """Text columns of the daily summary, ordered by business day, absentees last."""
-    return (format_report(rows)
-            .withColumn("start_on", tc.format_date("start_on"))
-            .orderBy(F.col("work_day").asc_nulls_last(), F.col("employee_id"))
+    rendered = (format_report(rows)
+                .withColumn("start_on", tc.format_date("start_on"))
+                .select(*SUMMARY_REPORT_COLUMNS, "work_day"))
+    return (ordered(rendered, F.col("work_day").asc_nulls_last(), F.col("employee_id"))
             .select(*SUMMARY_REPORT_COLUMNS))
 
 
@@ -198,16 +209,17 @@ def visit_detail(t: Tables, policy: Policy) -> DataFrame:
     Open visits show no exit and 0 minutes; a live visit shows no exit but
     counts its minutes up to the report clock.
     """
-    v = attendance_visits(t, policy)
-    return (v.orderBy("enter_at", "employee_id", F.col("exit_at").asc_nulls_last())
-            .select("employee_id", F.col("work_day").alias("event_on"),
-                    tc.weekday_name("work_day").alias("week_day"),
-                    tc.format_clock("enter_at").alias("enter_at"),
-                    tc.format_clock("shown_exit_at").alias("exit_at"),
-                    F.coalesce(F.col("period_minute"), F.lit(0)).cast("int").alias("period_minute"),
-                    tc.format_minutes("clipped_enter_minute").alias("enter_at_schedule"),
-                    tc.format_minutes("clipped_exit_minute").alias("exit_at_schedule"),
-                    F.coalesce(F.col("period_minute_schedule"), F.lit(0)).cast("int").alias("period_minute_schedule")))
+    v = attendance_visits(t, policy).select(
+        "employee_id", F.col("work_day").alias("event_on"),
+        tc.weekday_name("work_day").alias("week_day"),
+        tc.format_clock("enter_at").alias("enter_at"),
+        tc.format_clock("shown_exit_at").alias("exit_at"),
+        F.coalesce(F.col("period_minute"), F.lit(0)).cast("int").alias("period_minute"),
+        tc.format_minutes("clipped_enter_minute").alias("enter_at_schedule"),
+        tc.format_minutes("clipped_exit_minute").alias("exit_at_schedule"),
+        F.coalesce(F.col("period_minute_schedule"), F.lit(0)).cast("int").alias("period_minute_schedule"),
+        F.col("enter_at").alias("_enter"), F.col("exit_at").alias("_exit"))
+    return ordered(v, "_enter", "employee_id", F.col("_exit").asc_nulls_last()).drop("_enter", "_exit")
 
 
 def wide_visit_detail(t: Tables, policy: Policy) -> DataFrame:
@@ -217,15 +229,16 @@ def wide_visit_detail(t: Tables, policy: Policy) -> DataFrame:
     v = attendance_visits(t, policy, roster.select("employee_id", "work_schedule_id"))
     v = v.select("employee_id", "work_day", "enter_at", "exit_at", "clipped_enter_minute",
                  "clipped_exit_minute", "period_minute", "period_minute_schedule")
-    return (_with_labels(v, labels.drop("work_schedule_id"), t, policy)
-            .orderBy("employee_id", "enter_at", F.col("exit_at").asc_nulls_last())
-            .select("employee_id", "employee_name", "position_id", "position_name", "start_on",
-                    F.col("work_day").alias("event_on"), tc.weekday_name("work_day").alias("week_day"),
-                    tc.format_minutes("clipped_enter_minute").alias("enter_at_schedule"),
-                    tc.format_minutes("clipped_exit_minute").alias("exit_at_schedule"),
-                    tc.format_clock("enter_at").alias("enter_at"), tc.format_clock("exit_at").alias("exit_at"),
-                    F.col("period_minute").cast("int").alias("period_minute"),
-                    F.col("period_minute_schedule").cast("int").alias("period_minute_schedule")))
+    rows = _with_labels(v, labels.drop("work_schedule_id"), t, policy).select(
+        "employee_id", "employee_name", "position_id", "position_name", "start_on",
+        F.col("work_day").alias("event_on"), tc.weekday_name("work_day").alias("week_day"),
+        tc.format_minutes("clipped_enter_minute").alias("enter_at_schedule"),
+        tc.format_minutes("clipped_exit_minute").alias("exit_at_schedule"),
+        tc.format_clock("enter_at").alias("enter_at"), tc.format_clock("exit_at").alias("exit_at"),
+        F.col("period_minute").cast("int").alias("period_minute"),
+        F.col("period_minute_schedule").cast("int").alias("period_minute_schedule"),
+        F.col("enter_at").alias("_enter"), F.col("exit_at").alias("_exit"))
+    return ordered(rows, "employee_id", "_enter", F.col("_exit").asc_nulls_last()).drop("_enter", "_exit")
 
 
 def day_mismatch_audit(log: DataFrame, cutoff: int) -> DataFrame:

@@ -13,14 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
+    """The shared checkpoint folder of the session.
+
+    It is ``spark.checkpoint.dir`` as the cluster sets it. Only when that is
+    unset does the session get one under its warehouse folder (the configured
+    location of shared tables), recorded in ``spark.checkpoint.dir`` so that
+    every later job uses the same one.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/punchcard-checkpoints"
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
