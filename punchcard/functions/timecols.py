@@ -68,7 +68,10 @@ def iso_weekday(d: Column | str) -> Column:
 def weekday_name(d: Column | str) -> Column:
     """English weekday name of a date, capitalised and unpadded."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, iso_weekday(d))
+    # Guarded so the column is typed nullable: element_at declares a non-NULL
+    # result here, yet a NULL date (an absentee row) yields NULL.
+    d = col(d)
+    return F.when(d.isNotNull(), F.element_at(names, iso_weekday(d)))
 
 
 def format_date(d: Column | str) -> Column:

@@ -183,3 +183,20 @@ def test_format_minutes(spark):
     df = spark.createDataFrame([(1080,), (1500,), (None,), (-30,)], "m int")
     got = [r.f for r in df.select(tc.format_minutes("m").alias("f")).collect()]
     assert got == ["18:00:00", "25:00:00", None, "-1:30:00"]
+
+
+def test_report_order_and_absentee_nullability(spark, sf0001):
+    from punchcard.sources.tables import load_tables
+    t = load_tables(spark, sf0001)
+    report = reports.daily_attendance(t.replace(log=t.log.where(F.col("employee_id") != 1000)), jobs.STANDARD)
+    fields = {f.name: f.nullable for f in report.schema.fields}
+    assert fields["week_day"] and fields["event_on"]
+    got = report.collect()
+    days = [dt.datetime.strptime(r.event_on, "%d.%m.%Y").date() if r.event_on else None for r in got]
+    present = [d for d in days if d is not None]
+    assert present == sorted(present)
+    assert all(d is None for d in days[len(present):])
+    visits = reports.attendance_visits(t, jobs.DETAIL).select("enter_at").collect()
+    enters = sorted(r.enter_at for r in visits)
+    detail = reports.visit_detail(t, jobs.DETAIL).collect()
+    assert [r.enter_at for r in detail] == [e.strftime("%H:%M:%S") for e in enters]
