@@ -234,7 +234,8 @@ absent AS (
 ),
 all_rows AS (SELECT * FROM present UNION ALL SELECT * FROM absent)
 SELECT CAST(x.employee_id AS BIGINT), x.employee_name, CAST(x.position_id AS INT), p.position_name,
-       {_fmt_date('x.start_on')}, {_fmt_date('x.wd')}, element_at({WEEKDAYS}, weekday(x.wd) + 1),
+       {_fmt_date('x.start_on')}, {_fmt_date('x.wd')},
+       CASE WHEN x.wd IS NOT NULL THEN element_at({WEEKDAYS}, weekday(x.wd) + 1) END,
        {_fmt_clock('x.first_en')}, {_fmt_clock('x.last_ex')},
        {_fmt_minutes('x.first_cen')}, {_fmt_minutes('x.last_cex')},
        CAST(x.pm AS INT), CAST(x.ps AS INT), CAST(x.total AS INT),
