@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
-from punchcard.functions.joins import broadcast_if_bounded
+import math
+
+from punchcard.functions.joins import broadcast_if_bounded, row_count
 from punchcard.operators.swipes import LOG_COLUMNS
 from punchcard.sources.storage import cut_lineage
 from punchcard.sources.tables import LOG_SCHEMA
@@ -28,6 +30,8 @@ VALID_TYPES = (1, 2, 3)
 REASONS = ("no_employee", "unknown_employee", "bad_type")
 
 SWIPE_COLUMNS = LOG_COLUMNS + ["work_day"]
+# Log rows per id bucket: each (business day, bucket) becomes one task and one file.
+ROWS_PER_BUCKET = 50_000_000
 QUARANTINE_COLUMNS = ["id", "employee_id", "event_at", "reason"]
 
 
@@ -73,17 +77,23 @@ def _write(rows: DataFrame, path: str, partition_col: str, dynamic: bool) -> Non
      .partitionBy(partition_col).parquet(path))
 
 
+def id_buckets(log: DataFrame) -> int:
+    """Buckets per business day for a log of this size (a footer row count)."""
+    return max(1, math.ceil(row_count(log) / ROWS_PER_BUCKET))
+
+
 def ingest(log: DataFrame, employees: DataFrame, cutoff: int, table_path: str, quarantine_path: str,
-           buckets: int = 8) -> None:
+           buckets: int | None = None) -> None:
     """Load log rows into the clean swipe table and the quarantine, replacing
     both. Running it again over the same files yields the same tables."""
+    buckets = buckets or id_buckets(log)
     classified = classify(log, employees, cutoff)
     _write(good_rows(classified, buckets), table_path, "work_day", dynamic=False)
     _write(bad_rows(classified, buckets), quarantine_path, "loaded_on", dynamic=False)
 
 
 def merge(batch: DataFrame, employees: DataFrame, cutoff: int, table_path: str, quarantine_path: str,
-          buckets: int = 8) -> None:
+          buckets: int | None = None) -> None:
     """Upsert a batch of log rows by id into existing tables.
 
     Only the business days (and load dates) the batch touches are rewritten:
@@ -92,6 +102,7 @@ def merge(batch: DataFrame, employees: DataFrame, cutoff: int, table_path: str,
     batch again rewrites the same partitions with the same rows.
     """
     spark = batch.sparkSession
+    buckets = buckets or id_buckets(batch)
     classified = cut_lineage(classify(batch, employees, cutoff))
     _merge_into(spark, good_rows(classified, buckets), table_path, "work_day", SWIPE_COLUMNS, buckets)
     _merge_into(spark, bad_rows(classified, buckets), quarantine_path, "loaded_on",
