@@ -56,7 +56,7 @@ def model_pairs(kinds):
 
 
 def test_pairing_matches_model_exhaustively(spark):
-    kinds_all = [seq for length in range(1, 6) for seq in itertools.product((IN, OUT, OTHER), repeat=length)]
+    kinds_all = [seq for length in range(1, 7) for seq in itertools.product((IN, OUT, OTHER), repeat=length)]
     data = []
     for emp, kinds in enumerate(kinds_all):
         for i, k in enumerate(kinds):
