@@ -87,9 +87,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Read one table from the session catalog, cast to its declared schema
+    (columns in declared order; types coerced where the catalog differs)."""
+    df = spark.table(f"{database}.{name}" if database else name)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
+def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:
+    """Load the log and the HR dimensions from catalog tables of the same names."""
+    return _bundle({name: read_catalog_table(spark, name, database) for name in SCHEMAS})
+
+
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Load the log and the HR dimensions from ``<folder>/<table>.parquet``."""
-    t = {name: read_table(spark, folder, name) for name in SCHEMAS}
+    return _bundle({name: read_table(spark, folder, name) for name in SCHEMAS})
+
+
+def _bundle(t: dict[str, DataFrame]) -> Tables:
     return Tables(
         log=t["employee_turnstile_log"],
         employee=t["employee"],

@@ -77,3 +77,13 @@ def test_publishing_a_month_twice_leaves_one_copy(spark, sf0001):
     got = pub.read_published(spark, home).drop("period_month")
     expected = reports.daily_attendance(t, pub.month_policy(jobs.STANDARD, 2024, 2))
     assert_same(rows(got), rows(expected), "february")
+
+
+def test_catalog_tables_give_the_same_report(spark, sf0001):
+    from punchcard.sources.tables import SCHEMAS, load_catalog_tables
+    files = load_tables(spark, sf0001)
+    for name in SCHEMAS:
+        spark.read.parquet(table_path(sf0001, name)).createOrReplaceTempView(name)
+    catalog = load_catalog_tables(spark)
+    assert_same(rows(reports.daily_attendance(catalog, jobs.STANDARD)),
+                rows(reports.daily_attendance(files, jobs.STANDARD)), "catalog")
