@@ -12,7 +12,7 @@ SQL callers get the reports with the argument lists of the attendance system:
 Dates are DATE values, times of day 'HH:MM' text, ``as_of`` the report clock
 (default: now). NULL for the organization, the employee or the name search
 means "all"; NULL overrides mean "not overridden". The bodies are plain Spark
-SQL over the eight tables registered as temporary views, so Catalyst plans
+SQL over the eight tables registered as temporary views (``punchcard_<table>``), so Catalyst plans
 them like the DataFrame reports: the period reaches the log scan as a pushed
 range, and pairing is done with window functions over (employee, business
 day).
@@ -24,15 +24,17 @@ from pyspark.sql import SparkSession
 
 from punchcard.model import Tables
 
+# Temporary views the function bodies read, one per input table; prefixed so
+# they do not replace views of the caller's own.
 TABLE_VIEWS = {
-    "employee_turnstile_log": "log",
-    "employee": "employee",
-    "person": "person",
-    "employee_manage": "employee_manage",
-    "job_position": "job_position",
-    "position_translate": "position_translate",
-    "work_schedule": "work_schedule",
-    "work_schedule_day_hour": "work_schedule_day_hour",
+    "log": "punchcard_log",
+    "employee": "punchcard_employee",
+    "person": "punchcard_person",
+    "employee_manage": "punchcard_employee_manage",
+    "job_position": "punchcard_job_position",
+    "position_translate": "punchcard_position_translate",
+    "work_schedule": "punchcard_work_schedule",
+    "work_schedule_day_hour": "punchcard_work_schedule_day_hour",
 }
 
 
@@ -77,7 +79,7 @@ def _roster(employee_filter: str, name_filter: str) -> str:
     return f"""
 live AS (
   SELECT employee_id, id, position_id, work_schedule_id, start_on
-  FROM (SELECT DISTINCT * FROM employee_manage)
+  FROM (SELECT DISTINCT * FROM punchcard_employee_manage)
   WHERE start_on < end_date AND (end_on IS NULL OR end_on > end_date) AND is_deleted = false
 ),
 chosen AS (
@@ -88,13 +90,13 @@ chosen AS (
 ),
 roster AS (
   SELECT c.*, e.organization_id, p.full_name AS employee_name
-  FROM chosen c JOIN employee e ON e.id = c.employee_id LEFT JOIN person p ON p.id = e.person_id
+  FROM chosen c JOIN punchcard_employee e ON e.id = c.employee_id LEFT JOIN punchcard_person p ON p.id = e.person_id
   WHERE (org_id IS NULL OR e.organization_id = org_id){employee_filter}{name_filter}
 ),
 hrs AS (
   SELECT owner_id, day_number, {_minutes('r.begin_at')} AS begin_min, {_minutes('r.end_at')} AS end_min
   FROM (SELECT owner_id, day_number, min(struct(id, begin_at, end_at)) AS r
-        FROM work_schedule_day_hour GROUP BY owner_id, day_number)
+        FROM punchcard_work_schedule_day_hour GROUP BY owner_id, day_number)
 ),
 sw AS (
   SELECT l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir,
@@ -102,7 +104,7 @@ sw AS (
          make_timestamp_ntz(year(l.event_at), month(l.event_at), day(l.event_at), hour(l.event_at),
                             minute(l.event_at), 0) AS tm,
          r.work_schedule_id
-  FROM log l JOIN roster r ON r.employee_id = l.employee_id
+  FROM punchcard_log l JOIN roster r ON r.employee_id = l.employee_id
   WHERE l.event_at >= {_day_at('start_date', CUT)} AND l.event_at < {_day_at('date_add(end_date, 1)', CUT)}
 ),"""
 
@@ -190,8 +192,8 @@ DETAIL_COLUMNS_SQL = """employee_id BIGINT, event_on DATE, week_day STRING, ente
 POSITIONS_SQL = """
 pos AS (
   SELECT j.id AS position_id, coalesce(t.txt, j.short_name) AS position_name
-  FROM job_position j LEFT JOIN (
-    SELECT owner_id, min(struct(id, translate_text)).translate_text AS txt FROM position_translate
+  FROM punchcard_job_position j LEFT JOIN (
+    SELECT owner_id, min(struct(id, translate_text)).translate_text AS txt FROM punchcard_position_translate
     WHERE language_id = lang_id AND column_name = 'short_name' GROUP BY owner_id) t ON t.owner_id = j.id
 ),"""
 
@@ -263,9 +265,8 @@ FROM visits
 
 
 def register_tables(t: Tables) -> None:
-    """Expose the input tables as temporary views the function bodies read."""
-    for name, attr in TABLE_VIEWS.items():
-        view = "log" if name == "employee_turnstile_log" else name
+    """Expose the input tables as the temporary views the function bodies read."""
+    for attr, view in TABLE_VIEWS.items():
         getattr(t, attr).createOrReplaceTempView(view)
 
 
