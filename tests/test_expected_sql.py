@@ -31,7 +31,9 @@ def test_matches_sql_small(spark, sf0001, small_con, name):
 
 ODD_NAMES = ["daily_attendance", "visit_detail", "visit_detail_with_trailing_row", "lunch_adjusted_attendance",
              "calendar_day_visits", "lunch_adjusted_visits", "late_attendance_day_scope", "assignment_history",
-             "assignment_overlap_report", "sequence_swipes", "pair_visits"]
+             "assignment_overlap_report", "sequence_swipes", "pair_visits", "orphan_card_report",
+             "double_swipe_report", "swipe_pattern_profile", "unpaired_swipes", "organization_daily_headcount",
+             "swipe_quarantine", "day_mismatch_audit"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
