@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
+from punchcard.functions.joins import row_count
 from punchcard.model import Policy, Tables
 from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
@@ -101,8 +102,14 @@ def dedupe_swipes(spark: SparkSession, folder: str) -> DataFrame:
     return sw.dedupe_swipes(log).select("id", "employee_id", "event_at", "employee_turnstile_log_type_id")
 
 
+def _hot_possible(log: DataFrame, policy: Policy) -> bool:
+    """Whether a day of ``log`` could exceed ``policy.hot_day_rows`` swipes."""
+    return policy.hot_day_rows is not None and row_count(log) > policy.hot_day_rows
+
+
 def _sequenced_log(spark: SparkSession, folder: str, policy: Policy = STANDARD) -> DataFrame:
-    return sw.sequence_swipes(_known_swipes(_log(spark, folder), policy.cutoff), policy)
+    log = _log(spark, folder)
+    return sw.sequence_swipes(_known_swipes(log, policy.cutoff), policy, hot_possible=_hot_possible(log, policy))
 
 
 def sequence_swipes(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,9 +202,10 @@ ACCRUE_AS_OF = dt.datetime(2024, 3, 25, 12, 0)
 def accrue_live_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The lone entries of the report clock's date, counted up to the clock."""
     policy = STANDARD.replace(as_of=ACCRUE_AS_OF)
+    log = _log(spark, folder)
     seq = sw.sequence_swipes(
-        sw.select_period(_known_swipes(_log(spark, folder), policy.cutoff), ACCRUE_AS_OF.date(),
-                         ACCRUE_AS_OF.date(), policy.cutoff), policy)
+        sw.select_period(_known_swipes(log, policy.cutoff), ACCRUE_AS_OF.date(), ACCRUE_AS_OF.date(),
+                         policy.cutoff), policy, hot_possible=_hot_possible(log, policy))
     v = vi.pair_visits(seq).where(F.col("lone") & (F.col("work_day") == tc.date_literal(ACCRUE_AS_OF.date())))
     v = vi.accrue_live_visits(v, policy)
     return v.select("employee_id", "work_day", "enter_at", "exit_at", "shown_exit_at", "clipped_exit_minute",
