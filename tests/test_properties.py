@@ -100,3 +100,38 @@ def test_lunch_split_matches_whole_day(spark, sf0001):
     cols = ["employee_id", "work_day", "seq", "period_minute", "lunch_charge"]
     assert_same(rows(split.select(*cols)), rows(whole.select(*cols)), "lunch")
     assert whole.where("lunch_charge > 0").count() > 0
+
+
+def test_in_out_only_logs_have_disjoint_visits(spark):
+    import random
+
+    rng = random.Random(7)
+    data, next_id = [], 1
+    for emp in range(40):
+        for day in range(5):
+            at = dt.datetime(2024, 2, 5 + day, 7, 30)
+            for _ in range(rng.randint(1, 9)):
+                at += dt.timedelta(minutes=rng.randint(1, 180))
+                data.append((next_id, emp, at, at.date(), rng.choice((IN, OUT)), at))
+                next_id += 1
+    log = spark.createDataFrame(data, SCHEMAS["employee_turnstile_log"])
+    employees = spark.createDataFrame([(e, e, 1) for e in range(40)], SCHEMAS["employee"])
+    persons = spark.createDataFrame([(e, f"P{e}") for e in range(40)], SCHEMAS["person"])
+    assignments = spark.createDataFrame([(e, e, 1, 1, dt.date(2023, 1, 1), None, False) for e in range(40)],
+                                        SCHEMAS["employee_manage"])
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("job_position", "position_translate",
+                                                                "work_schedule", "work_schedule_day_hour")}
+    from punchcard.model import Tables
+    t = Tables(log=log, employee=employees, person=persons, employee_manage=assignments, **empty)
+    policy = jobs.STANDARD.replace(hot_day_rows=None)
+    visits = reports.attendance_visits(t, policy).select("employee_id", "work_day", "enter_at", "exit_at").collect()
+    by_day = {}
+    for v in visits:
+        by_day.setdefault((v.employee_id, v.work_day), []).append((v.enter_at, v.exit_at))
+    assert by_day
+    for spans in by_day.values():
+        spans.sort()
+        for (_, end), (start, _) in zip(spans, spans[1:]):
+            assert end <= start, spans
+    for d in reports.attendance_days(t, policy).collect():
+        assert d.period_minute <= d.period_minute_total
