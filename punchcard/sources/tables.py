@@ -115,3 +115,14 @@ def _bundle(t: dict[str, DataFrame]) -> Tables:
         work_schedule=t["work_schedule"],
         work_schedule_day_hour=t["work_schedule_day_hour"],
     )
+
+
+def split_employee_names(employees_with_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adapt an employee table that carries ``full_name`` itself (and has no
+    person table) to the ``employee`` and ``person`` inputs: each employee
+    becomes its own person, so every report runs unchanged on that layout."""
+    e = employees_with_names
+    employee = e.select(e["id"].cast("long").alias("id"), e["id"].cast("long").alias("person_id"),
+                        e["organization_id"].cast("int").alias("organization_id"))
+    person = e.select(e["id"].cast("long").alias("id"), e["full_name"].cast("string").alias("full_name"))
+    return employee, person

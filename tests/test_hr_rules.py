@@ -82,3 +82,16 @@ def test_absence_streaks_skip_unscheduled_days(spark):
     days = spark.createDataFrame([(7, D(2024, 2, 5)), (7, D(2024, 2, 12))], "employee_id long, work_day date")
     got = sorted((r.first_day.day, r.last_day.day, r.days) for r in an.absence_streaks(workdays, days).collect())
     assert got == [(7, 9, 2), (14, 16, 2)]
+
+
+def test_names_on_the_employee_table(spark):
+    from punchcard import jobs
+    from punchcard.plans import reports
+    from punchcard.sources.tables import split_employee_names
+
+    named = spark.createDataFrame([(7, "Anna Test", 1)], "id long, full_name string, organization_id int")
+    employee, person = split_employee_names(named)
+    t = tables(spark, [swipe("2024-02-05 09:00:00", IN), swipe("2024-02-05 18:00:00", 2)])
+    t = t.replace(employee=employee, person=person)
+    (row,) = [r for r in reports.daily_attendance(t, jobs.STANDARD).collect() if r.event_on]
+    assert (row.employee_name, row.period_minute) == ("Anna Test", 540)
