@@ -87,3 +87,21 @@ def test_catalog_tables_give_the_same_report(spark, sf0001):
     catalog = load_catalog_tables(spark)
     assert_same(rows(reports.daily_attendance(catalog, jobs.STANDARD)),
                 rows(reports.daily_attendance(files, jobs.STANDARD)), "catalog")
+
+
+def test_refresh_empties_a_day_that_loses_its_only_row(spark):
+    from tests.builders import IN, swipe, tables
+
+    early = [swipe("2024-02-05 09:00:05", IN, loaded="2024-02-05 09:00:10"),
+             swipe("2024-02-06 09:00:00", IN, loaded="2024-02-06 09:00:10")]
+    late = [swipe("2024-02-05 09:00:40", IN, loaded="2024-03-02 10:00:00")]
+    t_early = tables(spark, early)
+    t_all = tables(spark, early + late)
+    home = new_table_path(spark, "refresh-empty")
+    pub.store_daily_summary(t_early, jobs.STANDARD, home)
+    assert {r.event_on for r in pub.read_daily_summary(spark, home).collect()} == {"05.02.2024", "06.02.2024"}
+    new_rows = t_all.log.where(F.col("loaded_at") >= F.lit("2024-03-01").cast("timestamp_ntz"))
+    pub.refresh_daily_summary(t_all, jobs.STANDARD, new_rows, home)
+    got = pub.read_daily_summary(spark, home)
+    assert_same(rows(got), rows(reports.daily_attendance(t_all, jobs.STANDARD)), "refreshed")
+    assert {r.event_on for r in got.collect()} == {"06.02.2024"}
