@@ -583,3 +583,8 @@ def visit_table_function(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(
         "SELECT * FROM visit_report(DATE'2024-01-01', DATE'2024-03-31', NULL, NULL, NULL, NULL, "
         "'09:00', '18:00', '07:00', TIMESTAMP_NTZ'2024-03-31 23:59:00')")
+
+
+def gate_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Swipes and card holders per hour of day and swipe type."""
+    return an.gate_traffic_profile(_log(spark, folder))

@@ -399,3 +399,12 @@ def late_swipe_impact(before: DataFrame, after: DataFrame, late_counts: DataFram
                     F.col("_b.enter_count").alias("enter_count_before"),
                     F.col("_a.enter_count").alias("enter_count_after"),
                     F.coalesce(F.col("late_swipes"), F.lit(0)).cast("long").alias("late_swipes"))
+
+
+def gate_traffic_profile(log: DataFrame) -> DataFrame:
+    """Swipes and distinct card holders per hour of day and swipe type over the
+    whole log (repeated log rows counted once), to size gate capacity. Partial
+    aggregation keeps the shuffle to one row per (task, hour, type, holder)."""
+    return (log.groupBy(F.hour("event_at").cast("int").alias("hour"),
+                        F.col("employee_turnstile_log_type_id").cast("int").alias("direction"))
+            .agg(F.count_distinct("id").alias("swipes"), F.count_distinct("employee_id").alias("employees")))

@@ -789,7 +789,13 @@ SELECT CAST(j.employee_id AS BIGINT) AS employee_id, j.event_on, CAST(pb AS INTE
 FROM j LEFT JOIN late ON late.employee_id = j.employee_id AND late.event_on = j.event_on
 WHERE changed"""
 
+GATE_TRAFFIC_PROFILE = """
+SELECT CAST(hour(event_at) AS INTEGER) AS hour, CAST(employee_turnstile_log_type_id AS INTEGER) AS direction,
+       CAST(count(DISTINCT id) AS BIGINT) AS swipes, CAST(count(DISTINCT employee_id) AS BIGINT) AS employees
+FROM employee_turnstile_log GROUP BY ALL"""
+
 QUERIES: dict[str, str] = {
+    "gate_traffic_profile": GATE_TRAFFIC_PROFILE,
     "monthly_employee_totals": MONTHLY_EMPLOYEE_TOTALS,
     "weekly_hours_by_employee": WEEKLY_HOURS_BY_EMPLOYEE,
     "overtime_minutes": OVERTIME_MINUTES,
