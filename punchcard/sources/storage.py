@@ -7,29 +7,28 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The checkpoint folder of the session, in storage that all executors share.
 
-    It is ``spark.checkpoint.dir`` as the cluster sets it. Only when that is
-    unset does the session get one under its warehouse folder (the configured
-    location of shared tables), recorded in ``spark.checkpoint.dir`` so that
-    every later job uses the same one.
+    It is ``spark.checkpoint.dir`` as the cluster sets it. Where that is unset,
+    a session that runs inside one machine gets a temporary folder; on a cluster
+    it is an error, because executors cannot read each other's local folders.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/punchcard-checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            configured = tempfile.mkdtemp(prefix="punchcard-")
+        sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
@@ -45,6 +44,17 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a compressed table in the shared folder and read it back.
+
+    Later stages then start from the written rows, whatever happens to the
+    executors that made them."""
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_home(spark: SparkSession, name: str) -> str:
     """Stable location of a published table under the shared checkpoint
     folder, so that publishing again replaces it."""

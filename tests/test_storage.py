@@ -1,25 +1,16 @@
-"""The checkpoint folder comes from the session; only when it is unset does the
-library take one under the warehouse folder, and it records that choice."""
+"""Where intermediate tables go: the folder the cluster names, else a temporary
+one on a single machine, else an error."""
 
 from __future__ import annotations
 
-from punchcard.sources import storage
-
-
-class _Conf:
-    def __init__(self, values):
-        self.values = dict(values)
-
-    def get(self, key, default=None):
-        return self.values.get(key, default)
+import pytest
 
-    def set(self, key, value):
-        self.values[key] = value
+from punchcard.sources import storage
 
 
 class _Context:
-    def __init__(self):
-        self.folder = None
+    def __init__(self, master):
+        self.master, self.folder = master, None
 
     def getCheckpointDir(self):
         return self.folder
@@ -29,18 +20,23 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, conf):
-        self.conf = _Conf(conf)
-        self.sparkContext = _Context()
+    def __init__(self, master, conf=()):
+        self.conf, self.sparkContext = dict(conf), _Context(master)
 
 
 def test_uses_the_configured_folder():
-    s = _Session({"spark.checkpoint.dir": "hdfs://shared/checkpoints", "spark.sql.warehouse.dir": "hdfs://wh"})
+    s = _Session("yarn", {"spark.checkpoint.dir": "hdfs://shared/checkpoints"})
     assert storage.checkpoint_dir(s) == "hdfs://shared/checkpoints/run"
 
 
-def test_falls_back_under_the_warehouse_only_when_unset():
-    s = _Session({"spark.sql.warehouse.dir": "hdfs://wh/"})
-    assert storage.checkpoint_dir(s) == "hdfs://wh/punchcard-checkpoints/run"
-    assert s.conf.get("spark.checkpoint.dir") == "hdfs://wh/punchcard-checkpoints"
-    assert storage.table_home(s, "directory") == "hdfs://wh/punchcard-checkpoints/published/directory"
+def test_a_cluster_without_a_folder_is_an_error():
+    for master in ("yarn", "local-cluster[3,2,3000]"):
+        with pytest.raises(RuntimeError):
+            storage.checkpoint_dir(_Session(master))
+
+
+def test_a_real_session_keeps_a_stored_table(spark):
+    df = spark.createDataFrame([(1, None), (2, "b")], "id long, text string")
+    assert storage.checkpoint_dir(spark)
+    assert sorted(storage.stored(df, "sample").collect()) == sorted(df.collect())
+    assert storage.cut_lineage(df).count() == 2
