@@ -3,10 +3,13 @@ tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import balanced_shards, repeated_text, simhash, source_mix
+from punchcard.llm import balanced_shards, decontaminate, pivot_vectors, repeated_text, simhash, source_mix, token_totals, toxicity, training_order
+from punchcard.sources.storage import new_table_path, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +36,60 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes, equal texts together."""
     placed = balanced_shards.shard_documents(_table(spark, folder, "documents"), shards=40)
     return placed.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed quarter of the documents, whose labels no model sees."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A model learned from the labelled documents that are not held out."""
+    known = labels.where(~held_out()).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"))
+    seen = docs.join(known, docs["doc_id"] == known["_id"]).select("text", F.col("_toxic").alias("toxic"))
+    return toxicity.train(seen)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a toxic label for every document, with the toxic passages."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity_model(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), toxicity.toxicity(docs["text"], model).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.segments")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in documents, with the place and the measures of each match."""
+    return decontaminate.contaminated_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings grouped by cosine of 0.9 or more."""
+    return pivot_vectors.near_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def _ranks_file() -> str:
+    """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token shards in random order; each record as read
+    back from its shard, with the documents that it holds."""
+    index, shards = training_order.write_training_order(_table(spark, folder, "documents"), _ranks_file())
+    return training_order.shard_records(shards).join(index, "slot")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals by source and language after three batches: documents arrive
+    with a count estimated from their bytes, exact counts revise it, and exact
+    copies of earlier documents go."""
+    docs, version, table = _table(spark, folder, "documents"), "byte-bpe-multi-50k", new_table_path(spark, "token-totals")
+    estimate = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
+    token_totals.commit(table, "arrival", token_totals.inserted(docs.withColumn("_estimate", estimate), version, "_estimate"))
+    counts = stored(token_totals.count_tokens(docs, _ranks_file()), "token-counts")
+    guessed = docs.select(F.col("doc_id").alias("_id"), estimate.alias("estimate"))
+    token_totals.commit(table, "exact-counts", token_totals.revised(counts.join(guessed, F.col("doc_id") == F.col("_id")), version, "estimate", "n_tokens"))
+    first = counts.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
+    token_totals.commit(table, "copies", token_totals.deleted(counts.join(first, "text_hash").where("doc_id <> first"), version))
+    return token_totals.totals(spark, table)

@@ -91,13 +91,15 @@ def _deal(ids: list[int], found: list[np.ndarray], blocks: int) -> Iterator[dict
 
 _PHRASES = pa.schema([("block", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()), ("counts", pa.binary()),
                       ("positions", pa.binary()), ("hashes", pa.binary())])
-_FOUND = pa.schema([("doc_id", pa.int64()), ("positions", pa.binary())])
+_FOUND = pa.schema([("shelf", pa.int32()), ("docs", pa.binary()), ("positions", pa.binary())])
+_BY_DOC = pa.schema([("doc_id", pa.int64()), ("positions", pa.binary())])
 
 
 def repeated_phrases(docs: DataFrame, length: int, total_words: int) -> DataFrame:
-    """(doc_id, positions): packed start positions of phrases that a document
-    with a smaller id holds too; several rows per document."""
-    blocks = total_words // BLOCK_PHRASES + 1
+    """(doc_id, positions): packed start positions of the phrases that a document
+    with a smaller id holds too, for each document that has any. Blocks answer in
+    one row for each shelf of documents, not for each document."""
+    blocks = shelves = total_words // BLOCK_PHRASES + 1
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, held = [], [], 0
@@ -130,14 +132,24 @@ def repeated_phrases(docs: DataFrame, length: int, total_words: int) -> DataFram
         new[1:] = s[1:] != s[:-1]
         known[order] = d > d[np.maximum.accumulate(np.where(new, np.arange(len(s)), 0))] if len(s) else False
         at = np.nonzero(known)[0]
-        at = at[np.lexsort((pos[at], doc[at]))]
-        ids, start = np.unique(doc[at], return_index=True)
-        parts = np.split(pos[at], start[1:]) if len(ids) else []
-        return pa.table([pa.array(ids, pa.int64()), pa.array([_pack(_deltas(p)) for p in parts], pa.binary())], schema=_FOUND)
+        shelf = doc[at] % shelves
+        at, shelf = at[order := np.argsort(shelf, kind="stable")], shelf[order]
+        names, start = np.unique(shelf, return_index=True)
+        rows = [{"shelf": int(n), "docs": _pack(doc[x]), "positions": _pack(pos[x])} for n, x in zip(names, np.split(at, start[1:]))]
+        return pa.Table.from_pylist(rows, _FOUND)
+
+    def sort_out(table: pa.Table) -> pa.Table:
+        doc = np.concatenate([_unpack(x.as_py(), np.int64) for x in table["docs"]])
+        pos = np.concatenate([_unpack(x.as_py(), np.uint32) for x in table["positions"]])
+        order = np.lexsort((pos, doc))
+        ids, start = np.unique(doc[order], return_index=True)
+        parts = [_pack(_deltas(p)) for p in np.split(pos[order], start[1:])]
+        return pa.table([pa.array(ids), pa.array(parts, pa.binary())], schema=_BY_DOC)
 
     phrases = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         emit, "block int, known boolean, docs binary, counts binary, positions binary, hashes binary")
-    return phrases.groupBy("block").applyInArrow(look_up, "doc_id long, positions binary")
+    found = phrases.groupBy("block").applyInArrow(look_up, "shelf int, docs binary, positions binary")
+    return found.groupBy("shelf").applyInArrow(sort_out, "doc_id long, positions binary")
 
 
 def _rows(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -153,8 +165,6 @@ def _rows(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 def factors(positions: np.ndarray, length: int) -> np.ndarray:
     """(start, end) of the longest word runs that the repeated phrases cover."""
-    if not len(positions):
-        return np.empty((0, 2), np.int64)
     p = np.unique(positions).astype(np.int64)
     first = np.concatenate(([True], p[1:] > p[:-1] + length))
     last = np.concatenate((first[1:], [True]))
@@ -171,7 +181,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 13) -> DataFrame:
     Rows that share a doc_id are one document: the copies don't repeat each other."""
     n_words = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
     found = repeated_phrases(docs.where("doc_id is not null"), length, n_words)
-    found = stored(found.groupBy("doc_id").agg(F.collect_list("positions").alias("positions")), "repeated-phrases")
+    found = stored(found, "repeated-phrases")
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(found, "doc_id", "left")
 
     @F.pandas_udf("n_words long, n_removed long, spans array<struct<start:long,end:long>>, kept string")
@@ -179,8 +189,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 13) -> DataFrame:
         out = []
         for t, packed in zip(text, positions):
             w = words(t)
-            some = [np.cumsum(_unpack(x, np.uint32)) for x in packed] if packed is not None else []
-            spans = factors(np.concatenate(some), length).tolist() if some else []
+            spans = factors(np.cumsum(_unpack(packed, np.uint32)), length).tolist() if packed is not None else []
             kept, at = [], 0
             for a, b in spans:
                 kept += w[at:a]
