@@ -7,15 +7,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchcard.llm import balanced_shards, simhash, source_mix
+from punchcard.llm import balanced_shards, decontaminate, queries, simhash, source_mix, toxicity
 from punchcard.sources.storage import stored
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a model learned from the labels finds toxic go."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, labels), threshold=0.3)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
     return simhash.drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item go."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
     return source_mix.apply_mix(docs, weights=(5, 2, 1), share=1.5, most=2.0)
@@ -27,7 +38,9 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near-duplicates", drop_near_duplicates),
+    ("decontamination", drop_contaminated),
     ("source mix", mix_sources),
     ("shards", assign_shards),
 ]
