@@ -20,17 +20,6 @@ def row_count(df: DataFrame) -> int:
     return n
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting runs one small job on a dimension-sized input; above the limit the
-    join is left to the planner (shuffle join, with AQE skew handling).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when ``bound``, a table with at least as many rows as
     ``df`` can have, holds at most ``max_rows`` rows.

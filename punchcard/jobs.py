@@ -47,6 +47,8 @@ STANDARD = Policy(
     language_id=2,
 )
 
+# Single steps of the pipeline, over every business day of the log.
+WHOLE_LOG = STANDARD.replace(period_start=None, period_end=None, roster_on=PERIOD_END)
 # The detail report: same-minute double swipes removed, open visits listed.
 DETAIL = STANDARD.replace(dedupe=True, keep_open=True)
 # Detail without de-duplication and without open visits.
@@ -179,7 +181,7 @@ def resolve_schedule(spark: SparkSession, folder: str) -> DataFrame:
                     "has_schedule_row")
 
 
-def _stage_candidates(spark: SparkSession, folder: str, policy: Policy = STANDARD) -> DataFrame:
+def _stage_candidates(spark: SparkSession, folder: str, policy: Policy = WHOLE_LOG) -> DataFrame:
     t = _tables(spark, folder)
     roster = ro.roster_for(t, policy).select("employee_id", "work_schedule_id")
     return reports.visit_candidates(t, policy, roster)
@@ -188,8 +190,8 @@ def _stage_candidates(spark: SparkSession, folder: str, policy: Policy = STANDAR
 def close_lone_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Lone entries of past days closed at schedule end or office close."""
     t = _tables(spark, folder)
-    roster = ro.roster_for(t, STANDARD).select("employee_id", "work_schedule_id")
-    v = vi.pair_visits(reports.sequenced_swipes(t, STANDARD, roster)).where(F.col("lone"))
+    roster = ro.roster_for(t, WHOLE_LOG).select("employee_id", "work_schedule_id")
+    v = vi.pair_visits(reports.sequenced_swipes(t, WHOLE_LOG, roster)).where(F.col("lone"))
     v = ro.resolve_schedule(v, ro.schedule_hours(t.work_schedule_day_hour), STANDARD,
                             bound=t.work_schedule_day_hour)
     return (vi.close_lone_entries(v, STANDARD)
@@ -234,24 +236,25 @@ def visit_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduct_lunch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid visits' minutes after charging short lunch breaks."""
-    return (vi.valid_visits(_stage_candidates(spark, folder, STANDARD.replace(lunch=True)))
+    return (vi.valid_visits(_stage_candidates(spark, folder, WHOLE_LOG.replace(lunch=True)))
             .select("employee_id", "work_day", "seq", "period_minute", "period_minute_schedule"))
 
 
 def late_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Valid visits entered after 09:00."""
-    v = vi.late_visits(vi.valid_visits(_stage_candidates(spark, folder, LATE)), LATE)
+    policy = WHOLE_LOG.replace(is_late=True, start_override=LATE.start_override)
+    v = vi.late_visits(vi.valid_visits(_stage_candidates(spark, folder, policy)), policy)
     return v.select("employee_id", "work_day", "seq", "enter_at", "exit_at")
 
 
 def summarize_days(spark: SparkSession, folder: str) -> DataFrame:
     """Typed per employee-day summary of the roster's valid visits."""
-    return reports.attendance_days(_tables(spark, folder), STANDARD).select(*sm.SUMMARY_COLUMNS)
+    return reports.attendance_days(_tables(spark, folder), WHOLE_LOG).select(*sm.SUMMARY_COLUMNS)
 
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
     """The per-day summary rendered as report text."""
-    days = reports.attendance_days(_tables(spark, folder), STANDARD)
+    days = reports.attendance_days(_tables(spark, folder), WHOLE_LOG)
     return sm.format_report(days).select(*sm.FORMATTED_COLUMNS)
 
 
@@ -570,19 +573,19 @@ def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def attendance_table_function(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary of organization 1 through the SQL table function."""
-    tf.register_table_functions(spark, _tables(spark, folder))
+    tf.register_table_functions(spark, _tables(spark, folder), STANDARD.as_of)
     return spark.sql(
         "SELECT * FROM attendance_report(DATE'2024-01-01', DATE'2024-03-31', 1, 2, NULL, NULL, NULL, "
-        "'09:00', '18:00', '07:00', false, TIMESTAMP_NTZ'2024-03-31 23:59:00')")
+        "'09:00', '18:00', '07:00', false)")
 
 
 def visit_table_function(spark: SparkSession, folder: str) -> DataFrame:
     """The visit detail of every roster employee through the SQL table function
     (NULL organization and employee select all of them)."""
-    tf.register_table_functions(spark, _tables(spark, folder))
+    tf.register_table_functions(spark, _tables(spark, folder), STANDARD.as_of)
     return spark.sql(
         "SELECT * FROM visit_report(DATE'2024-01-01', DATE'2024-03-31', NULL, NULL, NULL, NULL, "
-        "'09:00', '18:00', '07:00', TIMESTAMP_NTZ'2024-03-31 23:59:00')")
+        "'09:00', '18:00', '07:00')")
 
 
 def gate_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +45,12 @@ class Policy:
     start_override: int | None = None
     end_override: int | None = None
     # The report's clock: days before its date are past, its date is "today".
-    as_of: dt.datetime | None = None
+    # The current time unless set.
+    as_of: dt.datetime = field(default_factory=lambda: dt.datetime.now().replace(microsecond=0))
     language_id: int | None = None
     org_id: int | None = None
     name_filter: str | None = None
-    # Date the roster is tested on; defaults to period_end.
+    # Date the roster is tested on; defaults to period_end, then to the clock's date.
     roster_on: dt.date | None = None
     # 'live': dates and delete flag; 'dates': dates only; 'any': every assignment.
     assignment_test: str = "live"
@@ -82,8 +83,8 @@ class Policy:
     # Employee-days with more swipes than this are split into time chunks so that
     # no single task has to sequence them; None disables the split.
     hot_day_rows: int | None = 1_000_000
-    # Upper bound on the number of hot employee-days that get split.
-    hot_day_limit: int = 100_000
+    # The list of those days is broadcast when it has at most this many rows.
+    hot_day_broadcast_rows: int = 100_000
     # The roster is broadcast to the swipe scan when it has at most this many rows.
     broadcast_rows: int = 2_000_000
 
@@ -91,5 +92,5 @@ class Policy:
         return dataclasses.replace(self, **changes)
 
     @property
-    def roster_date(self) -> dt.date | None:
-        return self.roster_on or self.period_end
+    def roster_date(self) -> dt.date:
+        return self.roster_on or self.period_end or self.as_of.date()

@@ -45,7 +45,7 @@ def choose_assignment(assignments: DataFrame) -> DataFrame:
                     F.col("_a.start_on").alias("start_on")))
 
 
-def active_roster(t: Tables, on: dt.date | None, org_id: int | None = None, name: str | None = None,
+def active_roster(t: Tables, on: dt.date, org_id: int | None = None, name: str | None = None,
                   test: str = "live") -> DataFrame:
     """Employees with a valid assignment on ``on`` and the assignment the reports use.
 
@@ -54,8 +54,8 @@ def active_roster(t: Tables, on: dt.date | None, org_id: int | None = None, name
     case-insensitively, with ``%`` and ``_`` acting as wildcards.
     """
     a = t.employee_manage.dropDuplicates(["id"])
-    if on is not None or test == "any":
-        a = a.where(live_on(on, test)) if test != "any" else a
+    if test != "any":
+        a = a.where(live_on(on, test))
     chosen = choose_assignment(a)
     emp = t.employee.select(F.col("id").alias("employee_id"), "person_id", "organization_id")
     person = t.person.select(F.col("id").alias("person_id"), F.col("full_name").alias("employee_name"))

@@ -107,26 +107,18 @@ def day_counts(swipes: DataFrame) -> DataFrame:
 
 def _hot_days(counts: DataFrame, policy: Policy) -> DataFrame:
     """Employee-days with more than ``hot_day_rows`` swipes and their chunk width.
-
-    The list is capped at ``hot_day_limit`` entries (the busiest first) so the
-    broadcast stays bounded; a day left out is still sequenced exactly, in a
-    single window partition.
     """
     limit = policy.hot_day_rows
     width = F.greatest(F.lit(1), F.floor(F.lit(1440 * limit) / F.col("_rows"))).cast("int")
     return (counts.where(F.col("_rows") > limit)
-            .orderBy(F.desc("_rows"), *DAY).limit(policy.hot_day_limit)
             .select(*DAY, width.alias("_chunk_minutes")))
 
 
-def _with_chunks(swipes: DataFrame, hot: DataFrame | None) -> DataFrame:
-    if hot is None:
-        return swipes.withColumn(CHUNK, F.lit(0)).withColumn("_hot", F.lit(False))
+def _with_chunks(swipes: DataFrame, hot: DataFrame) -> DataFrame:
+    """The swipes of the hot days, with their time chunk."""
     offset = tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), F.col("event_minute"))
-    return (swipes.join(F.broadcast(hot), DAY, "left")
-            .withColumn(CHUNK, F.when(F.col("_chunk_minutes").isNull(), F.lit(0))
-                        .otherwise(F.floor(offset / F.col("_chunk_minutes")).cast("int")))
-            .withColumn("_hot", F.col("_chunk_minutes").isNotNull())
+    return (swipes.join(hot, DAY)
+            .withColumn(CHUNK, F.floor(offset / F.col("_chunk_minutes")).cast("int"))
             .drop("_chunk_minutes"))
 
 
@@ -141,7 +133,7 @@ def _chunk_carry(rows: DataFrame) -> DataFrame:
     is_out = F.col("direction") == 2
     first = F.min(F.struct("event_at", "id", "event_minute", "direction")).alias("_first")
     last_out = F.max(F.when(is_out, F.struct("event_at", "id", "event_minute"))).alias("_last_out")
-    summary = (rows.where(F.col("_hot")).groupBy(*PART)
+    summary = (rows.groupBy(*PART)
                .agg(F.count(F.lit(1)).alias("_n"), first,
                     F.min(F.when(is_in, F.col("event_minute"))).alias("_first_in"), last_out))
     cw = Window.partitionBy(*DAY).orderBy(CHUNK)
@@ -189,20 +181,28 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
 
     ``hot_possible=False`` states that no day can exceed ``policy.hot_day_rows``
     (for example because the whole log is smaller), which skips the check.
-    Days are split into time chunks only when some day has more than
-    ``policy.hot_day_rows`` swipes; otherwise the job is one shuffle and one
-    sorted pass of window functions.
+    Only days with more than ``policy.hot_day_rows`` swipes are split into time
+    chunks and materialized; all others take one shuffle and one sorted pass of
+    window functions.
     """
-    hot = None
     if policy.hot_day_rows is not None and hot_possible:
         hot = cut_lineage(_hot_days(counts if counts is not None else day_counts(swipes), policy))
-        if hot.isEmpty():
-            hot = None
+        n = hot.count()
+        if n:
+            hot = F.broadcast(hot) if n <= policy.hot_day_broadcast_rows else hot
+            return (_sequenced(swipes.join(hot, DAY, "left_anti").select(*swipes.columns), policy, dedupe_ids, None)
+                    .unionByName(_sequenced(swipes, policy, dedupe_ids, hot)))
+    return _sequenced(swipes, policy, dedupe_ids, None)
+
+
+def _sequenced(swipes: DataFrame, policy: Policy, dedupe_ids: bool, hot: DataFrame | None) -> DataFrame:
+    """``sequence_swipes`` for the ``hot`` days alone, in time chunks, or for
+    all days of ``swipes`` when ``hot`` is None."""
     if hot is None:
         # One window partition per employee-day; the windows' own exchange is
         # the only shuffle.
         part = DAY
-        s = swipes.withColumn("_hot", F.lit(False))
+        s = swipes
     else:
         part = PART
         s = _with_chunks(swipes, hot).repartition(*PART)

@@ -302,7 +302,7 @@ def summary_sql(o: Options, late_start: int | None = None, day_scope: bool = Fal
 
 def detail_sql(o: Options, keep_open: bool, trailing_row: bool = False) -> str:
     """The visit detail report with options ``o``."""
-    keep = "ex IS NULL OR en <> ex" if keep_open else "ex IS NOT NULL AND en <> ex"
+    keep = "ex IS NULL OR en <> ex" if keep_open else "ex IS NOT NULL AND shown IS NOT NULL AND en <> ex"
     trailing = ""
     if trailing_row:
         trailing = f"""
@@ -449,6 +449,8 @@ FROM work_schedule_day_hour GROUP BY owner_id, day_number"""
 
 # ------------------------------------------------------------ visit level
 
+_WHOLE_LOG = replace(STANDARD, start=None, end=None, roster_on=dt.date(2024, 3, 31))
+
 RESOLVE_SCHEDULE = "WITH " + roster_sql(STANDARD) + """
 s AS (
     SELECT DISTINCT l.id, l.employee_id, CAST(l.event_at - INTERVAL 7 HOUR AS DATE) AS wd, r.work_schedule_id
@@ -465,24 +467,24 @@ SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS I
        en AS enter_at, ex AS exit_at, CAST(cen AS INTEGER) AS clipped_enter_minute,
        CAST(cex AS INTEGER) AS clipped_exit_minute"""
 
-CLIP_TO_SCHEDULE = attendance_sql(STANDARD) + "\nx AS (SELECT 1)" + _CLIPPED + "\nFROM cands"
-VALID_VISITS = attendance_sql(STANDARD) + "\nx AS (SELECT 1)" + _CLIPPED + "\nFROM valid"
-VISIT_MINUTES = attendance_sql(STANDARD) + """
+CLIP_TO_SCHEDULE = attendance_sql(_WHOLE_LOG) + "\nx AS (SELECT 1)" + _CLIPPED + "\nFROM cands"
+VALID_VISITS = attendance_sql(_WHOLE_LOG) + "\nx AS (SELECT 1)" + _CLIPPED + "\nFROM valid"
+VISIT_MINUTES = attendance_sql(_WHOLE_LOG) + """
 x AS (SELECT 1)
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
        CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule
 FROM valid"""
-DEDUCT_LUNCH = attendance_sql(replace(STANDARD, lunch=True)) + """
+DEDUCT_LUNCH = attendance_sql(replace(_WHOLE_LOG, lunch=True)) + """
 x AS (SELECT 1)
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
        CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule
 FROM valid"""
-LATE_VISITS = attendance_sql(replace(STANDARD, start_override=540)) + f"""
+LATE_VISITS = attendance_sql(replace(_WHOLE_LOG, start_override=540)) + f"""
 x AS (SELECT 1)
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, CAST(pos AS INTEGER) AS seq,
        en AS enter_at, ex AS exit_at
 FROM valid WHERE {_tod('en')} > 540"""
-CLOSE_LONE_ENTRIES = attendance_sql(STANDARD) + """
+CLOSE_LONE_ENTRIES = attendance_sql(_WHOLE_LOG) + """
 x AS (SELECT 1)
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, en AS enter_at,
        CASE WHEN wd < DATE '2024-03-31' THEN ex END AS exit_at,
@@ -496,14 +498,14 @@ SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, en AS enter_a
        720 AS clipped_exit_minute,
        CAST(date_diff('minute', en, TIMESTAMP '2024-03-25 12:00:00') AS INTEGER) AS minutes
 FROM v0 WHERE lone"""
-SUMMARIZE_DAYS = attendance_sql(STANDARD) + _days_sql() + """
+SUMMARIZE_DAYS = attendance_sql(_WHOLE_LOG) + _days_sql() + """
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day, first_en AS first_enter_at, last_ex AS last_exit_at,
        CAST(first_cen AS INTEGER) AS first_enter_minute_schedule, CAST(last_cex AS INTEGER) AS last_exit_minute_schedule,
        CAST(pm AS INTEGER) AS period_minute, CAST(ps AS INTEGER) AS period_minute_schedule,
        CAST(total AS INTEGER) AS period_minute_total, CAST(enter_count AS BIGINT) AS enter_count,
        CAST(exit_count AS BIGINT) AS exit_count
 FROM days"""
-FORMAT_REPORT = attendance_sql(STANDARD) + _days_sql() + f"""
+FORMAT_REPORT = attendance_sql(_WHOLE_LOG) + _days_sql() + f"""
 SELECT CAST(employee_id AS BIGINT) AS employee_id, {_fmt_date('wd')} AS event_on, dayname(wd) AS week_day,
        {_fmt_clock('first_en')} AS enter_at, {_fmt_clock('last_ex')} AS exit_at,
        {_fmt_minutes('first_cen')} AS enter_at_schedule, {_fmt_minutes('last_cex')} AS exit_at_schedule,

@@ -57,9 +57,16 @@ PIPELINE_COLUMNS = ["id", "employee_id", "event_at", "employee_turnstile_log_typ
 
 def roster_swipes(t: Tables, policy: Policy, roster: DataFrame) -> DataFrame:
     """Period swipes of roster employees, carrying the employee's schedule id
-    and only the columns the pipeline reads."""
-    r = broadcast_if_bounded(roster.select("employee_id", "work_schedule_id"), t.employee, policy.broadcast_rows)
-    return period_swipes(t, policy).join(r, "employee_id", "inner").select(*PIPELINE_COLUMNS)
+    and only the columns the pipeline reads.
+
+    A roster too large to broadcast shuffles the log by employee; the rows are
+    then dealt out by employee and day, so that one card's history spreads over
+    many tasks instead of staying where the join put it."""
+    schedules = roster.select("employee_id", "work_schedule_id")
+    swipes = period_swipes(t, policy)
+    if row_count(t.employee) <= policy.broadcast_rows:
+        return swipes.join(F.broadcast(schedules), "employee_id", "inner").select(*PIPELINE_COLUMNS)
+    return swipes.join(schedules, "employee_id", "inner").select(*PIPELINE_COLUMNS).repartition("employee_id", "work_day")
 
 
 def hot_days_possible(t: Tables, policy: Policy) -> bool:
@@ -209,7 +216,10 @@ def visit_detail(t: Tables, policy: Policy) -> DataFrame:
     Open visits show no exit and 0 minutes; a live visit shows no exit but
     counts its minutes up to the report clock.
     """
-    v = attendance_visits(t, policy).select(
+    v = attendance_visits(t, policy)
+    if not policy.keep_open:
+        v = v.where(F.col("shown_exit_at").isNotNull())  # a live visit has no exit yet
+    v = v.select(
         "employee_id", F.col("work_day").alias("event_on"),
         tc.weekday_name("work_day").alias("week_day"),
         tc.format_clock("enter_at").alias("enter_at"),

@@ -20,6 +20,8 @@ day).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
 from punchcard.model import Tables
@@ -99,7 +101,7 @@ hrs AS (
         FROM punchcard_work_schedule_day_hour GROUP BY owner_id, day_number)
 ),
 sw AS (
-  SELECT l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir,
+  SELECT /*+ REPARTITION(employee_id, wd) */ l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir,
          CAST(timestampadd(MINUTE, -{CUT}, l.event_at) AS DATE) AS wd,
          make_timestamp_ntz(year(l.event_at), month(l.event_at), day(l.event_at), hour(l.event_at),
                             minute(l.event_at), 0) AS tm,
@@ -270,8 +272,12 @@ def register_tables(t: Tables) -> None:
         getattr(t, attr).createOrReplaceTempView(view)
 
 
-def register_table_functions(spark: SparkSession, t: Tables) -> None:
-    """Register the input views and both table functions in the session."""
+def register_table_functions(spark: SparkSession, t: Tables, as_of: dt.datetime | None = None) -> None:
+    """Register the input views and both table functions in the session.
+
+    ``as_of`` is the report clock of calls that pass none; without it, it is the
+    time of the call."""
     register_tables(t)
-    spark.sql(ATTENDANCE_REPORT_SQL)
-    spark.sql(VISIT_REPORT_SQL)
+    clock = CLOCK if as_of is None else f"coalesce(as_of, TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S}')"
+    for function in (ATTENDANCE_REPORT_SQL, VISIT_REPORT_SQL):
+        spark.sql(function.replace(CLOCK, clock))

@@ -13,15 +13,16 @@ so each task writes a few large files instead of one file per day.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from punchcard.functions import timecols as tc
-import math
-
 from punchcard.functions.joins import broadcast_if_bounded, row_count
 from punchcard.operators.swipes import LOG_COLUMNS
-from punchcard.sources.storage import cut_lineage
+from punchcard.sources.storage import cut_lineage, finish_replacements, replace_partitions
 from punchcard.sources.tables import LOG_SCHEMA
 
 # Swipe types a gate can record: 1 IN, 2 OUT, 3 other passage.
@@ -33,6 +34,8 @@ SWIPE_COLUMNS = LOG_COLUMNS + ["work_day"]
 # Log rows per id bucket: each (business day, bucket) becomes one task and one file.
 ROWS_PER_BUCKET = 50_000_000
 QUARANTINE_COLUMNS = ["id", "employee_id", "event_at", "reason"]
+SWIPE_SCHEMA = StructType([*LOG_SCHEMA.fields, StructField("work_day", DateType())])
+QUARANTINE_SCHEMA = "id long, employee_id long, event_at timestamp_ntz, reason string, loaded_on date"
 
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -71,10 +74,8 @@ def bad_rows(classified: DataFrame, buckets: int = 8) -> DataFrame:
             .select(*QUARANTINE_COLUMNS, "loaded_on"))
 
 
-def _write(rows: DataFrame, path: str, partition_col: str, dynamic: bool) -> None:
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy(partition_col).parquet(path))
+def _write(rows: DataFrame, path: str, partition_col: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
 
 
 def id_buckets(log: DataFrame) -> int:
@@ -88,8 +89,8 @@ def ingest(log: DataFrame, employees: DataFrame, cutoff: int, table_path: str, q
     both. Running it again over the same files yields the same tables."""
     buckets = buckets or id_buckets(log)
     classified = classify(log, employees, cutoff)
-    _write(good_rows(classified, buckets), table_path, "work_day", dynamic=False)
-    _write(bad_rows(classified, buckets), quarantine_path, "loaded_on", dynamic=False)
+    _write(good_rows(classified, buckets), table_path, "work_day")
+    _write(bad_rows(classified, buckets), quarantine_path, "loaded_on")
 
 
 def merge(batch: DataFrame, employees: DataFrame, cutoff: int, table_path: str, quarantine_path: str,
@@ -111,20 +112,19 @@ def merge(batch: DataFrame, employees: DataFrame, cutoff: int, table_path: str,
 
 def _merge_into(spark: SparkSession, incoming: DataFrame, path: str, partition_col: str, columns: list[str],
                 buckets: int) -> None:
+    finish_replacements(spark, path)
     touched = incoming.select(partition_col).distinct()
-    stored = spark.read.parquet(path).select(*columns)
+    stored = spark.read.schema(incoming.select(*columns).schema).parquet(path)  # also when no file is there yet
     # Rows of the touched partitions whose id the batch does not bring again.
     # ``touched`` has one row per calendar day (or load date) in the batch.
     kept = (stored.join(F.broadcast(touched), partition_col, "left_semi")
             .join(incoming.select("id"), "id", "left_anti"))
-    # Materialized first: the write below replaces the partitions read here.
-    merged = cut_lineage(kept.select(*columns).unionByName(incoming.select(*columns)))
-    _write(merged, path, partition_col, dynamic=True)
+    replace_partitions(kept.select(*columns).unionByName(incoming.select(*columns)), path, partition_col)
 
 
 def read_swipe_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*SWIPE_COLUMNS)
+    return spark.read.schema(SWIPE_SCHEMA).parquet(table_path)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(*QUARANTINE_COLUMNS)

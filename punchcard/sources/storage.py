@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -60,3 +61,46 @@ def table_home(spark: SparkSession, name: str) -> str:
     folder, so that publishing again replaces it."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/published/{name}"
+
+
+JOURNAL = "change string, number long, applied boolean"
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` touch.
+
+    ``rows`` may read the table itself. They are written beside it first and noted
+    in a journal; if the job stops while Spark replaces the partitions, the next
+    ``finish_replacements`` does it again from that copy."""
+    spark, change = rows.sparkSession, uuid.uuid4().hex
+    finish_replacements(spark, path)
+    rows = rows.select(*(c for c in rows.columns if c != partition_col), partition_col)  # last, where recovery finds it
+    rows.write.parquet(f"{path}-changes/{change}")
+    number = _journal(spark, path).count()
+    _note(spark, path, change, number, False)
+    _apply(spark, path, change, rows.schema, partition_col)
+    _note(spark, path, change, number, True)
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Complete replacements of partitions that a stopped job left half done.
+    Jobs call this before they read a table that they are about to change."""
+    open_changes = _journal(spark, path).groupBy("change", "number").agg(F.max("applied").alias("applied")).where("not applied")
+    for r in open_changes.orderBy("number").collect():  # one at most, unless the replacement keeps failing
+        staged = spark.read.parquet(f"{path}-changes/{r.change}")
+        _apply(spark, path, r.change, staged.schema, staged.columns[-1])
+        _note(spark, path, r.change, r.number, True)
+
+
+def _apply(spark: SparkSession, path: str, change: str, schema, partition_col: str) -> None:
+    (spark.read.schema(schema).parquet(f"{path}-changes/{change}")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
+def _note(spark: SparkSession, path: str, change: str, number: int, applied: bool) -> None:
+    spark.createDataFrame([(change, number, applied)], JOURNAL).coalesce(1).write.mode("append").parquet(f"{path}-journal")
+
+
+def _journal(spark: SparkSession, path: str) -> DataFrame:
+    spark.createDataFrame([], JOURNAL).write.mode("append").parquet(f"{path}-journal")  # so that there is one to read
+    return spark.read.schema(JOURNAL).parquet(f"{path}-journal")

@@ -7,9 +7,10 @@ that replace partitions keyed by the micro-batch id. A batch that runs again
 after a restart therefore rewrites the same partitions with the same rows:
 no row is lost or written twice.
 
-Late data: rows reach the log at most three days after the swipe, so a
-watermark of four days on ``event_at`` never drops a real row, while it
-bounds the de-duplication state to four days of ids.
+Late data: the swipe table takes rows however late they arrive. Each batch is
+compared with the ids that earlier batches stored for the same days, so no state
+has to be kept and no watermark drops a row. Daily minutes become final, which
+takes a watermark: four days on ``event_at``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from punchcard.functions import timecols as tc
 from punchcard.model import Policy
@@ -58,6 +60,23 @@ def distinct_log_rows(stream: DataFrame) -> DataFrame:
             .drop("_event_time"))
 
 
+def _not_stored(rows: DataFrame, path: str, partition_col: str, batch_id: int) -> DataFrame:
+    """Rows of a batch, once for each id, whose id no earlier batch has stored.
+    Copies of a row share its day, so only the touched days are read. What an
+    interrupted attempt at this batch left is not counted as stored."""
+    fresh = rows.dropDuplicates(["id"])
+    schema = StructType([rows.schema["id"], rows.schema[partition_col], StructField("batch_id", LongType())])
+    stored = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    days = F.broadcast(fresh.select(partition_col).distinct())  # a row for each calendar day
+    return fresh.join(stored.join(days, partition_col, "left_semi").select("id"), "id", "left_anti")
+
+
+def _create(spark: SparkSession, path: str, schema: StructType | str, partition_col: str) -> None:
+    """An empty table, if there is none."""
+    (spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+     .write.mode("append").partitionBy(partition_col, "batch_id").parquet(path))
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -78,22 +97,23 @@ def ingest_stream(spark: SparkSession, landing: str, employees: DataFrame, cutof
                   files_per_batch: int = 1) -> StreamingQuery:
     """Continuously load the log into the clean swipe table (partitioned by
     business day) and the quarantine, never writing an id twice."""
-    rows = distinct_log_rows(read_log_stream(spark, landing, files_per_batch))
+    rows = read_log_stream(spark, landing, files_per_batch)
+    _create(spark, table_path, ingest.SWIPE_SCHEMA, "work_day")
+    _create(spark, quarantine_path, ingest.QUARANTINE_SCHEMA, "loaded_on")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify(batch, employees, cutoff).persist()
-        _replace_batch(classified.where(F.col("reason").isNull()).select(*ingest.SWIPE_COLUMNS),
-                       table_path, "work_day", batch_id)
-        _replace_batch(classified.where(F.col("reason").isNotNull())
-                       .select(*ingest.QUARANTINE_COLUMNS, "loaded_on"), quarantine_path, "loaded_on", batch_id)
+        good = classified.where(F.col("reason").isNull()).select(*ingest.SWIPE_COLUMNS)
+        bad = classified.where(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS, "loaded_on")
+        for some, path, day in ((good, table_path, "work_day"), (bad, quarantine_path, "loaded_on")):
+            _replace_batch(_not_stored(some, path, day, batch_id).select(*some.columns), path, day, batch_id)
         classified.unpersist()
 
     return _run(rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_streamed_swipes(spark: SparkSession, table_path: str) -> DataFrame:
-    return (spark.read.parquet(table_path).withColumn("work_day", F.col("work_day").cast("date"))
-            .select(*ingest.SWIPE_COLUMNS))
+    return spark.read.schema(ingest.SWIPE_SCHEMA).parquet(table_path)
 
 
 # ----------------------------------------------------------- live presence
