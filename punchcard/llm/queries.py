@@ -45,9 +45,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A model learned from the labelled documents that are not held out."""
-    known = labels.where(~held_out()).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"))
-    seen = docs.join(known, docs["doc_id"] == known["_id"]).select("text", F.col("_toxic").alias("toxic"))
-    return toxicity.train(seen)
+    return toxicity.train(toxicity.labelled_texts(docs, labels.where(~held_out())))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ WORD = re.compile(r"\w+")
 SHORT, LONG = 4, 5
 # Half an occurrence of each stem in either class, the symmetric Dirichlet prior.
 PRIOR = 0.5
-# Labelled texts that a model learns from, at most; drawn by the hash of the text.
+# Labels that a model learns from, at most; drawn by the hash of the doc_id.
 SAMPLE = 200_000
 
 
@@ -95,16 +95,25 @@ def _probability(x, model: Model):
     return 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -50, 50)))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of the labelled documents, or of a sample of ``SAMPLE`` where
+    there are more. The sampled labels are bounded, so they go to the documents
+    and no text is shuffled. Rows without a doc_id or a label are left out."""
+    known = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
+    share = min(1.0, 0.98 * SAMPLE / max(1, known.count()))  # below the bound by many standard deviations
+    some = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.join(F.broadcast(some), docs["doc_id"] == some["_id"]).select(docs["text"], F.col("_toxic").alias("toxic"))
+
+
 def train(labelled: DataFrame, least: float = 2.5, gap: float = 0.1) -> Model:
-    """Learn from ``labelled`` (text, toxic), of which up to ``SAMPLE`` texts count.
+    """Learn from ``labelled`` (text, toxic), a bounded sample.
 
     Equal texts count once, toxic if any copy is, and a text counts once for each
     of its stems. least: smallest score of a toxic stem. Null labels are left out;
     without toxic or clean texts the model gives every text the same low score."""
     rows = (labelled.where("toxic is not null").groupBy(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
             .agg((F.max("toxic") > 0).cast("int").alias("toxic")))
-    share = min(1.0, SAMPLE / max(1, labelled.count()))
-    rows = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))), "labelled-texts")
+    rows = stored(rows, "labelled-texts")
     texts = {r.toxic: r for r in rows.groupBy("toxic").agg(F.count("*").alias("n"), F.sum(F.regexp_count("text", F.lit(r"(?U)\w+"))).alias("words")).collect()}
     if len(texts) < 2:
         return Model({}, gap, slope=0.0, offset=-3.0)

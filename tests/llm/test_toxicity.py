@@ -59,3 +59,12 @@ def test_without_labels(spark):
     model = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
     docs = spark.createDataFrame([(1, "knave", None, None, 0)], DOCS)
     assert toxicity.drop_toxic(docs, model).count() == 1
+
+
+def test_the_sample_of_labels_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 1000)
+    docs = spark.createDataFrame([(i, f"text {i}", None, None, 0) for i in range(3000)] + [(None, "x", None, None, 0)], DOCS)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(3000)] + [(None, 1, 1), (5, 1, None)], "doc_id long, quality int, toxic int")
+    assert 850 <= toxicity.labelled_texts(docs, labels).count() <= 1000
+    few = toxicity.labelled_texts(docs, labels.where("doc_id < 500 or doc_id is null")).collect()
+    assert len(few) == 500 and all(int(r.text.split()[1]) % 2 == r.toxic for r in few)
