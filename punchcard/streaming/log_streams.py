@@ -113,7 +113,7 @@ def ingest_stream(spark: SparkSession, landing: str, employees: DataFrame, cutof
 
 
 def read_streamed_swipes(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(ingest.SWIPE_SCHEMA).parquet(table_path)
+    return spark.read.schema(ingest.SWIPE_SCHEMA).parquet(table_path).select(*ingest.SWIPE_COLUMNS)
 
 
 # ----------------------------------------------------------- live presence
