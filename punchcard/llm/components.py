@@ -16,8 +16,8 @@ from punchcard.sources.storage import stored
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` has two long columns ``a`` and ``b``. Returns (node,
-    component) for every node that has a link to another node; component is the
-    smallest id reachable. Repeated, reversed, null and self links are harmless."""
+    component) for every node that reaches a smaller one; component is the
+    smallest id reachable, which has no row of its own. Repeated, reversed, null and self links are harmless."""
     edges = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     edges, before = stored(edges, "links"), None

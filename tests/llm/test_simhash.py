@@ -45,7 +45,8 @@ def test_chain_of_close_fingerprints(spark):
     bits = [(1 << 4 * i) - 1 for i in range(17)]  # neighbours differ in four bits, the ends in all
     fps = spark.createDataFrame([(simhash._signed(b),) for b in bits], "fp long")
     got = simhash.connected_components(simhash.near_pairs(fps)).collect()
-    assert len(got) == 17 and len({r.component for r in got}) == 1
+    assert {r.node for r in got} == {simhash._signed(b) for b in bits} - {-1}  # the smallest, all bits set, is the component
+    assert {r.component for r in got} == {-1}
 
 
 def test_spanning_links():
