@@ -63,7 +63,8 @@ def _deltas(a: np.ndarray) -> np.ndarray:
 def _deal(ids: list[int], found: list[np.ndarray], blocks: int) -> Iterator[dict]:
     """Rows for the blocks: the phrases of some documents, sorted by block,
     document and position. Of a phrase that several of these documents hold, the
-    block hears of the first document alone; the others are settled here (``known``)."""
+    block hears of the first document alone. The others are settled here (``known``)
+    and dealt by document, so that no block gets all that hold a common phrase."""
     ids_array = np.array(ids, np.int64)
     rank = np.argsort(ids_array, kind="stable")
     sizes = np.array([len(found[i]) for i in rank])
@@ -77,7 +78,7 @@ def _deal(ids: list[int], found: list[np.ndarray], blocks: int) -> Iterator[dict
     first = d[np.maximum.accumulate(np.where(new, np.arange(len(s)), 0))]
     known = np.zeros(len(h), bool)
     known[order] = d > first
-    block = (h % np.uint64(blocks)).astype(np.int32)
+    block = np.where(known, ids_array[rank][doc] % blocks, (h % np.uint64(blocks)).astype(np.int64)).astype(np.int32)
     for known_rows, chosen in ((False, ~known), (True, known)):
         at = np.nonzero(chosen)[0]
         at = at[np.argsort(block[at], kind="stable")]
