@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.llm.components import connected_components
@@ -31,11 +31,16 @@ PIVOTS = (16, 8192)
 TILE = 2048
 
 
+def _usable() -> Column:
+    """Whether a row's vector can link: it has an id, and finite parts that are not all zero."""
+    v = F.col("embedding").cast("array<double>")
+    finite = ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.coalesce(F.col("vec_id").isNotNull() & (F.size(v) > 0) & finite & F.exists(v, lambda x: x != 0), F.lit(False))
+
+
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
     """Distinct usable vectors: rep (smallest vec_id), copies, vector."""
-    v = F.col("embedding").cast("array<double>")
-    usable = ((F.size(v) > 0) & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0))
-    return (vectors.where("vec_id is not null").where(usable).groupBy(v.alias("vector"))
+    return (vectors.where(_usable()).groupBy(F.col("embedding").cast("array<double>").alias("vector"))
             .agg(F.min("vec_id").cast("long").alias("rep"), F.count("*").alias("copies")))
 
 
@@ -115,9 +120,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, nearest: int = 8, leas
     links = judged.groupBy("rep").agg(F.sum("links").alias("links"))
     known = (unique.join(links, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "rep").alias("c")))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    found = rows.where("vec_id is not null").join(known, "vector")
-    rest = rows.join(found.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n"), F.col("vec_id").alias("c"))
+    name, vector = F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
+    found = vectors.where(_usable()).select(name, vector).join(known, "vector")
+    rest = vectors.where(~_usable()).select(name, F.lit(0).cast("long").alias("n"), name.alias("c"))
     return (found.select("vec_id", "n", "c").union(rest)
             .select("vec_id", F.col("n").alias("n_links"), F.col("c").alias("component_id"), F.coalesce(F.col("vec_id") == F.col("c"), F.lit(True)).alias("kept")))
 

@@ -45,6 +45,7 @@ def test_links_against_all_pairs(spark, monkeypatch, tile):
 
 def test_odd_tables(spark):
     assert pivot_vectors.near_vectors(spark.createDataFrame([], VECTORS)).count() == 0
-    rows = [(None, [1.0, 0.0], None, None, None), (1, None, None, None, None), (2, [1.0, 0.0], None, None, None), (2, [1.0, 0.0], None, None, None)]
+    rows = [(None, [1.0, 0.0], None, None, None), (1, None, None, None, None), (2, [1.0, 0.0], None, None, None), (2, [1.0, 0.0], None, None, None),
+            (2, None, None, None, None)]
     got = pivot_vectors.near_vectors(spark.createDataFrame(rows, VECTORS)).collect()
-    assert sorted((r.vec_id or 0, r.n_links) for r in got) == [(0, 0), (1, 0), (2, 1), (2, 1)]
+    assert sorted((r.vec_id or 0, r.n_links) for r in got) == [(0, 0), (1, 0), (2, 0), (2, 1), (2, 1)]
