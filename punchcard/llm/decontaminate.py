@@ -11,6 +11,7 @@ the question's and the answer's words in order.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.llm.text import words
+from punchcard.llm.text import WORD, word_count, words
+from punchcard.sources.storage import stored
 
-# Items of a block, and items of one index, which is what a task holds in memory.
+# Items of a block, and weights (terms times items) of one index, which is what a task holds in memory.
 BLOCK_ITEMS = 16
-INDEX_ITEMS = 2000
+INDEX_WEIGHTS = 1 << 26
 K1, B = 1.2, 0.75
 SHINGLE = 5
 
@@ -40,7 +42,7 @@ class Index:
     items: list[tuple[int, list[bytes]]]
 
 
-def build_index(items: list[tuple[int, list[bytes]]], containing: Counter, n_items: int, mean_words: float) -> Index:
+def build_index(items: list[tuple[int, list[bytes]]], containing: dict[bytes, int], n_items: int, mean_words: float) -> Index:
     """``containing``: in how many of all ``n_items`` items a term occurs."""
     items = sorted(items, key=lambda x: (len(x[1]), x[0]))  # similar lengths have similar weights, which keeps bounds tight
     terms: dict[bytes, int] = {}
@@ -108,35 +110,27 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least_score: float
 
     score is the share of the item's BM25 weight found in the passage that starts
     at word ``first_word``; overlap the smaller share of five-word shingles of
-    question and answer. Items are indexed ``INDEX_ITEMS`` at a time, and every
-    document is searched against each index. Null, empty and repeated items and
+    question and answer. Where the items are too many for one index of
+    ``INDEX_WEIGHTS`` weights, every document is searched against several. Null, empty and repeated items and
     texts are harmless; documents without an id are searched too."""
-    named = items.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    stats, containing = _item_statistics(named)
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word long, score double, overlap double")
-    if not stats["n"]:
-        return found
+    named = items.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    named = stored(named.withColumn("n", word_count(F.col("text"))).where("n > 0"), "benchmark-items")
+    n_items, n_words = named.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    parts = math.ceil((n_items * n_words / INDEX_WEIGHTS) ** 0.5)
+    named = named.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts))))
+    terms = named.select("part", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("term"))
+    containing = stored(terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")), "benchmark-terms")
     searched = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = -(-stats["n"] // INDEX_ITEMS)
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word long, score double, overlap double")
     for part in range(parts):
-        rows = named.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).distinct().collect()
-        kept = [(r[0], w) for r in rows if (w := words(r[1]))]
-        if kept:
-            index = build_index(kept, containing, stats["n"], stats["words"] / stats["n"])
+        some = [(r.item_id, words(r.text)) for r in named.where(F.col("part") == part).collect()]
+        if some:
+            known = containing.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "n").collect()
+            index = build_index(some, {r.term.encode(): r.n for r in known}, n_items, n_words / n_items)
             found = found.union(_searched(searched, index, least_score, least_overlap))
     return found
 
 
-def _item_statistics(items: DataFrame) -> tuple[dict, Counter]:
-    """Number of items and words, and in how many items each term occurs."""
-    n, total, containing = 0, 0, Counter()
-    for r in items.distinct().toLocalIterator():
-        if w := words(r[1]):
-            n, total = n + 1, total + len(w)
-            containing.update(set(w))
-    return {"n": n, "words": total}, containing
-
-
 def _searched(docs: DataFrame, index: Index, least_score: float, least_overlap: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
     passage = max(32, max(len(w) for _, w in index.items))

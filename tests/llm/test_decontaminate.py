@@ -31,9 +31,9 @@ def made_up(n_items=60, seed=3):
     return items, docs, want
 
 
-@pytest.mark.parametrize("index_items", [2000, 7])
-def test_finds_planted_items_alone(spark, monkeypatch, index_items):
-    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", index_items)
+@pytest.mark.parametrize("index_weights", [1 << 26, 2000])
+def test_finds_planted_items_alone(spark, monkeypatch, index_weights):
+    monkeypatch.setattr(decontaminate, "INDEX_WEIGHTS", index_weights)
     items, docs, want = made_up()
     rows = [*((i, t, None) for i, t in items.items()), (900, None, 0.0), (901, "", 0.0), (0, items[0], None)]
     table = spark.createDataFrame([(i, t, None, None, 0) for i, t in docs.items()] + [(700, None, None, None, 0)], DOCS)
