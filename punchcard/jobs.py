@@ -100,7 +100,7 @@ def select_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_swipes(spark: SparkSession, folder: str) -> DataFrame:
     """One swipe per employee, minute and type."""
-    log = sw.distinct_ids(_log(spark, folder)).where(F.col("employee_id").isNotNull())
+    log = _log(spark, folder).where(F.col("employee_id").isNotNull())  # copies of a row share its minute and type
     return sw.dedupe_swipes(log).select("id", "employee_id", "event_at", "employee_turnstile_log_type_id")
 
 
@@ -432,6 +432,27 @@ def continuous_presence_spans(spark: SparkSession, folder: str) -> DataFrame:
     return an.continuous_presence_spans(reports.attendance_visits(_tables(spark, folder), STANDARD))
 
 
+def double_presence_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Times when one person was on site under two employee records."""
+    t = _tables(spark, folder)
+    roster = ro.roster_for(t, STANDARD)
+    persons = an.shared_persons(roster, t.employee)
+    some = roster.join(persons, "employee_id", "left_semi")
+    return an.double_presence_spans(reports.attendance_visits(t, STANDARD, some), persons)
+
+
+def attendance_by_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes of night-shift staff by the date on which the shift starts."""
+    return reports.attendance_by_shift(_tables(spark, folder), WHOLE_LOG)
+
+
+def unreported_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees who swiped in the period but are missing from the daily summary, with the reason."""
+    t = _tables(spark, folder)
+    return an.unreported_employees(reports.period_swipes(t, STANDARD), t.employee, t.employee_manage,
+                                   reports.attendance_days(t, STANDARD), PERIOD_END)
+
+
 def night_shift_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Valid visits crossing midnight, split at midnight."""
     return an.night_shift_visits(reports.attendance_visits(_tables(spark, folder), ALL_ASSIGNED))

@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
+from punchcard.operators.roster import live_on
 from punchcard.operators.swipes import DAY
+from punchcard.sources.storage import cut_lineage
 
 # Slices per organization for the two-stage top-k ranking.
 RANK_SLICES = 64
@@ -252,33 +254,56 @@ def continuous_presence_spans(visits: DataFrame) -> DataFrame:
     """Merge each employee's visits that overlap or touch into spans, across
     business days.
 
-    Two levels, so a busy card is not merged in one task: visits are first
-    merged within each employee, business day and hour of entry, then the
-    (few) partial spans of an employee are merged along the employee's
-    timeline. Merging is associative, so the result equals one pass over all
-    visits.
-    """
-    hour = F.floor(tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), "enter_at") / 60).cast("int")
-    first = _merge_intervals(visits.select("employee_id", "work_day", hour.alias("_hour"),
-                                           F.col("enter_at").alias("_s"), F.col("exit_at").alias("_e"),
-                                           F.lit(1).cast("long").alias("_v")),
-                             ["employee_id", "work_day", "_hour"])
-    spans = _merge_intervals(first, ["employee_id"])
-    return spans.select("employee_id", F.col("_s").alias("span_start"), F.col("_e").alias("span_end"),
-                        F.col("_v").alias("visits"),
-                        tc.minutes_between("_s", "_e").cast("long").alias("minutes"))
-
-
-def _merge_intervals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge intervals ``[_s, _e]`` with weights ``_v`` that overlap or touch,
-    per ``keys``; a new span starts when ``_s`` exceeds every earlier end."""
-    w = Window.partitionBy(*keys).orderBy("_s", "_e")
-    prev_end = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = rows.withColumn("_new", F.coalesce(F.col("_s") > prev_end, F.lit(True)).cast("int"))
-    grouped = starts.withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (grouped.groupBy("employee_id", "_span", *[k for k in keys if k != "employee_id"])
-            .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_v").alias("_v"))
-            .select("employee_id", *[k for k in keys if k != "employee_id"], "_s", "_e", "_v"))
+    A visit opens a span when it starts after every earlier exit. Visits are
+    ordered within one hour of entry at a time; the latest exit and the latest
+    opening of earlier hours come from a summary with one row per hour, so a busy
+    card's visits never meet in one task."""
+    v = cut_lineage(visits.select("employee_id", "enter_at", "exit_at", tc.truncate_to_hour("enter_at").alias("_hour")))
+    part = ["employee_id", "_hour"]
+    order = Window.partitionBy(*part).orderBy("enter_at", "exit_at")
+    earlier = Window.partitionBy("employee_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    exits = v.groupBy(*part).agg(F.max("exit_at").alias("_exit")).select(*part, F.max("_exit").over(earlier).alias("_exit"))
+    last_exit = F.greatest("_exit", F.max("exit_at").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.when(F.coalesce(F.col("enter_at") > last_exit, F.lit(True)), F.col("enter_at"))
+    v = v.join(exits, part).withColumn("_opens", opens).drop("_exit")
+    starts = v.groupBy(*part).agg(F.max("_opens").alias("_start")).select(*part, F.max("_start").over(earlier).alias("_start"))
+    start = F.coalesce(F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)), "_start")
+    return (v.join(starts, part).withColumn("span_start", start).groupBy("employee_id", "span_start")
+            .agg(F.max("exit_at").alias("span_end"), F.count(F.lit(1)).alias("visits"))
+            .withColumn("minutes", tc.minutes_between("span_start", "span_end").cast("long")))
+
+
+def shared_persons(roster: DataFrame, employees: DataFrame) -> DataFrame:
+    """(employee_id, person_id) of the roster employees whose person has another
+    roster employee too; employees without a person never match."""
+    e = employees.select(F.col("id").alias("employee_id"), "person_id").where(F.col("person_id").isNotNull()).distinct()
+    e = e.join(roster.select("employee_id"), "employee_id", "left_semi")
+    several = e.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return e.join(several, "person_id", "left_semi").select("employee_id", "person_id")
+
+
+def double_presence_spans(visits: DataFrame, persons: DataFrame) -> DataFrame:
+    """Times when visits of two or more employee records of one person are under way.
+
+    Each record's visits are merged first. The number of records present then
+    changes at their starts and ends, which are summed per minute, so a person has
+    at most one row for each minute of the period. ``persons`` has employee_id and
+    person_id."""
+    present = continuous_presence_spans(visits.where(F.col("exit_at") > F.col("enter_at")))
+    present = cut_lineage(present.join(persons, "employee_id").select("person_id", "employee_id", "span_start", "span_end"))
+    ends = F.explode(F.array(F.struct(F.col("span_start").alias("at"), F.lit(1).alias("n")),
+                             F.struct(F.col("span_end").alias("at"), F.lit(-1).alias("n"))))
+    changes = present.select("person_id", ends.alias("_e")).groupBy("person_id", F.col("_e.at").alias("at")).agg(F.sum("_e.n").alias("n"))
+    order = Window.partitionBy("person_id").orderBy("at")
+    double = changes.withColumn("double", F.sum("n").over(order) > 1)
+    turns = (double.withColumn("_was", F.coalesce(F.lag("double").over(order), F.lit(False)))
+             .where(F.col("double") != F.col("_was")))
+    spans = (turns.withColumn("end", F.lead("at").over(order)).where("double")
+             .select(F.col("person_id").alias("_p"), F.col("at").alias("start"), "end"))
+    overlaps = (F.col("person_id") == F.col("_p")) & (F.col("span_start") < F.col("end")) & (F.col("span_end") > F.col("start"))
+    return (spans.join(present, overlaps).groupBy("person_id", F.col("start").alias("span_start"), F.col("end").alias("span_end"))
+            .agg(F.array_sort(F.collect_set("employee_id")).alias("employee_ids"))
+            .select("person_id", "span_start", "span_end", tc.minutes_between("span_start", "span_end").cast("long").alias("minutes"), "employee_ids"))
 
 
 def night_shift_visits(visits: DataFrame) -> DataFrame:
@@ -358,6 +383,26 @@ def orphan_card_report(log: DataFrame, employees: DataFrame, cutoff: int) -> Dat
                  F.count_distinct(tc.business_day("event_at", cutoff)).alias("days")))
 
 
+def unreported_employees(swipes: DataFrame, employees: DataFrame, assignments: DataFrame, reported: DataFrame,
+                         on: dt.date) -> DataFrame:
+    """Known employees with ``swipes`` in the period but no row in the daily
+    summary (``reported``), and the first reason that applies: no assignment, all
+    deleted, none started before ``on``, none live on it, or no valid visit."""
+    days = swipes.groupBy(*DAY).agg(F.count_distinct("id").alias("_n"), F.max("event_at").alias("_last"))
+    seen = (days.groupBy("employee_id")
+            .agg(F.sum("_n").alias("swipes"), F.count(F.lit(1)).alias("days"), F.max("_last").alias("last_event_at"))
+            .join(employees.select(F.col("id").alias("employee_id")), "employee_id", "left_semi")
+            .join(reported.select("employee_id"), "employee_id", "left_anti"))
+    kept = F.coalesce(~F.col("is_deleted"), F.lit(False))
+    early = F.coalesce(F.col("start_on") < tc.date_literal(on), F.lit(False))
+    status = assignments.groupBy("employee_id").agg(
+        F.bool_or(kept).alias("_kept"), F.bool_or(kept & early).alias("_started"),
+        F.bool_or(F.coalesce(live_on(on), F.lit(False))).alias("_live"))
+    reason = (F.when(F.col("_kept").isNull(), "no_assignment").when(~F.col("_kept"), "deleted")
+              .when(~F.col("_started"), "not_started").when(~F.col("_live"), "ended").otherwise("no_valid_visit"))
+    return seen.join(status, "employee_id", "left").select("employee_id", reason.alias("reason"), "swipes", "days", "last_event_at")
+
+
 def swipe_pattern_profile(seq: DataFrame, cutoff: int) -> DataFrame:
     """Per business day: employee-days, clean and repaired pairings, lone
     entries, other swipes, swipes before the cutoff and same-minute repeats.

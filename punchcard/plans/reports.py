@@ -251,9 +251,46 @@ def wide_visit_detail(t: Tables, policy: Policy) -> DataFrame:
     return ordered(rows, "employee_id", "_enter", F.col("_exit").asc_nulls_last()).drop("_enter", "_exit")
 
 
+def night_shifts(hours: DataFrame) -> DataFrame:
+    """Per schedule, ``nights``: the weekdays whose hours end before they begin,
+    each with the second of the day midway between end and begin."""
+    midway = (F.col("begin_minute") + F.col("end_minute")) * 30
+    return (hours.where(F.col("end_minute") < F.col("begin_minute")).groupBy(F.col("schedule_id").alias("work_schedule_id"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("day_number", midway))).alias("nights")))
+
+
+def attendance_by_shift(t: Tables, policy: Policy) -> DataFrame:
+    """Worked minutes of night-shift staff by the date on which the shift starts.
+
+    A shift takes the swipes of 24 hours from midway between the end and the begin
+    of its hours; a later shift comes first. Its swipes are paired as those of a
+    business day are. A lone entry before the shift's end lasts until then."""
+    hours = ro.schedule_hours(t.work_schedule_day_hour)
+    roster = ro.roster_for(t, policy).select("employee_id", "work_schedule_id")
+    staff = roster.join(fixed_dimension(night_shifts(hours), t.work_schedule_day_hour), "work_schedule_id")
+    if row_count(t.employee) <= policy.broadcast_rows:
+        staff = F.broadcast(staff)
+    today = F.col("event_at").cast("date")
+    yesterday = F.date_sub(today, 1)
+    second = F.hour("event_at") * 3600 + F.minute("event_at") * 60 + F.second("event_at")
+    shift = (F.when(second >= F.try_element_at("nights", tc.iso_weekday(today)), today)
+             .when(second < F.try_element_at("nights", tc.iso_weekday(yesterday)), yesterday))
+    s = (sw.assign_work_day(t.log, policy.cutoff).join(staff, "employee_id").withColumn("work_day", shift)
+         .where(F.col("work_day").isNotNull()).select(*PIPELINE_COLUMNS).repartition("employee_id", "work_day"))
+    v = vi.pair_visits(sw.sequence_swipes(s, policy, hot_possible=hot_days_possible(t, policy)))
+    v = ro.resolve_schedule(v, hours, policy, bound=t.work_schedule_day_hour)
+    begin, end = tc.day_at_minute("work_day", F.col("begin_minute")), tc.day_at_minute("work_day", F.col("end_minute") + 1440)
+    v = v.withColumn("exit_at", F.when(F.col("lone") & (F.col("enter_at") < end), end).otherwise(F.col("exit_at")))
+    inside = F.greatest(F.lit(0), tc.minutes_between(F.greatest("enter_at", begin), F.least("exit_at", end)))
+    return (vi.valid_visits(v).groupBy("work_schedule_id", "employee_id", F.col("work_day").alias("shift_on"))
+            .agg(F.min("enter_at").alias("first_enter_at"), F.max("exit_at").alias("last_exit_at"),
+                 F.sum(tc.minutes_between("enter_at", "exit_at")).cast("int").alias("period_minute"),
+                 F.sum(inside).cast("int").alias("period_minute_schedule")))
+
+
 def day_mismatch_audit(log: DataFrame, cutoff: int) -> DataFrame:
-    """Swipes whose stored date is not their business day, with the shifted time."""
+    """Swipes whose stored date is not their business day, with the shifted time.
+    Copies of a row are equal, so they are dropped after the test."""
     shifted = tc.shift_minutes("event_at", -cutoff)
-    return (sw.distinct_ids(log)
-            .where(F.col("event_on").isNotNull() & (F.col("event_on") != shifted.cast("date")))
+    return (sw.distinct_ids(log.where(F.col("event_on").isNotNull() & (F.col("event_on") != shifted.cast("date"))))
             .select(*sw.LOG_COLUMNS, shifted.alias("shifted_at")))
