@@ -2,8 +2,9 @@
 
 Each pass links every node to the smallest id among its neighbours (first the
 larger neighbours, then the smaller ones), so a group of any shape shrinks to a
-star around its smallest member in a logarithmic number of passes. Nothing but
-counts reaches the driver, and every pass starts from a stored table.
+star around its smallest member in a logarithmic number of passes. The passes end
+once every group is a star; no links reach the driver, and every pass starts from
+a stored table.
 """
 
 from __future__ import annotations
@@ -20,15 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest id reachable, which has no row of its own. Repeated, reversed, null and self links are harmless."""
     edges = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    edges, before = stored(edges, "links"), None
-    while (now := _signature(edges)) != before:
-        before = now
+    edges = stored(edges, "links")
+    while not _all_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _signature(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only links to larger ones."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .union(edges.select("b", F.lit(0), F.lit(1))))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where("up + down > 1 and up > 0").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
