@@ -122,7 +122,8 @@ def _with_chunks(swipes: DataFrame, hot: DataFrame) -> DataFrame:
             .drop("_chunk_minutes"))
 
 
-def _ignore_nulls_lead(value_sql: str, order_sql: str, partition: list[str]) -> Column:
+def lead_ignoring_nulls(value_sql: str, order_sql: str, partition: list[str]) -> Column:
+    """The next value that is not NULL in the partition's order."""
     return F.expr(f"lead({value_sql}, 1) IGNORE NULLS OVER "
                   f"(PARTITION BY {', '.join(partition)} ORDER BY {order_sql})")
 
@@ -152,7 +153,7 @@ def _chunk_carry(rows: DataFrame) -> DataFrame:
         F.lead("_first.event_minute").over(cw).alias("_next_chunk_minute"),
         F.lead("_first.direction").over(cw).alias("_next_chunk_direction"),
         F.lead("_n").over(cw).isNotNull().alias("_has_next_chunk"),
-        _ignore_nulls_lead("_first_in", CHUNK, DAY).alias("_next_chunk_in"),
+        lead_ignoring_nulls("_first_in", CHUNK, DAY).alias("_next_chunk_in"),
     )
     # The day's first swipe never counts as an earlier OUT (it cannot close a visit).
     out_eff = F.coalesce(F.col("_last_out_tail"),
@@ -222,7 +223,7 @@ def _sequenced(swipes: DataFrame, policy: Policy, dedupe_ids: bool, hot: DataFra
         F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_lcount"),
         F.lead("direction").over(w).alias("_ldir"),
         F.lead("event_minute").over(w).alias("_lminute"),
-        _ignore_nulls_lead("CASE WHEN direction = 1 THEN event_minute END", order_sql, part).alias("_lnext_in"),
+        lead_ignoring_nulls("CASE WHEN direction = 1 THEN event_minute END", order_sql, part).alias("_lnext_in"),
     )
     s = s.withColumn("_lprev_out", F.last(
         F.when((F.col("direction") == 2) & (F.col("_lseq") >= 2), F.col("event_minute")), ignorenulls=True)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
 from punchcard.model import Policy
-from punchcard.operators.swipes import DAY
+from punchcard.operators.swipes import DAY, lead_ignoring_nulls
 
 IN, OUT = 1, 2
+# Lunch-rule bucket of visits without an entry: after all others.
+NO_ENTRY = 2**31 - 1
 
 
 def pair_visits(seq: DataFrame) -> DataFrame:
@@ -157,37 +159,34 @@ def deduct_lunch(candidates: DataFrame, policy: Policy, split: bool = False) ->
     ``lunch_minutes - gap``. An open next visit counts as a return. Adds
     ``lunch_charge`` and adjusts ``period_minute`` (run after ``visit_minutes``).
 
-    With ``split`` a day's visits are ordered within buckets of
-    ``lunch_bucket_minutes`` of entry time, and the next visit after a
-    bucket's last one is the earliest entry of the next non-empty bucket, taken
-    from a small per-bucket summary; so a busy card's day is not ordered in
-    one task.
+    One ordered pass finds the next distinct visit: rows that repeat the one
+    before them are skipped. With ``split`` that pass runs within buckets of
+    ``lunch_bucket_minutes`` of entry time, and the next visit after a bucket's
+    last one is the earliest entry of the next non-empty bucket, taken from a
+    small per-bucket summary; so a busy card's day is not ordered in one task.
     """
-    keys = DAY + ["enter_at", "exit_at"]
-    distinct = candidates.select(*keys).distinct()
+    part, rows = DAY, candidates
     if split:
         offset = tc.minutes_between(F.col("work_day").cast("timestamp_ntz"), "enter_at")
         part = DAY + ["_bucket"]
-        distinct = distinct.withColumn("_bucket", F.floor(offset / policy.lunch_bucket_minutes).cast("int"))
-    else:
-        part = DAY
+        rows = rows.withColumn("_bucket", F.coalesce(F.floor(offset / policy.lunch_bucket_minutes).cast("int"), F.lit(NO_ENTRY)))
     w = Window.partitionBy(*part).orderBy(F.col("enter_at").asc_nulls_last(), F.col("exit_at").asc_nulls_last())
-    d = distinct.withColumn("_next_enter", F.lead("enter_at").over(w))
+    visit = F.struct("enter_at", "exit_at")
+    follows = (rows.withColumn("_new_enter", F.when(~F.lag(visit).over(w).eqNullSafe(visit), F.col("enter_at")))
+               .withColumn("_next_enter", lead_ignoring_nulls("_new_enter", "enter_at NULLS LAST, exit_at NULLS LAST", part)))
     if split:
-        firsts = distinct.groupBy(*part).agg(F.min("enter_at").alias("_bucket_first"))
-        nb = Window.partitionBy(*DAY).orderBy("_bucket")
-        follow = firsts.select(*part, F.lead("_bucket_first").over(nb).alias("_next_bucket_first"))
-        d = (d.join(follow, part, "left")
-             .withColumn("_next_enter", F.coalesce(F.col("_next_enter"), F.col("_next_bucket_first"))))
+        firsts = rows.groupBy(*part).agg(F.min("enter_at").alias("_first"))
+        following = F.lead("_first").over(Window.partitionBy(*DAY).orderBy("_bucket"))
+        follows = (follows.join(firsts.select(*part, following.alias("_next_first")), part)
+                   .withColumn("_next_enter", F.coalesce("_next_enter", "_next_first")))
     gap = tc.minutes_between("exit_at", "_next_enter")
     charge = F.when((tc.minute_of_day("exit_at") <= F.lit(policy.lunch_latest_exit))
                     & (tc.minute_of_day("_next_enter") >= F.lit(policy.lunch_earliest_return))
                     & (gap >= 0) & (gap <= F.lit(policy.lunch_minutes)),
                     F.lit(policy.lunch_minutes) - gap)
-    charges = d.select(*keys, charge.cast("int").alias("lunch_charge")).where(F.col("lunch_charge").isNotNull())
-    return (candidates.join(charges, keys, "left")
-            .withColumn("lunch_charge", F.coalesce(F.col("lunch_charge"), F.lit(0)))
-            .withColumn("period_minute", (F.col("period_minute") - F.col("lunch_charge")).cast("int")))
+    return (follows.withColumn("lunch_charge", F.coalesce(charge.cast("int"), F.lit(0)))
+            .withColumn("period_minute", (F.col("period_minute") - F.col("lunch_charge")).cast("int"))
+            .select(*candidates.columns, "lunch_charge"))
 
 
 def late_mask(policy: Policy):

@@ -57,8 +57,10 @@ def test_period_is_pushed_to_the_scan_and_columns_pruned(tables, capsys):
     assert log_schema and all("loaded_at" not in s and "event_on" not in s for s in log_schema), log_schema
 
 
-def test_swipes_are_shuffled_once(tables, capsys):
-    text = plan_text(reports.attendance_days(tables, jobs.STANDARD), capsys)
+@pytest.mark.parametrize("policy", [jobs.STANDARD, jobs.LUNCH_SUMMARY], ids=["standard", "lunch"])
+def test_swipes_are_shuffled_once(tables, capsys, policy):
+    text = plan_text(reports.attendance_days(tables, policy), capsys)
+    assert "SortMergeJoin" not in text
     exchanges = re.findall(r"Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(([^)]*)\)",
                            text)
     day_shuffles = [args for cols, args in exchanges if "event_at" in cols]

@@ -102,6 +102,20 @@ def test_lunch_split_matches_whole_day(spark, sf0001):
     assert whole.where("lunch_charge > 0").count() > 0
 
 
+def test_lunch_charge_of_repeated_and_open_visits(spark):
+    def at(text):
+        return text and dt.datetime.fromisoformat(f"2024-02-05 {text}")
+
+    # Made up: the morning visit is listed twice, and the visit after lunch is still open.
+    data = [(7, dt.date(2024, 2, 5), i, at(a), at(b), 200) for i, (a, b) in enumerate(
+        [("09:00", "12:30"), ("09:00", "12:30"), ("12:50", None), ("12:50", None), ("15:00", "15:10")])]
+    visits = spark.createDataFrame(data, "employee_id long, work_day date, seq int, enter_at timestamp_ntz, "
+                                         "exit_at timestamp_ntz, period_minute int")
+    for split in (False, True):
+        got = {r.seq: (r.lunch_charge, r.period_minute) for r in vi.deduct_lunch(visits, jobs.STANDARD, split).collect()}
+        assert got == {0: (40, 160), 1: (40, 160), 2: (0, 200), 3: (0, 200), 4: (0, 200)}
+
+
 def test_in_out_only_logs_have_disjoint_visits(spark):
     import random
 
