@@ -582,6 +582,11 @@ def attendance_period_publish(spark: SparkSession, folder: str) -> DataFrame:
     return pub.read_published(spark, home)
 
 
+def monthly_timesheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned and worked time of the quarter by month and assignment, one partition per month."""
+    return pub.publish_timesheet(pub.monthly_timesheet(_tables(spark, folder), STANDARD), table_home(spark, "monthly_timesheet"))
+
+
 def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Directory of roster employees, replaced on every run."""
     t = _tables(spark, folder)

@@ -33,12 +33,12 @@ def live_on(on: dt.date, test: str = "live"):
     return cond
 
 
-def choose_assignment(assignments: DataFrame) -> DataFrame:
-    """One assignment per employee: latest start, then highest position,
-    schedule and id. A max over a struct, so it aggregates map-side."""
+def choose_assignment(assignments: DataFrame, *more_keys: str) -> DataFrame:
+    """One assignment per employee (and further keys): latest start, then highest
+    position, schedule and id. A max over a struct, so it aggregates map-side."""
     best = F.max(F.struct("start_on", "position_id", "work_schedule_id", F.col("id")))
-    return (assignments.groupBy("employee_id").agg(best.alias("_a"))
-            .select("employee_id",
+    return (assignments.groupBy("employee_id", *more_keys).agg(best.alias("_a"))
+            .select("employee_id", *more_keys,
                     F.col("_a.id").alias("assignment_id"),
                     F.col("_a.position_id").alias("position_id"),
                     F.col("_a.work_schedule_id").alias("work_schedule_id"),
@@ -68,6 +68,19 @@ def active_roster(t: Tables, on: dt.date, org_id: int | None = None, name: str |
     return r.select(*ROSTER_COLUMNS)
 
 
+def assignment_days(t: Tables, first: dt.date, last: dt.date) -> DataFrame:
+    """The assignment that counts for each employee on each day from ``first`` to
+    ``last``: one in force from its start to the day before its end, not deleted."""
+    begin = F.greatest(F.col("start_on"), tc.date_literal(first))
+    end = F.least(F.date_sub("end_on", 1), tc.date_literal(last))  # an open end is NULL, which least() skips
+    known = t.employee.select(F.col("id").alias("employee_id"))
+    a = (t.employee_manage.dropDuplicates(["id"])
+         .where((F.col("is_deleted") == F.lit(False)) & F.col("start_on").isNotNull() & (begin <= end))
+         .join(known, "employee_id", "left_semi")
+         .withColumn("work_day", F.explode(F.sequence(begin, end))))
+    return choose_assignment(a, "work_day")
+
+
 def roster_for(t: Tables, policy: Policy) -> DataFrame:
     return active_roster(t, policy.roster_date, policy.org_id, policy.name_filter, policy.assignment_test)
 

@@ -104,7 +104,11 @@ def swiped(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | Non
 def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Candidate visits with schedule, lone-entry closing, clipping and minutes,
     before validity filtering (the lunch rule reads this stage)."""
-    seq = sequenced_swipes(t, policy, roster, counts)
+    return measured_visits(t, policy, sequenced_swipes(t, policy, roster, counts), counts is not None)
+
+
+def measured_visits(t: Tables, policy: Policy, seq: DataFrame, split: bool = False) -> DataFrame:
+    """``visit_candidates`` from sequenced swipes that carry ``work_schedule_id``."""
     v = vi.pair_visits(seq)
     if policy.trailing_exit_row:
         v = v.unionByName(vi.trailing_exit_rows(seq))
@@ -119,7 +123,7 @@ def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataF
         v = vi.accrue_live_visits(vi.close_lone_entries(v, policy), policy)
     v = vi.visit_minutes(vi.clip_to_schedule(v, policy))
     if policy.lunch:
-        v = vi.deduct_lunch(v, policy, split=counts is not None or hot_days_possible(t, policy))
+        v = vi.deduct_lunch(v, policy, split=split or hot_days_possible(t, policy))
     return v
 
 
