@@ -6,10 +6,8 @@ attendance system: the first quarter of 2024 (business days 2024-01-01 to
 2024-03-31), a 07:00 cutoff, office hours 09:00-18:00, the report clock at
 2024-03-31 23:59 and position names in language 2.
 
-Swipe-level steps (business day, de-duplication, sequencing, pairing) run over
-the whole log; the report stages (schedules, closing, clipping, validity,
-minutes, summaries) run over the report period and its roster, exactly as the
-daily report sees them.
+Single steps (from the business day to the rendered summary) run over every
+business day of the log; the reports cover the quarter.
 """
 
 from __future__ import annotations

@@ -81,14 +81,13 @@ def select_period(rows: DataFrame, start: dt.date | None, end: dt.date | None, c
     return rows.where(cond)
 
 
-def dedupe_swipes(swipes: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def dedupe_swipes(swipes: DataFrame) -> DataFrame:
     """One swipe per employee, minute and type: the earliest, ties to the smallest id.
 
     Gate double-fires land in the same minute under new ids. NULL types form
-    one group. ``extra_keys`` (columns constant within a minute, such as the
-    day or chunk) keep an existing partitioning usable.
+    one group.
     """
-    keys = (extra_keys or []) + ["employee_id", "event_minute", "employee_turnstile_log_type_id"]
+    keys = ["employee_id", "event_minute", "employee_turnstile_log_type_id"]
     if "event_minute" not in swipes.columns:
         swipes = swipes.withColumn("event_minute", tc.truncate_to_minute("event_at"))
     others = [c for c in swipes.columns if c not in keys]

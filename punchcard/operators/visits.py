@@ -9,8 +9,6 @@ moved into working hours, as a minute of the day).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
