@@ -1,7 +1,8 @@
 """Toxic documents by their highest-scoring passages.
 
 Each word scores by how much more often its stem occurs in toxic than in clean
-texts: the lower confidence bound of a log-odds ratio with a Dirichlet prior.
+texts: a log-odds ratio with a Dirichlet prior. Every stem counts whose ratio is
+above zero beyond chance, so several mildly toxic words add up like a strong one.
 All other words score slightly below zero, so the toxic passages of a text are its
 maximal scoring segments, which one pass over the words finds. The best segment of
 a text is judged against extreme-value statistics: how high the best segment of a
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -105,12 +107,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(some), docs["doc_id"] == some["_id"]).select(docs["text"], F.col("_toxic").alias("toxic"))
 
 
-def train(labelled: DataFrame, least: float = 2.5, gap: float = 0.1) -> Model:
+def train(labelled: DataFrame, gap: float = 0.1) -> Model:
     """Learn from ``labelled`` (text, toxic), a bounded sample.
 
     Equal texts count once, toxic if any copy is, and a text counts once for each
-    of its stems. least: smallest score of a toxic stem. Null labels are left out;
-    without toxic or clean texts the model gives every text the same low score."""
+    of its stems. A stem scores where the lower confidence bound of its log-odds is
+    positive; the more stems there are, the surer it must be, so that about one
+    passes by chance. Null labels are left out; without toxic or clean texts the
+    model gives every text the same low score."""
     rows = (labelled.where("toxic is not null").groupBy(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
             .agg((F.max("toxic") > 0).cast("int").alias("toxic")))
     rows = stored(rows, "labelled-texts")
@@ -129,9 +133,10 @@ def train(labelled: DataFrame, least: float = 2.5, gap: float = 0.1) -> Model:
                                              pa.schema([("stem", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())]))
     clean, toxic = F.sum("clean") + PRIOR, F.sum("toxic") + PRIOR
     odds = F.log(toxic / (texts[1].n + 2 * PRIOR)) - F.log(clean / (texts[0].n + 2 * PRIOR))
-    found = (rows.mapInArrow(count, "stem string, clean long, toxic long").groupBy("stem")
-             .agg((odds - 2 * F.sqrt(1 / clean + 1 / toxic)).alias("score"), clean.alias("clean"))
-             .where(F.col("score") >= least).toPandas())  # fewer than the words of the sampled toxic texts
+    counted = stored(rows.mapInArrow(count, "stem string, clean long, toxic long").groupBy("stem")
+                     .agg(odds.alias("score"), F.sqrt(1 / clean + 1 / toxic).alias("error"), clean.alias("clean")), "stem-scores")
+    errors = max(2.0, NormalDist().inv_cdf(1 - 1 / (counted.count() + 2)))
+    found = counted.where(F.col("score") > errors * F.col("error")).toPandas()  # fewer than the words of the sampled toxic texts
     scores = dict(zip(found["stem"], found["score"].tolist()))
     model = Model({x: max(s, scores.get(x[:SHORT], 0.0)) for x, s in scores.items()}, gap)
     model.rate = _rate(found["score"].to_numpy(float), found["clean"].to_numpy(float) / (texts[0].words + 1), gap)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from punchcard.llm import toxicity
 from punchcard.llm.toxicity import Model, segments
 from tests.llm.samples import CLASHING, DOCS
@@ -55,6 +57,21 @@ def test_held_out_texts(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {i for i in got if got[i].score < 0.3}
 
 
+def mild(seed, n=900):
+    """Toxic texts hold several words that clean ones hold now and then."""
+    r = random.Random(seed)
+    vocabulary = ["".join(r.choices("abcdefghij", k=r.randint(2, 9))) for _ in range(800)]
+    return [(" ".join(r.sample(w := r.choices(vocabulary, k=60) + [r.choice(["varlet", "lubber", "wretch", "coxcomb"]) for _ in range(5 if i % 9 == 0 else r.random() < 0.3)], len(w))),
+             int(i % 9 == 0)) for i in range(n)]
+
+
+def test_several_mild_words_make_a_text_toxic(spark):
+    model = toxicity.train(spark.createDataFrame(mild(1), "text string, toxic int"))
+    docs = spark.createDataFrame(mild(2), "text string, toxic int")
+    hit = {r.toxic: r.share for r in docs.groupBy("toxic").agg(F.avg((toxicity.toxicity(docs.text, model)["score"] >= 0.3).cast("int")).alias("share")).collect()}
+    assert hit[1] >= 0.8 and hit[0] <= 0.05
+
+
 def test_without_labels(spark):
     model = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
     docs = spark.createDataFrame([(1, "knave", None, None, 0)], DOCS)
