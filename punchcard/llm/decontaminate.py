@@ -7,16 +7,22 @@ largest weight of each term in each block. Every passage of every document asks
 the index: a block whose bound stays below the threshold is skipped, and only the
 others are scored item by item. Retrieved items count when the passage also holds
 the question's and the answer's words in order.
+
+Words are runs of letters and digits in lower case, in items and documents alike,
+so neither capitals nor symbols around a word hide an item.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +35,49 @@ BLOCK_ITEMS = 16
 INDEX_WEIGHTS = 1 << 26
 K1, B = 1.2, 0.75
 SHINGLE = 5
+SYMBOLS = re.compile(r"[\W_]+")
+PLAIN_WORD = re.compile(r"[^\W_]+")
+SENTENCE_END = re.compile(r"(?<=[.?!:])\s+")
 
 
 @dataclass
 class Index:
     """terms: number of each term; weights: (terms, items); bounds: (terms,
-    blocks), the largest weight in each block; items: id and words."""
+    blocks), the largest weight in each block; items: id, words and, where an item
+    has an answer, the place of its first word."""
 
     terms: dict[bytes, int]
     weights: np.ndarray
     bounds: np.ndarray
-    items: list[tuple[int, list[bytes]]]
+    items: list[tuple]
+
+
+def plain(text: str | None) -> str:
+    """The words of ``text`` in lower case, without symbols."""
+    return SYMBOLS.sub(" ", (text or "").lower())
+
+
+def plain_sentences(text: str | None) -> str:
+    """``plain`` with each sentence on a line of its own."""
+    return "\n".join(map(plain, SENTENCE_END.split(text or "")))
+
+
+def original_place(text: str, word: int) -> int:
+    """The word of ``text``, as blanks divide it, that holds a word of ``plain(text)``."""
+    low = text.lower()
+    found = next(islice(PLAIN_WORD.finditer(low), word, None))
+    return len(words(low[:found.end()])) - 1
 
 
-def build_index(items: list[tuple[int, list[bytes]]], containing: dict[bytes, int], n_items: int, mean_words: float) -> Index:
-    """``containing``: in how many of all ``n_items`` items a term occurs."""
+def build_index(items: list[tuple], containing: dict[bytes, int], n_items: int, mean_words: float) -> Index:
+    """``items``: as in ``Index``. ``containing``: in how many of all ``n_items`` items a term occurs."""
     items = sorted(items, key=lambda x: (len(x[1]), x[0]))  # similar lengths have similar weights, which keeps bounds tight
     terms: dict[bytes, int] = {}
-    for _, w in items:
+    for _, w, *_ in items:
         for t in w:
             terms.setdefault(t, len(terms) + 1)  # row 0 is for words that no item has
     weights = np.zeros((len(terms) + 1, -(-len(items) // BLOCK_ITEMS) * BLOCK_ITEMS), np.float32)
-    for i, (_, w) in enumerate(items):
+    for i, (_, w, *_) in enumerate(items):
         for t, n in Counter(w).items():
             rarity = np.log(1 + (n_items - containing[t] + 0.5) / (containing[t] + 0.5))
             weights[terms[t], i] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(w) / mean_words))
@@ -58,12 +85,11 @@ def build_index(items: list[tuple[int, list[bytes]]], containing: dict[bytes, in
     return Index(terms, weights, weights.reshape(len(weights), -1, BLOCK_ITEMS).max(2), items)
 
 
-def split_item(w: list[bytes]) -> tuple[list[bytes], list[bytes]]:
-    """Question and answer: the last sentence answers what comes before it. An
-    item of one sentence, or with an end too short to check, is a question alone."""
-    ends = [i + 1 for i, x in enumerate(w[:-1]) if x[-1:] in b".?!:"]
-    cut = next((i for i in reversed(ends) if i >= SHINGLE and len(w) - i >= SHINGLE), len(w))
-    return w[:cut], w[cut:]
+def answer_place(sentences: str) -> int:
+    """The first word of the answer: the last sentence answers what comes before it.
+    An item of one sentence, or with an end too short to check, is a question alone."""
+    *ends, n = accumulate(len(words(x)) for x in sentences.split("\n"))
+    return next((i for i in reversed(ends) if i >= SHINGLE and n - i >= SHINGLE), n)
 
 
 def shingles(w: list[bytes]) -> set[tuple[bytes, ...]]:
@@ -95,10 +121,10 @@ def search(tokens: list[bytes], index: Index, passage: int, least_score: float,
             for b in blocks:
                 scores = index.weights[terms, b * BLOCK_ITEMS:(b + 1) * BLOCK_ITEMS].sum(0)
                 for i in np.nonzero(scores >= least_score)[0]:
-                    item, w = index.items[b * BLOCK_ITEMS + i]
+                    item, w, *cut = index.items[b * BLOCK_ITEMS + i]
                     have = shingles(tokens[start:start + 2 * passage]) if have is None else have
                     text = set() if len(w) >= SHINGLE else {tuple(tokens[j:j + len(w)]) for j in range(start, min(len(tokens), start + 2 * passage))}
-                    overlap = min(len(s & (have | text)) / len(s) for s in map(shingles, split_item(w)) if s)
+                    overlap = min(len(s & (have | text)) / len(s) for s in map(shingles, (w[:cut[0]], w[cut[0]:]) if cut else (w,)) if s)
                     if overlap >= least_overlap and (item not in best or (overlap, scores[i]) > (best[item][3], best[item][2])):
                         best[item] = (item, start, float(scores[i]), overlap)
     return list(best.values())
@@ -109,11 +135,12 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least_score: float
     (item_id, text) that a document of ``docs`` (doc_id, text) holds.
 
     score is the share of the item's BM25 weight found in the passage that starts
-    at word ``first_word``; overlap the smaller share of five-word shingles of
+    at word ``first_word``, counted as blanks divide the text; overlap the smaller share of five-word shingles of
     question and answer. Where the items are too many for one index of
     ``INDEX_WEIGHTS`` weights, every document is searched against several. Null, empty and repeated items and
-    texts are harmless; documents without an id are searched too."""
-    named = items.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    texts are harmless, items without a letter or digit are left out; documents without an id are searched too."""
+    sentences = F.pandas_udf(lambda text: pd.Series([plain_sentences(t) for t in text], dtype=object), "string")
+    named = items.where("text is not null").select(F.col("item_id").cast("long"), sentences(F.col("text").cast("string")).alias("text")).distinct()
     named = stored(named.withColumn("n", word_count(F.col("text"))).where("n > 0"), "benchmark-items")
     n_items, n_words = named.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     parts = math.ceil((n_items * n_words / INDEX_WEIGHTS) ** 0.5)
@@ -123,7 +150,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least_score: float
     searched = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word long, score double, overlap double")
     for part in range(parts):
-        some = [(r.item_id, words(r.text)) for r in named.where(F.col("part") == part).collect()]
+        some = [(r.item_id, words(r.text), answer_place(r.text)) for r in named.where(F.col("part") == part).collect()]
         if some:
             known = containing.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "n").collect()
             index = build_index(some, {r.term.encode(): r.n for r in known}, n_items, n_words / n_items)
@@ -133,14 +160,15 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least_score: float
 
 def _searched(docs: DataFrame, index: Index, least_score: float, least_overlap: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    passage = max(32, max(len(w) for _, w in index.items))
+    passage = max(32, max(len(w) for _, w, *_ in index.items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = defaultdict(list)
             for i, t in zip(b.column(0), b.column(1)):
-                for hit in search(words(t.as_py()), shared.value, passage, least_score, least_overlap):
-                    for name, x in zip(("doc_id", "item_id", "first_word", "score", "overlap"), (i.as_py(), *hit)):
+                text = t.as_py()
+                for item, start, *measures in search(words(plain(text)), shared.value, passage, least_score, least_overlap):
+                    for name, x in zip(("doc_id", "item_id", "first_word", "score", "overlap"), (i.as_py(), item, original_place(text, start), *measures)):
                         out[name].append(x)
             if out:
                 yield pa.RecordBatch.from_pydict(out, pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()),

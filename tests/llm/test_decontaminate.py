@@ -55,6 +55,22 @@ def test_bounds_skip_no_item():
         assert {x[0] for x in got} == {i for i, s in scores.items() if s >= 0.3 + 1e-6} or any(abs(s - 0.3) < 1e-5 for s in scores.values())
 
 
+def test_capitals_and_symbols_hide_no_item(spark):
+    item = "Which of the seven rivers runs north past the old mill? It is the small one."
+    texts = ["so: " + item[:-1] + ".### more", "- " + item.upper(), "a b _" + item.replace(" ", " *") + "_", item.replace("small one", "wide water by the town")]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(1, item, None), (2, "?!", None), (3, "An item about something else. It has an answer too.", None)], ITEMS)
+    got = decontaminate.contaminated_passages(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in got} == {(0, 1, 1.0), (1, 1, 1.0), (2, 1, 1.0)}
+
+
+def test_places_count_words_between_blanks():
+    text = "\u0130 -- don't 'stop' me_now"
+    assert decontaminate.plain(text).split()[-5:] == ["don", "t", "stop", "me", "now"]
+    n = len(decontaminate.plain(text).split())
+    assert [decontaminate.original_place(text, n - k) for k in (5, 4, 3, 2, 1)] == [2, 2, 3, 4, 4]
+
+
 def test_drop_and_empty_tables(spark):
     items, docs, want = made_up()
     extra = CLASHING.count(",") - DOCS.count(",")
