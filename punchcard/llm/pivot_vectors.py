@@ -1,6 +1,8 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-A bounded sample of vectors serves as reference points (pivots). Every vector is
+A bounded sample of vectors serves as reference points (pivots), thinned so that no
+two are close: among interchangeable pivots of a dense group, its members would
+choose almost at random and share too few. Every vector is
 described by its nearest pivots in order, and listed under each of them. Vectors
 of one list that share enough pivots are candidates, and candidates whose cosine
 reaches the threshold are linked. A pair is judged only in the list of its lowest
@@ -25,8 +27,10 @@ from punchcard.llm.components import connected_components
 from punchcard.llm.simhash import spanning_links
 from punchcard.sources.storage import stored
 
-# Fewest and most pivots; in between their number is twice the root of the number of vectors.
+# Fewest and most vectors sampled as pivots; in between their number is twice the root of the number of vectors.
 PIVOTS = (16, 8192)
+# Highest cosine of two pivots.
+APART = 0.7
 # Vectors of one list that are compared in one piece of work.
 TILE = 2048
 
@@ -51,6 +55,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _thinned(x: np.ndarray) -> np.ndarray:
+    """The unit vectors ``x`` without those close to an earlier one that stays."""
+    kept = x[:0]
+    for k in range(0, len(x), 256):
+        some = x[k:k + 256]
+        some = some[~(some @ kept.T > APART).any(1)]
+        near, stays = some @ some.T > APART, np.ones(len(some), bool)
+        for i in range(len(some)):
+            if stays[i]:
+                stays[i + 1:] &= ~near[i, i + 1:]
+        kept = np.concatenate((kept, some[stays]))
+    return kept
+
+
 def _describe(unique: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """rep, copies, vector (unit length, as bytes) and pivots: the nearest ones in order."""
     shared = unique.sparkSession.sparkContext.broadcast(pivots)
@@ -111,7 +129,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, nearest: int = 8, leas
         some = unique.where(F.size("vector") == r["n"])
         wanted = min(PIVOTS[1], max(PIVOTS[0], int(2 * r["count"] ** 0.5)))
         sample = some.orderBy(F.xxhash64("rep"), "rep").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
-        part = _linked(some, _matrix(sample), min(nearest, len(sample)), min(least_shared, len(sample)), cosine)
+        pivots = _thinned(_matrix(sample))
+        part = _linked(some, pivots, min(nearest, len(pivots)), min(least_shared, len(pivots)), cosine)
         judged = part if judged is None else judged.union(part)
     if judged is None:
         return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))

@@ -43,6 +43,16 @@ def test_links_against_all_pairs(spark, monkeypatch, tile):
     assert [got[5000 + i].n_links for i in range(8)] == [0] * 6 + [1, 1] and got[5007].component_id == 5006
 
 
+def test_links_within_a_dense_group(spark):
+    r = np.random.default_rng(7)
+    x = r.normal(size=(4000, 64))
+    x[::3] = x[0] + 0.27 * r.normal(size=x[::3].shape)  # a third of the vectors, at cosines of about 0.93
+    near = brute(x)
+    got = {v.vec_id: v for v in pivot_vectors.near_vectors(spark.createDataFrame([(i, v.tolist(), 1, None, None) for i, v in enumerate(x)], VECTORS)).collect()}
+    found = np.array([got[i].n_links for i in range(len(x))])
+    assert (found <= near.sum(1)).all() and found.sum() >= 0.95 * near.sum()
+
+
 def test_odd_tables(spark):
     assert pivot_vectors.near_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     rows = [(None, [1.0, 0.0], None, None, None), (1, None, None, None, None), (2, [1.0, 0.0], None, None, None), (2, [1.0, 0.0], None, None, None),
