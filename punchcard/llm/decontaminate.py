@@ -24,7 +24,7 @@ from itertools import accumulate, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.llm.text import WORD, word_count, words
@@ -139,6 +139,15 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least_score: float
     question and answer. Where the items are too many for one index of
     ``INDEX_WEIGHTS`` weights, every document is searched against several. Null, empty and repeated items and
     texts are harmless, items without a letter or digit are left out; documents without an id are searched too."""
+    searched = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word long, score double, overlap double")
+    for index in _indexes(items):
+        found = found.union(_searched(searched, index, least_score, least_overlap))
+    return found
+
+
+def _indexes(items: DataFrame) -> Iterator[Index]:
+    """One index, or several where the items are too many for ``INDEX_WEIGHTS`` weights."""
     sentences = F.pandas_udf(lambda text: pd.Series([plain_sentences(t) for t in text], dtype=object), "string")
     named = items.where("text is not null").select(F.col("item_id").cast("long"), sentences(F.col("text").cast("string")).alias("text")).distinct()
     named = stored(named.withColumn("n", word_count(F.col("text"))).where("n > 0"), "benchmark-items")
@@ -147,20 +156,20 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least_score: float
     named = named.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts))))
     terms = named.select("part", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("term"))
     containing = stored(terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")), "benchmark-terms")
-    searched = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word long, score double, overlap double")
     for part in range(parts):
         some = [(r.item_id, words(r.text), answer_place(r.text)) for r in named.where(F.col("part") == part).collect()]
         if some:
             known = containing.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "n").collect()
-            index = build_index(some, {r.term.encode(): r.n for r in known}, n_items, n_words / n_items)
-            found = found.union(_searched(searched, index, least_score, least_overlap))
-    return found
+            yield build_index(some, {r.term.encode(): r.n for r in known}, n_items, n_words / n_items)
+
+
+def _passage(index: Index) -> int:
+    return max(32, max(len(w) for _, w, *_ in index.items))
 
 
 def _searched(docs: DataFrame, index: Index, least_score: float, least_overlap: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    passage = max(32, max(len(w) for _, w, *_ in index.items))
+    passage = _passage(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -176,8 +185,18 @@ def _searched(docs: DataFrame, index: Index, least_score: float, least_overlap:
     return docs.mapInArrow(run, "doc_id long, item_id long, first_word long, score double, overlap double")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+def _holds_item(text: Column, index: Index, least_score: float, least_overlap: float) -> Column:
+    shared, passage = SparkSession.active().sparkContext.broadcast(index), _passage(index)
+
+    @F.pandas_udf("boolean")
+    def held(text: pd.Series) -> pd.Series:
+        return pd.Series([bool(search(words(plain(t)), shared.value, passage, least_score, least_overlap)) for t in text], dtype=bool)
+    return held(text.cast("string"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.7, least_overlap: float = 0.8) -> DataFrame:
     """``docs`` with all its columns, without the documents that hold an item.
-    Documents without an id stay."""
-    gone = contaminated_passages(docs, items, **options).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    Each row is judged by its own text, whatever its id."""
+    for index in _indexes(items):
+        docs = docs.where(~_holds_item(docs["text"], index, least_score, least_overlap))
+    return docs

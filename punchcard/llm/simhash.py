@@ -160,8 +160,11 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with all its columns, without the documents of a group that are
-    not its smallest doc_id. Rows without a doc_id stay."""
-    groups = simhash_groups(docs, shingle, max_bits)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with all its columns and one row of each group: one with its
+    smallest doc_id, or any where none has an id. Rows are told apart by their
+    number in the order of doc_id, so missing and shared ids are harmless."""
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))  # the hash spreads rows of one id
+    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, max_bits)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").drop("_row")

@@ -74,10 +74,12 @@ def test_places_count_words_between_blanks():
 def test_drop_and_empty_tables(spark):
     items, docs, want = made_up()
     extra = CLASHING.count(",") - DOCS.count(",")
-    rows = [(i, t, None, None, 0, *[None] * extra) for i, t in docs.items()] + [(None, items[1], None, None, 0, *[None] * extra)]
+    rows = [(i, t, None, None, 0, *[None] * extra) for i, t in docs.items()] + [(None, t, None, None, 0, *[None] * extra) for t in (items[1], "no item")]
     table, bench = spark.createDataFrame(rows, CLASHING), spark.createDataFrame([(i, t, None) for i, t in items.items()], ITEMS)
     left = decontaminate.drop_contaminated(table, bench)
     assert left.columns == table.columns
-    assert {r.doc_id for r in left.collect()} == {None, *docs} - {d for d, _ in want}
+    kept = left.collect()
+    assert {r.doc_id for r in kept} == {None, *docs} - {d for d, _ in want}
+    assert [r.text for r in kept if r.doc_id is None] == ["no item"]
     assert decontaminate.drop_contaminated(table, bench.limit(0)).count() == len(rows)
     assert decontaminate.contaminated_passages(table.limit(0), bench).count() == 0

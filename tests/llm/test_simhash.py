@@ -67,4 +67,5 @@ def test_empty_table_and_missing_ids(spark):
     assert simhash.simhash_groups(spark.createDataFrame([], DOCS)).count() == 0
     odd = spark.createDataFrame([(None, "a b", None, None, None), (4, "a b", None, None, None), (4, "a b", None, None, None)], DOCS)
     assert [r.component_id for r in simhash.simhash_groups(odd).collect()] == [4, 4, 4]
-    assert simhash.drop_near_duplicates(odd).count() == 3
+    assert [r.doc_id for r in simhash.drop_near_duplicates(odd).collect()] == [4]
+    assert simhash.drop_near_duplicates(odd.where("doc_id is null").union(odd.where("doc_id is null"))).count() == 1
