@@ -86,8 +86,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     estimate = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
     token_totals.commit(table, "arrival", token_totals.inserted(docs.withColumn("_estimate", estimate), version, "_estimate"))
     counts = stored(token_totals.count_tokens(docs, _ranks_file()), "token-counts")
-    guessed = docs.select(F.col("doc_id").alias("_id"), estimate.alias("estimate"))
-    token_totals.commit(table, "exact-counts", token_totals.revised(counts.join(guessed, F.col("doc_id") == F.col("_id")), version, "estimate", "n_tokens"))
-    first = counts.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
-    token_totals.commit(table, "copies", token_totals.deleted(counts.join(first, "text_hash").where("doc_id <> first"), version))
+    token_totals.commit(table, "exact-counts", token_totals.revised(counts.withColumn("estimate", F.ceil(F.col("n_bytes") / 4)), version, "estimate", "n_tokens"))
+    texts = counts.where("text_hash is not null")
+    first = texts.groupBy("text_hash").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "source", "lang", "n_tokens")).alias("first"))
+    token_totals.commit(table, "copies", token_totals.deleted(texts, version).union(token_totals.inserted(first.select("first.*"), version)))
     return token_totals.totals(spark, table)

@@ -22,15 +22,16 @@ SCHEMA = "source string, lang string, tokenizer string, documents long, tokens l
 
 
 def count_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """doc_id, source, lang, text_hash and n_tokens of each row; a null text has no tokens."""
+    """doc_id, source, lang, text_hash, n_bytes and n_tokens of each row; a null text has no bytes and no tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = tokenizer(ranks_file)
         for b in batches:
-            n = pa.array([len(t.encode(x.as_py())) // 2 for x in b.column(4)], pa.int64())
-            yield pa.RecordBatch.from_arrays([*b.columns[:4], n], ["doc_id", "source", "lang", "text_hash", "n_tokens"])
+            n = pa.array([len(t.encode(x.as_py())) // 2 for x in b.column(5)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*b.columns[:5], n], ["doc_id", "source", "lang", "text_hash", "n_bytes", "n_tokens"])
     text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), F.sha2(text, 256), text).mapInArrow(
-        run, "doc_id long, source string, lang string, text_hash string, n_tokens long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), F.sha2(text, 256),
+                       F.coalesce(F.octet_length(text), F.lit(0)).cast("long"), text).mapInArrow(
+        run, "doc_id long, source string, lang string, text_hash string, n_bytes long, n_tokens long")
 
 
 def inserted(counts: DataFrame, version: str, tokens: str = "n_tokens") -> DataFrame:

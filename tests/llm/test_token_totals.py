@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from punchcard.llm import queries
 from punchcard.llm import token_totals as tt
 from punchcard.llm.tokens import Tokenizer
-from tests.llm.samples import CLASHING, documents
+from tests.llm.samples import CLASHING, DOCS, documents
 
 
 def test_totals_follow_the_changes(spark, tmp_path):
@@ -40,3 +41,12 @@ def test_totals_follow_the_changes(spark, tmp_path):
     check()
     with pytest.raises(ValueError):
         tt.commit(table, "../x", tt.inserted(counts, "v1"))
+
+
+def test_exact_counts_of_rows_with_missing_and_shared_ids(spark, tmp_path):
+    t = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = [(None, "one two three"), (None, "a longer text of seven words"), (5, "five"), (5, "another text under the same id"), (6, "five"), (None, "five"), (7, None)]
+    spark.createDataFrame([(i, x, "en", "a", 0) for i, x in texts], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    (got,) = queries.token_counts(spark, str(tmp_path)).collect()
+    kept = {x for _, x in texts}
+    assert (got.documents, got.tokens) == (len(kept), sum(len(t.encoding.encode_ordinary(x or "")) for x in kept))
