@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import balanced_shards, decontaminate, pivot_vectors, repeated_text, simhash, source_mix, token_totals, toxicity, training_order
+from punchcard.llm import (balanced_shards, decontaminate, filter_audit, pivot_vectors, repeated_text, shared_lines, simhash, source_mix,
+                           token_totals, toxicity, training_order)
 from punchcard.sources.storage import new_table_path, stored
 
 
@@ -91,3 +92,15 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     first = texts.groupBy("text_hash").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "source", "lang", "n_tokens")).alias("first"))
     token_totals.commit(table, "copies", token_totals.deleted(texts, version).union(token_totals.inserted(first.select("first.*"), version)))
     return token_totals.totals(spark, table)
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once lines that ten documents or more share are removed."""
+    cut = shared_lines.remove_common_lines(_table(spark, folder, "documents"), min_docs=10, min_chars=1)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language at each place of every order."""
+    counts = filter_audit.failure_counts(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))
+    return filter_audit.filter_interactions(counts)
