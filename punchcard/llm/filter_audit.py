@@ -118,7 +118,8 @@ def failure_counts(spark: SparkSession, path: str, labels: DataFrame, batch_file
     pieces = max(MIN_PIECES, docs.count() // PIECE_DOCS)
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.coalesce(F.col("quality") == 1, F.lit(False))).alias("good"),
                                                                      F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic"))
-    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", batch_files).parquet(path)
+    anywhere = f"{path[:-1]}[{path[-1]}]"  # a stream reads a single file only by a pattern
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", batch_files).parquet(anywhere)
     judged = stream.select(F.col("doc_id").cast("long"), F.coalesce(F.col("lang").cast("string"), F.lit("")), F.col("text").cast("string")).mapInArrow(
         _judge, "high long, low long, doc_id long, part string, failed int")
     rows = judged.join(known, "doc_id", "left").select(*TEXT, "doc_id", "part", "failed", F.coalesce("good", F.lit(False)).alias("good"),

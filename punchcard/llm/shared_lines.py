@@ -5,7 +5,7 @@ by range and sorted by hash, document and position, so one pass over each range
 sees the first occurrence of a line in each document and counts the documents. A
 line so common that it fills several ranges is cut between documents; the counts
 of its ranges are added up. What comes back is one compressed bitmap per document
-that tells which of its lines stay; texts never travel with the lines.
+that tells which of its lines stay. Texts stay where they are stored.
 """
 
 from __future__ import annotations
@@ -22,14 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from punchcard.llm.in_place import PLACE, decisions_in_place, placed
 from punchcard.sources.storage import stored
 
 # Lines gathered before they leave a task.
 BATCH_LINES = 200_000
 LINE = ["high", "low"]
-# A row without a doc_id, or one that shares it, is told apart by its text.
-DOC = ["doc_id", "text_hash"]
-_LINES = pa.schema([(c, pa.int64()) for c in (*LINE, *DOC, "position", "n_lines")])
+_LINES = pa.schema([(c, pa.int64()) for c in (*LINE, "doc_id", *PLACE, "position")])
 _SORTED = pa.schema([*_LINES, ("first", pa.bool_()), ("range", pa.int32())])
 
 
@@ -48,91 +47,89 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for b in batches:
-            for doc_id, text_hash, text in zip(*(b.column(i).to_pylist() for i in range(3))):
+            for doc_id, text, file, row in zip(*(c.to_pylist() for c in b.columns)):
                 keys = [line_key(x) for x in (text or "").split("\n")]
                 at = [i for i, k in enumerate(keys) if len(k.decode("utf-8", "surrogatepass")) >= min_chars]
                 if not at:
                     continue
                 digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(keys[i]) for i in at), ">i8").reshape(-1, 2).astype(np.int64)
                 n = len(at)
-                parts.append(pa.record_batch([pa.array(digests[:, 0]), pa.array(digests[:, 1]), pa.array([doc_id] * n, pa.int64()),
-                                              pa.array([text_hash] * n, pa.int64()), pa.array(at, pa.int64()),
-                                              pa.array([len(keys)] * n, pa.int64())], schema=_LINES))
+                parts.append(pa.record_batch([pa.array(digests[:, 0]), pa.array(digests[:, 1]), *(pa.array([x] * n, pa.int64()) for x in (doc_id, file, row)),
+                                              pa.array(at, pa.int64())], schema=_LINES))
                 held += n
                 if held >= BATCH_LINES:
                     yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
                     parts, held = [], 0
         if parts:
             yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")), F.col("text").cast("string"))
-    return rows.mapInArrow(emit, _ddl(_LINES))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *PLACE).mapInArrow(emit, _ddl(_LINES))
 
 
 def _first_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark the first row of each line and document in a sorted range."""
+    """Mark the first row of each line and document in a sorted range. A row without
+    a doc_id is a document of its own."""
     number, last = TaskContext.get().partitionId(), None
     for b in batches:
         if not b.num_rows:
             continue
-        keys = [b.column(c) for c in (*LINE, *DOC)]
-        filled = np.stack([k.fill_null(0).to_numpy() for k in keys] + [keys[2].is_null().to_numpy(zero_copy_only=False).astype(np.int64)])
+        unnamed = b.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+        keys = np.stack([b.column(c).to_numpy() for c in LINE] + [b.column("doc_id").fill_null(0).to_numpy(), unnamed]
+                        + [np.where(unnamed, b.column(c).to_numpy(), 0) for c in PLACE])
         first = np.ones(b.num_rows, bool)
-        first[1:] = (filled[:, 1:] != filled[:, :-1]).any(axis=0)
-        first[0] = last is None or (filled[:, 0] != last).any()
-        last = filled[:, -1]
+        first[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+        first[0] = last is None or (keys[:, 0] != last).any()
+        last = keys[:, -1]
         yield pa.record_batch([*b.columns, pa.array(first), pa.array(np.full(b.num_rows, number, np.int32))], schema=_SORTED)
 
 
 @F.pandas_udf(T.BinaryType())
-def _bitmap(n_lines: pd.Series, dropped: pd.Series) -> pd.Series:
-    def pack(n: int, gone: np.ndarray) -> bytes:
-        keep = np.ones(n, bool)
+def _bitmap(dropped: pd.Series) -> pd.Series:
+    def pack(gone: np.ndarray) -> bytes:
+        keep = np.ones(gone.max() // 8 * 8 + 8, bool)  # whole bytes
         keep[gone] = False
         return zstandard.compress(np.packbits(keep).tobytes())
-    return pd.Series([pack(n, np.asarray(g, np.int64)) for n, g in zip(n_lines, dropped)], dtype=object)
+    return pd.Series([pack(np.asarray(g, np.int64)) for g in dropped], dtype=object)
 
 
 def unpack_bitmap(keep: bytes, n_lines: int) -> np.ndarray:
-    """One boolean for each line: whether it stays."""
-    return np.unpackbits(np.frombuffer(zstandard.decompress(keep), np.uint8), count=n_lines).astype(bool)
+    """One boolean for each line: whether it stays. Lines beyond the last dropped one do."""
+    bits = np.unpackbits(np.frombuffer(zstandard.decompress(keep), np.uint8))[:n_lines]
+    return np.concatenate((bits.astype(bool), np.ones(n_lines - len(bits), bool)))
 
 
 def line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
-    """Which lines of ``docs`` (doc_id, text) stay once lines found in ``min_docs``
-    documents or more are dropped.
+    """Which lines of ``docs`` (doc_id, text, file and row, see ``placed``) stay once
+    lines found in ``min_docs`` documents or more are dropped.
 
     Lines are compared without ASCII blanks at their ends and without the case of
     A-Z; keys shorter than ``min_chars`` code points are never dropped. All lines
     of a common key go; with ``keep_first`` its first one, in the document with the
-    smallest doc_id, stays. Returns doc_id, text_hash (``xxhash64`` of the text),
-    n_lines, n_dropped and keep (a compressed bitmap, see ``unpack_bitmap``) for
-    each document that loses a line.
+    smallest doc_id, stays. Returns file, row, n_dropped and decision (a compressed
+    bitmap, see ``unpack_bitmap``) for each row that loses a line.
 
-    Rows with the same doc_id and text are one document, all others documents of
-    their own, also those without a doc_id. Null and empty texts have one empty line."""
+    Rows that share a doc_id are one document; each row without one is its own.
+    Null and empty texts have one empty line."""
     lines = stored(_hashed_lines(docs, min_chars), "lines")  # the range partitioner reads its input twice
-    ranges = lines.repartitionByRange(*LINE, *DOC).sortWithinPartitions(*LINE, *DOC, "position")
+    unnamed = F.when(F.col("doc_id").isNull(), F.struct(*PLACE))
+    ranges = lines.repartitionByRange(*LINE, "doc_id", unnamed).sortWithinPartitions(*LINE, "doc_id", *PLACE, "position")
     ranges = stored(ranges.mapInArrow(_first_occurrences, _ddl(_SORTED)), "sorted-lines")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC, "position")
-    parts = ranges.groupBy(*LINE, "range").agg(F.sum(F.col("first").cast("long")).alias("docs"), F.min(place).alias("at"))
+    at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *PLACE, "position")
+    parts = ranges.groupBy(*LINE, "range").agg(F.sum(F.col("first").cast("long")).alias("docs"), F.min(at).alias("at"))
     line = Window.partitionBy(*LINE)
     common = (parts.select(*LINE, "range", F.sum("docs").over(line).alias("docs"), F.min("at").over(line).alias("at"))
               .where(F.col("docs") >= min_docs).select(*LINE, "range", "at"))
     gone = ranges.join(common, [*LINE, "range"])
     if keep_first:
-        gone = gone.where(~place.eqNullSafe(F.col("at")))
-    # Repeated rows give the same positions, which a set holds once.
-    gone = gone.groupBy(*DOC).agg(F.max("n_lines").alias("n_lines"), F.collect_set("position").alias("dropped"))
-    return gone.select(*DOC, "n_lines", F.size("dropped").cast("long").alias("n_dropped"), _bitmap("n_lines", "dropped").alias("keep"))
+        gone = gone.where(~at.eqNullSafe(F.col("at")))
+    gone = gone.groupBy(*PLACE).agg(F.collect_list("position").alias("dropped"))
+    return gone.select(*PLACE, F.size("dropped").cast("long").alias("n_dropped"), _bitmap("dropped").alias("decision"))
 
 
 def remove_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """Apply ``line_bitmaps``: for each row of ``docs`` its doc_id, n_lines,
     n_dropped and kept, the lines that stay, unchanged and joined by line breaks."""
-    masks = stored(line_bitmaps(docs, min_docs, min_chars, keep_first), "line-bitmaps")
-    masks = masks.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "keep")
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows = rows.join(masks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    rows = placed(docs, "doc_id", "text")
+    keep = decisions_in_place(line_bitmaps(rows, min_docs, min_chars, keep_first), docs.count())
 
     @F.pandas_udf("n_lines long, n_dropped long, kept string")
     def cut(text: pd.Series, keep: pd.Series) -> pd.DataFrame:
@@ -142,4 +139,4 @@ def remove_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
             kept = lines if k is None else [lines[i] for i in np.nonzero(unpack_bitmap(k, len(lines)))[0]]
             out.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
         return pd.DataFrame(out, columns=["n_lines", "n_dropped", "kept"])
-    return rows.select("doc_id", cut("text", "keep").alias("cut")).select("doc_id", "cut.*")
+    return rows.select("doc_id", cut(F.col("text").cast("string"), keep("file", "row")).alias("cut")).select("doc_id", "cut.*")

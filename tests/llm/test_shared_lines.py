@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from punchcard.llm import shared_lines
+from punchcard.llm.in_place import placed
 from tests.llm.samples import CLASHING, DOCS, documents
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -19,7 +20,7 @@ def plain(rows, min_docs, min_chars, keep_first):
         for p, x in enumerate((t or "").split("\n")):
             key = x.strip(BLANKS).translate(UPPER)
             if len(key) >= min_chars:
-                seen[key].add((i, t))
+                seen[key].add(i)
                 places[key].append((i, p))
     out = []
     for i, t in rows:
@@ -60,9 +61,9 @@ def test_a_common_line_is_counted_over_all_ranges(spark, monkeypatch):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         docs = spark.createDataFrame([(i, "notice" if i % 3 else f"own {i}", None, None, 0) for i in range(900)], DOCS).repartition(7)
-        masks = shared_lines.line_bitmaps(docs, min_docs=600).collect()
-        assert sorted(r.doc_id for r in masks) == [i for i in range(900) if i % 3]
-        assert shared_lines.line_bitmaps(docs, min_docs=601).isEmpty()
+        left = shared_lines.remove_common_lines(docs, min_docs=600).where("n_dropped = 0")
+        assert sorted(r.doc_id for r in left.collect()) == list(range(0, 900, 3))
+        assert shared_lines.line_bitmaps(placed(docs, "doc_id", "text"), min_docs=601).isEmpty()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
 
@@ -70,8 +71,9 @@ def test_a_common_line_is_counted_over_all_ranges(spark, monkeypatch):
 def test_odd_tables(spark):
     assert shared_lines.remove_common_lines(spark.createDataFrame([], DOCS)).count() == 0
     assert shared_lines.remove_common_lines(documents(spark, schema=CLASHING)).count() == 300
-    # Equal rows are one document; other texts under the same id, or without one, are others.
-    rows = [(1, "a\nb", None, None, 0)] * 3 + [(1, "a", None, None, 0), (None, "a\nc", None, None, 0), (None, "A", None, None, 0)]
-    got = shared_lines.remove_common_lines(spark.createDataFrame(rows, DOCS), min_docs=4).collect()
-    assert sorted((r.doc_id or 0, r.n_dropped, r.kept) for r in got) == [(0, 1, ""), (0, 1, "c"), (1, 1, ""), *[(1, 1, "b")] * 3]
-    assert shared_lines.line_bitmaps(spark.createDataFrame(rows, DOCS), min_docs=5).isEmpty()
+    # Rows that share an id are one document, rows without one are others; each row loses its own lines.
+    rows = [(1, "a\nb", None, None, 0)] * 3 + [(1, "b\na", None, None, 0), (None, "a\nc", None, None, 0), (None, "A", None, None, 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = shared_lines.remove_common_lines(docs, min_docs=3).collect()
+    assert sorted((r.doc_id or 0, r.n_dropped, r.kept) for r in got) == [(0, 1, ""), (0, 1, "c"), *[(1, 1, "b")] * 4]
+    assert shared_lines.line_bitmaps(placed(docs, "doc_id", "text"), min_docs=4).isEmpty()
