@@ -171,8 +171,9 @@ def sequence_swipes(swipes: DataFrame, policy: Policy, dedupe_ids: bool = True,
     Input: swipes with ``employee_id``, ``work_day``, ``id``, ``event_at``,
     ``event_minute``, ``direction``. Adds ``seq`` (1..n by ``event_at`` then
     ``id``), ``day_count`` (n, all types), ``has_next``, ``next_direction``,
-    ``next_minute`` (swipe i+1), ``next_in_minute`` (the first IN after i) and
-    ``prev_out_minute`` (the latest OUT among positions 2..i).
+    ``next_minute`` (swipe i+1), ``next_in_minute`` (the first IN after i),
+    ``prev_out_minute`` (the latest OUT among positions 2..i) and ``busy``, whether
+    the day was split.
 
     ``dedupe_ids`` drops repeated log ids after the shuffle, where copies of a
     row always meet (they sort next to each other, so a ``lag`` finds them);
@@ -250,5 +251,6 @@ def _sequenced(swipes: DataFrame, policy: Policy, dedupe_ids: bool, hot: DataFra
         F.when(chunk_last, F.col("_next_chunk_minute")).otherwise(F.col("_lminute")).alias("next_minute"),
         F.coalesce(F.col("_lnext_in"), F.col("_next_chunk_in")).alias("next_in_minute"),
         F.coalesce(F.col("_lprev_out"), carried_first_out, F.col("_carry_out")).alias("prev_out_minute"),
+        F.lit(hot is not None).alias("busy"),  # a constant, so that a filter on it drops the other days' plan
     )
     return out

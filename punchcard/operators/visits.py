@@ -17,6 +17,8 @@ from punchcard.model import Policy
 from punchcard.operators.swipes import DAY, lead_ignoring_nulls
 
 IN, OUT = 1, 2
+# What a visit takes over from its swipe, where there is such a column.
+CARRIED = ("work_schedule_id", "busy")
 # Lunch-rule bucket of visits without an entry: after all others.
 NO_ENTRY = 2**31 - 1
 
@@ -40,7 +42,7 @@ def pair_visits(seq: DataFrame) -> DataFrame:
     exit_ = (F.when(is_in & next_out, F.col("next_minute"))
              .when(is_in, F.col("next_in_minute"))
              .when(next_out, F.col("next_minute")))
-    keep = [c for c in ("work_schedule_id",) if c in seq.columns]
+    keep = [c for c in CARRIED if c in seq.columns]
     return (seq.select("employee_id", "work_day", "seq", *keep,
                        enter.alias("enter_at"), exit_.alias("exit_at"),
                        ((F.col("day_count") == 1) & is_in).alias("lone"))
@@ -220,13 +222,13 @@ def trailing_exit_rows(seq: DataFrame) -> DataFrame:
     is_out = F.coalesce(F.col("direction") == OUT, F.lit(False))
     # A NULL type is neither IN nor OUT, so it never counts as the OUT after an IN.
     followed = ~is_in | (F.col("has_next") & F.coalesce(F.col("next_direction") == OUT, F.lit(False)))
-    keep = [F.first("work_schedule_id").alias("work_schedule_id")] if "work_schedule_id" in seq.columns else []
+    keep = [c for c in CARRIED if c in seq.columns]
     return (seq.groupBy(*DAY)
             .agg(F.bool_and(followed).alias("_all_followed"),
                  F.max(F.when(is_out & (F.col("seq") >= 2), F.col("event_minute"))).alias("_last_out"),
-                 F.max("seq").alias("_max_seq"), *keep)
+                 F.max("seq").alias("_max_seq"), *(F.first(c).alias(c) for c in keep))
             .where(F.col("_all_followed") & F.col("_last_out").isNotNull())
             .select(*DAY, (F.col("_max_seq") + 1).cast("int").alias("seq"),
-                    *(["work_schedule_id"] if keep else []),
+                    *keep,
                     F.col("_last_out").alias("enter_at"), F.lit(None).cast("timestamp_ntz").alias("exit_at"),
                     F.lit(False).alias("lone")))

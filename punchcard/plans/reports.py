@@ -104,10 +104,10 @@ def swiped(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | Non
 def visit_candidates(t: Tables, policy: Policy, roster: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Candidate visits with schedule, lone-entry closing, clipping and minutes,
     before validity filtering (the lunch rule reads this stage)."""
-    return measured_visits(t, policy, sequenced_swipes(t, policy, roster, counts), counts is not None)
+    return measured_visits(t, policy, sequenced_swipes(t, policy, roster, counts))
 
 
-def measured_visits(t: Tables, policy: Policy, seq: DataFrame, split: bool = False) -> DataFrame:
+def measured_visits(t: Tables, policy: Policy, seq: DataFrame) -> DataFrame:
     """``visit_candidates`` from sequenced swipes that carry ``work_schedule_id``."""
     v = vi.pair_visits(seq)
     if policy.trailing_exit_row:
@@ -123,8 +123,10 @@ def measured_visits(t: Tables, policy: Policy, seq: DataFrame, split: bool = Fal
         v = vi.accrue_live_visits(vi.close_lone_entries(v, policy), policy)
     v = vi.visit_minutes(vi.clip_to_schedule(v, policy))
     if policy.lunch:
-        v = vi.deduct_lunch(v, policy, split=split or hot_days_possible(t, policy))
-    return v
+        # Only days that were split to be sequenced are split again; all others take one pass.
+        v = (vi.deduct_lunch(v.where(~F.col("busy")), policy)
+             .unionByName(vi.deduct_lunch(v.where("busy"), policy, split=True)))
+    return v.drop("busy")
 
 
 def attendance_visits(t: Tables, policy: Policy, roster: DataFrame | None = None,

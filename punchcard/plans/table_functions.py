@@ -15,7 +15,7 @@ means "all"; NULL overrides mean "not overridden". The bodies are plain Spark
 SQL over the eight tables registered as temporary views (``punchcard_<table>``), so Catalyst plans
 them like the DataFrame reports: the period reaches the log scan as a pushed
 range, and pairing is done with window functions over (employee, business
-day).
+day). On large logs, a busy card's day is ordered in chunks of time.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from punchcard.model import Tables
+from punchcard.functions.joins import row_count
+from punchcard.model import Policy, Tables
 
 # Temporary views the function bodies read, one per input table; prefixed so
 # they do not replace views of the caller's own.
@@ -77,7 +78,9 @@ END_OVR = _minutes("end_work_time")
 CLOCK = "coalesce(as_of, CAST(current_timestamp() AS TIMESTAMP_NTZ))"
 
 
-def _roster(employee_filter: str, name_filter: str) -> str:
+def _roster(employee_filter: str, name_filter: str, busy_rows: int | None) -> str:
+    """The CTEs up to ``dealt``: the period's swipes of the roster, dealt out by
+    employee and day. Days with more than ``busy_rows`` swipes are cut into chunks of time."""
     return f"""
 live AS (
   SELECT employee_id, id, position_id, work_schedule_id, start_on
@@ -101,41 +104,86 @@ hrs AS (
         FROM punchcard_work_schedule_day_hour GROUP BY owner_id, day_number)
 ),
 sw AS (
-  SELECT /*+ REPARTITION(employee_id, wd) */ l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir,
+  SELECT l.id, l.employee_id, l.event_at, l.employee_turnstile_log_type_id AS dir,
          CAST(timestampadd(MINUTE, -{CUT}, l.event_at) AS DATE) AS wd,
          make_timestamp_ntz(year(l.event_at), month(l.event_at), day(l.event_at), hour(l.event_at),
                             minute(l.event_at), 0) AS tm,
          r.work_schedule_id
   FROM punchcard_log l JOIN roster r ON r.employee_id = l.employee_id
   WHERE l.event_at >= {_day_at('start_date', CUT)} AND l.event_at < {_day_at('date_add(end_date, 1)', CUT)}
+),{_dealt(busy_rows)}"""
+
+
+def _dealt(busy_rows: int | None) -> str:
+    if busy_rows is None:
+        return """
+dealt AS (SELECT /*+ REPARTITION(employee_id, wd) */ * FROM sw),"""
+    return f"""
+busy AS (
+  SELECT employee_id, wd, greatest(1, CAST(floor({1440 * busy_rows} / count(*)) AS INT)) AS width
+  FROM sw GROUP BY employee_id, wd HAVING count(*) > {busy_rows}
+),
+dealt AS (
+  SELECT /*+ REPARTITION(employee_id, wd, chunk) */ sw.*,
+         coalesce(CAST(floor(timestampdiff(MINUTE, CAST(sw.wd AS TIMESTAMP_NTZ), sw.tm) / b.width) AS INT), -1) AS chunk
+  FROM sw LEFT JOIN busy b ON b.employee_id = sw.employee_id AND b.wd = sw.wd
+),"""
+
+
+# What crosses the edges of a busy day's chunks, from one row for each chunk: the swipes
+# before it, the day's size, the next swipe and IN after it and the latest OUT before it.
+CHUNK_EDGES = """
+chunks AS (
+  SELECT employee_id, wd, chunk, count(*) AS size, min(struct(event_at, id, tm, dir)) AS head,
+         min(CASE WHEN dir = 1 THEN tm END) AS first_in, max(CASE WHEN dir = 2 AND lpos >= 2 THEN tm END) AS tail_out
+  FROM placed WHERE chunk >= 0 GROUP BY employee_id, wd, chunk
+),
+edges AS (
+  SELECT employee_id, wd, chunk, coalesce(sum(size) OVER before, 0) AS skipped, sum(size) OVER (PARTITION BY employee_id, wd) AS day_size,
+         lead(head.dir) OVER day AS after_dir, lead(head.tm) OVER day AS after_tm,
+         lead(first_in) IGNORE NULLS OVER day AS after_in, last(out_tm, true) OVER before AS before_out
+  FROM (SELECT *, coalesce(tail_out, CASE WHEN head.dir = 2 AND lag(size) OVER (PARTITION BY employee_id, wd ORDER BY chunk) > 0
+                                          THEN head.tm END) AS out_tm FROM chunks)
+  WINDOW day AS (PARTITION BY employee_id, wd ORDER BY chunk),
+         before AS (PARTITION BY employee_id, wd ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+num0 AS (
+  SELECT p.*, lpos + coalesce(skipped, 0) AS pos, coalesce(day_size, lsize) AS n, CASE WHEN lpos = lsize THEN after_dir ELSE ldir END AS ndir,
+         CASE WHEN lpos = lsize THEN after_tm ELSE ltm END AS ntm, coalesce(lnext_in, after_in) AS next_in, before_out
+  FROM placed p LEFT JOIN edges e ON e.employee_id = p.employee_id AND e.wd = p.wd AND e.chunk = p.chunk
+),"""
+NO_EDGES = """
+num0 AS (
+  SELECT *, lpos AS pos, lsize AS n, ldir AS ndir, ltm AS ntm, lnext_in AS next_in, CAST(NULL AS TIMESTAMP_NTZ) AS before_out FROM placed
 ),"""
 
 
-def _pipeline(dedupe: bool) -> str:
+def _pipeline(dedupe: bool, busy_rows: int | None) -> str:
     """Sequencing, pairing, closing, clipping and minutes: the CTEs from
     ``once`` (one row per log id) to ``v3`` (candidate visits)."""
-    minute_pick = ("""
+    part = "employee_id, wd" if busy_rows is None else "employee_id, wd, chunk"
+    minute_pick = (f"""
 picked AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id, wd, tm, dir ORDER BY event_at, id) AS k
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part}, tm, dir ORDER BY event_at, id) AS k
                  FROM once) WHERE k = 1
 ),""" if dedupe else """
 picked AS (SELECT * FROM once),""")
     return f"""
 once AS (
-  SELECT * FROM (SELECT *, lag(id) OVER (PARTITION BY employee_id, wd ORDER BY event_at, id) AS prev_id FROM sw)
+  SELECT * FROM (SELECT *, lag(id) OVER (PARTITION BY {part} ORDER BY event_at, id) AS prev_id FROM dealt)
   WHERE prev_id IS NULL OR prev_id <> id
 ),{minute_pick}
-num0 AS (
-  SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY employee_id, wd) AS n,
-         lead(dir) OVER w AS ndir, lead(tm) OVER w AS ntm,
-         lead(CASE WHEN dir = 1 THEN tm END) IGNORE NULLS OVER w AS next_in
+placed AS (
+  SELECT *, row_number() OVER w AS lpos, count(*) OVER (PARTITION BY {part}) AS lsize,
+         lead(dir) OVER w AS ldir, lead(tm) OVER w AS ltm,
+         lead(CASE WHEN dir = 1 THEN tm END) IGNORE NULLS OVER w AS lnext_in
   FROM picked
-  WINDOW w AS (PARTITION BY employee_id, wd ORDER BY event_at, id)
-),
+  WINDOW w AS (PARTITION BY {part} ORDER BY event_at, id)
+),{NO_EDGES if busy_rows is None else CHUNK_EDGES}
 num AS (
-  SELECT *, last(CASE WHEN dir = 2 AND pos >= 2 THEN tm END, true)
-              OVER (PARTITION BY employee_id, wd ORDER BY event_at, id
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_out
+  SELECT *, coalesce(last(CASE WHEN dir = 2 AND pos >= 2 THEN tm END, true)
+              OVER (PARTITION BY {part} ORDER BY event_at, id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), before_out) AS prev_out
   FROM num0
 ),
 v0 AS (
@@ -199,15 +247,17 @@ pos AS (
     WHERE language_id = lang_id AND column_name = 'short_name' GROUP BY owner_id) t ON t.owner_id = j.id
 ),"""
 
-ATTENDANCE_REPORT_SQL = f"""
+
+def attendance_report_sql(busy_rows: int | None = None) -> str:
+    return f"""
 CREATE OR REPLACE TEMPORARY FUNCTION attendance_report(
   start_date DATE, end_date DATE, org_id INT, lang_id INT, start_work_time STRING, end_work_time STRING,
   employee_fullname STRING, office_in_time STRING, office_out_time STRING, calc_night_hour STRING,
   is_late BOOLEAN, as_of TIMESTAMP_NTZ DEFAULT NULL)
 RETURNS TABLE ({SUMMARY_COLUMNS_SQL})
 RETURN
-WITH {_roster('', " AND (employee_fullname IS NULL OR p.full_name ILIKE concat('%', employee_fullname, '%'))")}
-{_pipeline(dedupe=False)}
+WITH {_roster('', " AND (employee_fullname IS NULL OR p.full_name ILIKE concat('%', employee_fullname, '%'))", busy_rows)}
+{_pipeline(False, busy_rows)}
 {POSITIONS_SQL}
 valid AS (
   SELECT *, timestampdiff(MINUTE, en, ex) AS pm, cex - cen AS ps
@@ -247,14 +297,16 @@ SELECT CAST(x.employee_id AS BIGINT), x.employee_name, CAST(x.position_id AS INT
 FROM all_rows x LEFT JOIN pos p ON p.position_id = x.position_id
 """
 
-VISIT_REPORT_SQL = f"""
+
+def visit_report_sql(busy_rows: int | None = None) -> str:
+    return f"""
 CREATE OR REPLACE TEMPORARY FUNCTION visit_report(
   start_date DATE, end_date DATE, org_id INT, emp_id BIGINT, start_work_time STRING, end_work_time STRING,
   office_in_time STRING, office_out_time STRING, calc_night_hour STRING, as_of TIMESTAMP_NTZ DEFAULT NULL)
 RETURNS TABLE ({DETAIL_COLUMNS_SQL})
 RETURN
-WITH {_roster(" AND (emp_id IS NULL OR c.employee_id = emp_id)", "")}
-{_pipeline(dedupe=True)}
+WITH {_roster(" AND (emp_id IS NULL OR c.employee_id = emp_id)", "", busy_rows)}
+{_pipeline(True, busy_rows)}
 visits AS (
   SELECT *, timestampdiff(MINUTE, en, ex) AS pm, cex - cen AS ps
   FROM v3 WHERE en IS NOT NULL AND (ex IS NULL OR ex <> en)
@@ -272,12 +324,15 @@ def register_tables(t: Tables) -> None:
         getattr(t, attr).createOrReplaceTempView(view)
 
 
-def register_table_functions(spark: SparkSession, t: Tables, as_of: dt.datetime | None = None) -> None:
+def register_table_functions(spark: SparkSession, t: Tables, as_of: dt.datetime | None = None,
+                             hot_day_rows: int = Policy.hot_day_rows) -> None:
     """Register the input views and both table functions in the session.
 
     ``as_of`` is the report clock of calls that pass none; without it, it is the
-    time of the call."""
+    time of the call. On a log of more than ``hot_day_rows`` rows the functions look
+    for employee-days that have more swipes than that and order them in chunks of time."""
     register_tables(t)
     clock = CLOCK if as_of is None else f"coalesce(as_of, TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S}')"
-    for function in (ATTENDANCE_REPORT_SQL, VISIT_REPORT_SQL):
-        spark.sql(function.replace(CLOCK, clock))
+    busy_rows = hot_day_rows if row_count(t.log) > hot_day_rows else None
+    for function in (attendance_report_sql, visit_report_sql):
+        spark.sql(function(busy_rows).replace(CLOCK, clock))

@@ -12,6 +12,7 @@ from punchcard import jobs
 from punchcard.plans import analytics as an
 from punchcard.plans import reports
 from punchcard.sources.tables import load_tables
+from tests.helpers import rows
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "SinglePartition")
@@ -66,3 +67,14 @@ def test_swipes_are_shuffled_once(tables, capsys, policy):
     day_shuffles = [args for cols, args in exchanges if "event_at" in cols]
     assert len(day_shuffles) == 1, exchanges
     assert day_shuffles[0].startswith("employee_id") and "work_day" in day_shuffles[0]
+
+
+def test_lunch_splits_busy_days_alone(tables, capsys):
+    """A log that could hold busy days but has none takes one pass; with some, only those are ordered in buckets."""
+    def visits(most):
+        return reports.attendance_visits(tables, jobs.LUNCH_SUMMARY.replace(hot_day_rows=most))
+    largest = reports.sw.day_counts(reports.period_swipes(tables, jobs.LUNCH_SUMMARY)).agg({"_rows": "max"}).first()[0]
+    none, some = plan_text(visits(largest), capsys), plan_text(visits(largest - 1), capsys)
+    assert "_bucket" not in none and "Union" not in none
+    assert "_bucket" in some
+    assert rows(visits(8)) == rows(visits(None))

@@ -35,3 +35,14 @@ def test_attendance_report_lateness_equals_late_summary(spark, sf0001):
     late = spark.sql("SELECT * FROM attendance_report(DATE'2024-01-01', DATE'2024-03-31', NULL, 2, '09:00', NULL, "
                      "NULL, '09:00', '18:00', '07:00', true, TIMESTAMP_NTZ'2024-03-31 23:59:00')")
     assert_same(rows(late), rows(reports.daily_attendance(t, jobs.LATE)), "late")
+
+
+def test_busy_days_are_ordered_in_chunks(spark, sf0001):
+    """With a bound of eight swipes most days are split, and both reports stay as they are."""
+    t = load_tables(spark, sf0001)
+    register_table_functions(spark, t, hot_day_rows=8)
+    one = spark.sql(f"SELECT * FROM visit_report({CALL.format(org='NULL', emp='NULL')})")
+    assert_same(rows(one), rows(reports.visit_detail(t, jobs.DETAIL)), "visits")
+    days = spark.sql("SELECT * FROM attendance_report(DATE'2024-01-01', DATE'2024-03-31', NULL, 2, NULL, NULL, "
+                     "NULL, '09:00', '18:00', '07:00', false, TIMESTAMP_NTZ'2024-03-31 23:59:00')")
+    assert_same(rows(days), rows(reports.daily_attendance(t, jobs.STANDARD)), "days")
