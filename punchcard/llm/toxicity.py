@@ -63,11 +63,12 @@ def segments(stem: list[str], model: Model) -> list[tuple[int, int, float]]:
 
     Only words of positive score can start or end a segment; the words between
     them count through their number. Each candidate remembers the running total
-    before and after it; a new one absorbs earlier ones that it outscores."""
+    before and after it, and the last candidate that started from a lower total. A new
+    one absorbs those back to that candidate if it outscores it. Where none started
+    lower, all so far are final."""
     got = word_scores(stem, model)
-    if not any(got):
-        return []
-    found: list[tuple[int, int, float, float]] = []
+    final: list[tuple[int, int, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for i in [i for i, s in enumerate(got) if s]:
         total -= model.gap * (i - last)
@@ -77,15 +78,18 @@ def segments(stem: list[str], model: Model) -> list[tuple[int, int, float]]:
         j = len(found) - 1
         while j >= 0:
             if found[j][2] >= before:  # rose from no lower a level
-                j -= 1
+                j = found[j][4]
             elif found[j][3] < total:  # extends that segment
-                start, before = found[j][0], found[j][2]
+                start, before, lower = found[j][0], found[j][2], found[j][4]
                 del found[j:]
-                j = len(found) - 1
+                j = lower
             else:
                 break
-        found.append((start, last, before, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+        if j < 0:
+            final += [(a, b, high - low) for a, b, low, high, _ in found]
+            found = []
+        found.append((start, last, before, total, j))
+    return final + [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def surprise(score, n_words, model: Model):
@@ -187,7 +191,8 @@ def _scorer(model: Model):
             found.append(segments(s, model))
         best = np.array([max((x[2] for x in f), default=0.0) for f in found], float)
         p = _probability(surprise(best, np.array(n, float), model), model)
-        spans = [[{"start": a, "end": b, "score": s} for a, b, s in f if surprise(s, k, model) > 0] for f, k in zip(found, n)]
+        least = np.log(model.size * np.maximum(n, 1)) / model.rate  # a higher score is a surprise at this length
+        spans = [[{"start": a, "end": b, "score": s} for a, b, s in f if s > m] for f, m in zip(found, least.tolist())]
         return pd.DataFrame({"n_words": n, "best": best, "score": p, "segments": spans})
     return score
 

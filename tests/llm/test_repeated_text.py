@@ -40,3 +40,10 @@ def test_odd_tables(spark):
     odd = spark.createDataFrame([(None, t, None, None, 0), (2, t, None, None, 0), (2, t, None, None, 0), (3, t, None, None, 0)], DOCS)
     got = sorted((r.doc_id or 0, r.n_removed) for r in repeated_text.remove_repeated_text(odd).collect())
     assert got == [(0, 0), (2, 0), (2, 0), (3, 20)]
+
+
+def test_rows_that_share_an_id_lose_their_own_words(spark):
+    common, other = " ".join(map(str, range(20))), " ".join(map(str, range(100, 125)))
+    rows = [(1, common, None, None, 0), (2, other, None, None, 0), (2, "x " + common, None, None, 0)]
+    got = repeated_text.remove_repeated_text(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept) for r in got) == [(1, 0, common), (2, 0, other), (2, 20, "x")]

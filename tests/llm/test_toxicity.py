@@ -85,3 +85,10 @@ def test_the_sample_of_labels_is_bounded(spark, monkeypatch):
     assert 850 <= toxicity.labelled_texts(docs, labels).count() <= 1000
     few = toxicity.labelled_texts(docs, labels.where("doc_id < 500 or doc_id is null")).collect()
     assert len(few) == 500 and all(int(r.text.split()[1]) % 2 == r.toxic for r in few)
+
+
+def test_long_texts_take_linear_time():
+    """A falling total keeps no earlier candidate; walking back over all of them would take hours."""
+    model = Model({"bad": 1.0}, gap=0.5)
+    assert len(segments(["bad", "ok", "ok", "ok"] * 250_000, model)) == 250_000
+    assert len(segments((["bad"] * 3 + ["ok"] * 4) * 100_000, model)) == 1
