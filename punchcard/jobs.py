@@ -28,6 +28,7 @@ from punchcard.plans import analytics as an
 from punchcard.plans import publishing as pub
 from punchcard.plans import reports
 from punchcard.plans import table_functions as tf
+from punchcard.plans import workforce as wf
 from punchcard.sources import ingest
 from punchcard.sources.storage import table_home
 from punchcard.sources.tables import load_tables, read_table, table_path
@@ -516,6 +517,46 @@ def late_swipe_impact(spark: SparkSession, folder: str) -> DataFrame:
     return an.late_swipe_impact(before, after, late_counts)
 
 
+# ------------------------------------------------------------------ planning
+
+def assignment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless history of the position and schedule that each employee held."""
+    return wf.assignment_timeline(_tables(spark, folder).employee_manage)
+
+
+def rolling_hours_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Times at which employees had worked over 48 hours within seven days."""
+    return wf.rolling_hours_limit(reports.attendance_visits(_tables(spark, folder), STANDARD))
+
+
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest number of employees on site per organization and date, and when."""
+    t = _tables(spark, folder)
+    return wf.peak_occupancy(reports.attendance_visits(t, STANDARD), t.employee)
+
+
+def period_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate employees per organization and week, month and quarter, from stored daily summaries."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "period_headcount")
+    wf.store_headcounts(_known_swipes(t.log, STANDARD.cutoff), t.employee, home)
+    return wf.period_headcount(spark, home, PERIOD_START, PERIOD_END)
+
+
+FORECAST_FROM = dt.date(2024, 3, 11)
+
+
+def expected_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of the employees on site for next week, and for three weeks that test it."""
+    t = _tables(spark, folder)
+    return wf.expected_headcount(_known_swipes(t.log, STANDARD.cutoff), t.employee, FORECAST_FROM, PERIOD_END)
+
+
+def unusual_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals far from the employee's own habit of the last four weeks."""
+    return wf.unusual_arrivals(_known_swipes(_log(spark, folder), tc.clock("05:00")))
+
+
 # ------------------------------------------------------------ stored tables
 
 MERGE_FROM = dt.datetime(2024, 3, 1)

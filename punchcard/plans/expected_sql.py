@@ -714,6 +714,52 @@ SELECT CAST(r.organization_id AS INTEGER) AS organization_id, CAST(h AS DATE) AS
        CAST(hour(h) AS INTEGER) AS hour, CAST(count(DISTINCT h.employee_id) AS BIGINT) AS on_site
 FROM hours h JOIN roster r ON r.employee_id = h.employee_id GROUP BY ALL"""
 
+PEAK_OCCUPANCY = attendance_sql(STANDARD) + """
+minutes AS (
+    SELECT DISTINCT employee_id, unnest(generate_series(en, ex - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS m FROM valid WHERE ex > en
+),
+present AS (
+    SELECT e.organization_id, CAST(m AS DATE) AS d, m, count(*) AS n FROM minutes JOIN employee e ON e.id = employee_id GROUP BY ALL
+),
+peaks AS (SELECT *, max(n) OVER (PARTITION BY organization_id, d) AS peak FROM present)
+SELECT CAST(organization_id AS INTEGER) AS organization_id, d AS date, CAST(peak AS BIGINT) AS peak, min(m) AS peak_at,
+       CAST(count(*) AS BIGINT) AS peak_minutes
+FROM peaks WHERE n = peak GROUP BY ALL"""
+
+UNUSUAL_ARRIVALS = """
+WITH a AS (
+    SELECT employee_id, CAST(event_at - INTERVAL 5 HOUR AS DATE) AS d, date_trunc('minute', min(event_at)) AS came,
+           CAST(date_diff('minute', CAST(d AS TIMESTAMP), came) AS DOUBLE) AS m
+    FROM employee_turnstile_log WHERE employee_id IS NOT NULL AND employee_turnstile_log_type_id = 1 GROUP BY employee_id, d
+),
+h AS (
+    SELECT a.employee_id, a.d, a.came, a.m, list(b.m) AS past, median(b.m) AS usual
+    FROM a JOIN a b ON b.employee_id = a.employee_id AND b.d < a.d AND b.d >= a.d - 28 GROUP BY ALL HAVING count(*) >= 10
+),
+s AS (SELECT *, list_median(list_transform(past, lambda x: abs(x - usual))) AS spread, m - usual AS deviation FROM h)
+SELECT employee_id, d AS work_day, came AS arrived_at, usual AS usual_minute, spread, deviation
+FROM s WHERE abs(deviation) > 30 AND abs(deviation) > 5 * spread"""
+
+ASSIGNMENT_TIMELINE = """
+WITH a AS (
+    SELECT DISTINCT *, coalesce(end_on, DATE '2200-01-01') AS until FROM employee_manage
+    WHERE is_deleted = false AND (end_on IS NULL OR end_on > start_on)
+),
+cuts AS (SELECT employee_id, start_on AS d FROM a UNION SELECT employee_id, until FROM a),
+steps AS (SELECT employee_id, d, lead(d) OVER (PARTITION BY employee_id ORDER BY d) AS next_d FROM cuts),
+held AS (
+    SELECT s.*, (SELECT max({'s': a.start_on, 'p': a.position_id, 'w': a.work_schedule_id}) FROM a
+                 WHERE a.employee_id = s.employee_id AND a.start_on <= s.d AND a.until > s.d) AS best
+    FROM steps s WHERE next_d IS NOT NULL
+),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY d)
+              - row_number() OVER (PARTITION BY employee_id, best.p, best.w ORDER BY d) AS run FROM held
+)
+SELECT employee_id, min(d) AS valid_from, nullif(max(next_d), DATE '2200-01-01') AS valid_to,
+       CAST(best.p AS INTEGER) AS position_id, CAST(best.w AS INTEGER) AS work_schedule_id
+FROM runs GROUP BY employee_id, best.p, best.w, run"""
+
 EMPLOYEE_DIRECTORY = "WITH " + roster_sql(STANDARD) + """
 x AS (SELECT 1)
 SELECT CAST(r.employee_id AS BIGINT) AS employee_id, r.employee_name, CAST(r.organization_id AS INTEGER) AS organization_id,
@@ -818,6 +864,9 @@ QUERIES: dict[str, str] = {
     "swipe_pattern_profile": SWIPE_PATTERN_PROFILE,
     "hourly_on_site_count": HOURLY_ON_SITE_COUNT,
     "employee_directory": EMPLOYEE_DIRECTORY,
+    "peak_occupancy": PEAK_OCCUPANCY,
+    "unusual_arrivals": UNUSUAL_ARRIVALS,
+    "assignment_timeline": ASSIGNMENT_TIMELINE,
     "swipe_log_ingest": SWIPE_LOG_INGEST,
     "swipe_quarantine": SWIPE_QUARANTINE,
     "swipe_log_merge": SWIPE_LOG_INGEST,
