@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.llm.in_place import PLACE, decisions_in_place, placed
+from punchcard.llm.in_place import PLACE, placed, store_decisions
 from punchcard.llm.text import word_count, words
 
 # Phrases gathered before they are dealt to blocks, and phrases of one block.
@@ -192,12 +192,12 @@ def remove_repeated_text(docs: DataFrame, length: int = 13) -> DataFrame:
     Rows that share a doc_id don't repeat each other, and each loses its own words."""
     rows = placed(docs, "doc_id", "text")
     size = rows.agg(F.count(F.lit(1)), F.sum(word_count(F.col("text")))).first()
-    positions = decisions_in_place(repeated_phrases(rows.where("doc_id is not null"), length, size[1] or 0), size[0])
+    found = store_decisions(repeated_phrases(rows.where("doc_id is not null"), length, size[1] or 0), size[0])
 
     @F.pandas_udf("n_words long, n_removed long, spans array<struct<start:long,end:long>>, kept string")
-    def cut(text: pd.Series, positions: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, file: pd.Series, row: pd.Series) -> pd.DataFrame:
         out = []
-        for t, packed in zip(text, positions):
+        for t, packed in zip(text, found.find(file, row)):
             w = words(t)
             spans = factors(np.cumsum(_unpack(packed, np.uint32)), length).tolist() if packed is not None else []
             kept, at = [], 0
@@ -207,6 +207,6 @@ def remove_repeated_text(docs: DataFrame, length: int = 13) -> DataFrame:
             kept += w[at:]
             out.append((len(w), len(w) - len(kept), [{"start": a, "end": b} for a, b in spans], b" ".join(kept).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "spans", "kept"])
-    return rows.select("doc_id", cut(F.col("text").cast("string"), positions("file", "row")).alias("cut")).select("doc_id", "cut.*")
+    return rows.select("doc_id", cut(F.col("text").cast("string"), *PLACE).alias("cut")).select("doc_id", "cut.*")
 
 

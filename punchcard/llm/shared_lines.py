@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punchcard.llm.in_place import PLACE, decisions_in_place, placed
+from punchcard.llm.in_place import PLACE, placed, store_decisions
 from punchcard.sources.storage import stored
 
 # Lines gathered before they leave a task.
@@ -129,14 +129,14 @@ def remove_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     """Apply ``line_bitmaps``: for each row of ``docs`` its doc_id, n_lines,
     n_dropped and kept, the lines that stay, unchanged and joined by line breaks."""
     rows = placed(docs, "doc_id", "text")
-    keep = decisions_in_place(line_bitmaps(rows, min_docs, min_chars, keep_first), docs.count())
+    bitmaps = store_decisions(line_bitmaps(rows, min_docs, min_chars, keep_first), docs.count())
 
     @F.pandas_udf("n_lines long, n_dropped long, kept string")
-    def cut(text: pd.Series, keep: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, file: pd.Series, row: pd.Series) -> pd.DataFrame:
         out = []
-        for t, k in zip(text, keep):
+        for t, k in zip(text, bitmaps.find(file, row)):
             lines = (t or "").split("\n")
             kept = lines if k is None else [lines[i] for i in np.nonzero(unpack_bitmap(k, len(lines)))[0]]
             out.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
         return pd.DataFrame(out, columns=["n_lines", "n_dropped", "kept"])
-    return rows.select("doc_id", cut(F.col("text").cast("string"), keep("file", "row")).alias("cut")).select("doc_id", "cut.*")
+    return rows.select("doc_id", cut(F.col("text").cast("string"), *PLACE).alias("cut")).select("doc_id", "cut.*")
