@@ -740,6 +740,19 @@ s AS (SELECT *, list_median(list_transform(past, lambda x: abs(x - usual))) AS s
 SELECT employee_id, d AS work_day, came AS arrived_at, usual AS usual_minute, spread, deviation
 FROM s WHERE abs(deviation) > 30 AND abs(deviation) > 5 * spread"""
 
+OVERSTAY_ALERTS = """
+WITH s AS (
+    SELECT DISTINCT id, employee_id AS e, event_at AS at_, employee_turnstile_log_type_id AS dir FROM employee_turnstile_log
+    WHERE employee_id IS NOT NULL AND employee_turnstile_log_type_id IN (1, 2)
+),
+p AS (SELECT *, lag(dir) OVER w AS was, lag(at_) OVER w AS before FROM s WINDOW w AS (PARTITION BY e ORDER BY at_, id)),
+outs AS (SELECT e, id, at_ FROM s WHERE dir = 2)
+SELECT DISTINCT e AS employee_id, at_ AS entered_at, at_ + INTERVAL 14 HOUR AS alert_at FROM p
+WHERE dir = 1 AND (was IS NULL OR was = 2 OR before < at_ - INTERVAL 14 HOUR)
+  AND at_ + INTERVAL 14 HOUR <= (SELECT max(event_at) FROM employee_turnstile_log)
+  AND NOT EXISTS (SELECT 1 FROM outs o WHERE o.e = p.e AND o.at_ <= p.at_ + INTERVAL 14 HOUR
+                  AND (o.at_ > p.at_ OR (o.at_ = p.at_ AND o.id > p.id)))"""
+
 ASSIGNMENT_TIMELINE = """
 WITH a AS (
     SELECT DISTINCT *, coalesce(end_on, DATE '2200-01-01') AS until FROM employee_manage
@@ -865,6 +878,8 @@ QUERIES: dict[str, str] = {
     "hourly_on_site_count": HOURLY_ON_SITE_COUNT,
     "employee_directory": EMPLOYEE_DIRECTORY,
     "peak_occupancy": PEAK_OCCUPANCY,
+    "swipe_table_compaction": SWIPE_LOG_INGEST,
+    "overstay_alerts": OVERSTAY_ALERTS,
     "unusual_arrivals": UNUSUAL_ARRIVALS,
     "assignment_timeline": ASSIGNMENT_TIMELINE,
     "swipe_log_ingest": SWIPE_LOG_INGEST,

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from punchcard.functions import timecols as tc
 from punchcard.model import Policy
@@ -29,6 +29,7 @@ from punchcard.operators import visits as vi
 from punchcard.operators.summary import summarize_days
 from punchcard.sources import ingest
 from punchcard.sources.tables import LOG_SCHEMA
+from punchcard.streaming.compaction import batch_rows, compact
 
 LATENESS = "4 days"
 LATENESS_DAYS = 4
@@ -65,8 +66,8 @@ def _not_stored(rows: DataFrame, path: str, partition_col: str, batch_id: int) -
     Copies of a row share its day, so only the touched days are read. What an
     interrupted attempt at this batch left is not counted as stored."""
     fresh = rows.dropDuplicates(["id"])
-    schema = StructType([rows.schema["id"], rows.schema[partition_col], StructField("batch_id", LongType())])
-    stored = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    schema = StructType([rows.schema["id"], rows.schema[partition_col]])
+    stored = batch_rows(rows.sparkSession, path, schema, partition_col).where(F.col("batch_id") < batch_id)
     days = F.broadcast(fresh.select(partition_col).distinct())  # a row for each calendar day
     return fresh.join(stored.join(days, partition_col, "left_semi").select("id"), "id", "left_anti")
 
@@ -113,7 +114,18 @@ def ingest_stream(spark: SparkSession, landing: str, employees: DataFrame, cutof
 
 
 def read_streamed_swipes(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(ingest.SWIPE_SCHEMA).parquet(table_path).select(*ingest.SWIPE_COLUMNS)
+    """The clean swipe table as it stands, whether its days are merged or not."""
+    return batch_rows(spark, table_path, ingest.SWIPE_SCHEMA).select(*ingest.SWIPE_COLUMNS)
+
+
+def compact_swipes(spark: SparkSession, table_path: str, cutoff: int) -> int:
+    """Merge the small files of the business days that ended more than four days before
+    the latest loaded row. Readers and the stream may go on meanwhile."""
+    latest = spark.read.schema(ingest.SWIPE_SCHEMA).parquet(table_path).agg(F.max("loaded_at")).first()[0]
+    if latest is None:
+        return 0
+    ended = tc.day_at_minute(F.date_add("work_day", 1 + LATENESS_DAYS), cutoff)
+    return compact(spark, table_path, ingest.SWIPE_SCHEMA, ended < tc.ntz_literal(latest))
 
 
 # ----------------------------------------------------------- live presence
@@ -231,3 +243,75 @@ def read_daily_minutes(spark: SparkSession, output_path: str) -> DataFrame:
     return (spark.read.parquet(output_path).withColumn("work_day", F.col("work_day").cast("date"))
             .select("employee_id", "work_day", F.col("period_minute").cast("int"), "enter_count",
                     "first_enter_at", "last_exit_at"))
+
+
+# ---------------------------------------------------------------- overstays
+
+OVERSTAY_ROWS = "employee_id long, entered_at timestamp_ntz, alert_at timestamp_ntz, entered_on date"
+
+
+def overstays(swipes: DataFrame, hours: int, clock: dt.datetime) -> DataFrame:
+    """Stays without an OUT within ``hours`` that had lasted so long at ``clock``.
+
+    ``swipes`` are INs and OUTs (id, employee_id, event_at, direction). A stay begins at
+    an IN after an OUT, or after ``hours`` without a swipe. Swipes are ordered within one
+    hour at a time; the swipe before an hour and the OUT after it come from a summary with
+    one row per card and hour, so a busy card never fills a task."""
+    part, order = ["employee_id", "_hour"], "event_at, id"
+    s = swipes.withColumn("_hour", tc.truncate_to_hour("event_at")).withColumn("_out", F.when(F.col("direction") == 2, F.col("event_at")))
+    swipe = F.struct("event_at", "id", "direction")
+    hourly = Window.partitionBy("employee_id").orderBy("_hour")
+    sums = s.groupBy(*part).agg(F.max(swipe).alias("_last"), F.min("_out").alias("_first_out"))
+    sums = sums.select(*part, F.lag("_last").over(hourly).alias("_before"), sw.lead_ignoring_nulls("_first_out", "_hour", ["employee_id"]).alias("_out_after"))
+    s = (s.withColumn("_previous", F.lag(swipe).over(Window.partitionBy(*part).orderBy("event_at", "id")))
+         .withColumn("_next_out", sw.lead_ignoring_nulls("_out", order, part)).join(sums, part))
+    previous, out = F.coalesce("_previous", "_before"), F.coalesce("_next_out", "_out_after")
+    alert_at = tc.shift_minutes("event_at", hours * 60)
+    begins = previous.isNull() | (previous["direction"] == 2) | (tc.shift_minutes(previous["event_at"], hours * 60) < F.col("event_at"))
+    return (s.where((F.col("direction") == 1) & begins & F.coalesce(out > alert_at, F.lit(True)) & (alert_at <= tc.ntz_literal(clock)))
+            .select("employee_id", F.col("event_at").alias("entered_at"), alert_at.alias("alert_at")).distinct())
+
+
+def _clock(stored: DataFrame) -> dt.datetime | None:
+    """The latest swipe: it lies in the last of the folders by date."""
+    last = stored.agg(F.max("event_day")).first()[0]
+    return last and stored.where(F.col("event_day") == tc.date_literal(last)).agg(F.max("event_at")).first()[0]
+
+
+def overstay_stream(spark: SparkSession, landing: str, swipes_path: str, alerts_path: str, checkpoint: str, hours: int = 14,
+                    available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep the alerts about cards that entered and did not leave for ``hours`` (24 at most).
+
+    Each batch works out anew the dates that its swipes touch and those on which stays came
+    due since the last one. A date's alerts are replaced as a whole, which withdraws those
+    that a late row disproves. A date without alerts keeps a row without a card, so that
+    there is something to replace the old ones."""
+    schema = "id long, employee_id long, event_at timestamp_ntz, direction int, event_day date"
+    _create(spark, swipes_path, schema, "event_day")
+    rows = read_log_stream(spark, landing, files_per_batch)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        inout = batch.where(F.col("employee_id").isNotNull() & F.col("employee_turnstile_log_type_id").isin(1, 2)).select(
+            "id", "employee_id", "event_at", F.col("employee_turnstile_log_type_id").alias("direction"), F.col("event_at").cast("date").alias("event_day"))
+        others = batch.agg(F.max("event_at")).first()[0]  # the log's clock counts every row
+        _replace_batch(_not_stored(inout, swipes_path, "event_day", batch_id), swipes_path, "event_day", batch_id)
+        stored = spark.read.schema(f"{schema}, batch_id long").parquet(swipes_path).where(F.col("batch_id") <= batch_id)
+        before = _clock(stored.where(F.col("batch_id") < batch_id))
+        clock = max(filter(None, (_clock(stored), others)), default=None)
+        if clock is None:
+            return
+        touched = {r[0] + dt.timedelta(days=i) for r in stored.where(F.col("batch_id") == batch_id).select("event_day").distinct().collect() for i in (-1, 0, 1)}
+        due = (before or clock).date() - dt.timedelta(days=2)
+        days = sorted(touched | {due + dt.timedelta(days=i) for i in range((clock.date() - due).days + 1)})
+        near = {d + dt.timedelta(days=i) for d in days for i in (-1, 0, 1)}
+        found = overstays(stored.where(F.col("event_day").isin(near)), hours, clock).withColumn("entered_on", F.col("entered_at").cast("date"))
+        marks = spark.createDataFrame([(None, None, None, d) for d in days], OVERSTAY_ROWS)
+        (found.where(F.col("entered_on").isin(days)).unionByName(marks).repartition("entered_on")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entered_on").parquet(alerts_path))
+
+    return _run(rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+
+
+def read_overstays(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts as they stand."""
+    return spark.read.schema(OVERSTAY_ROWS).parquet(alerts_path).where("employee_id is not null").drop("entered_on")
