@@ -293,18 +293,21 @@ def overstay_stream(spark: SparkSession, landing: str, swipes_path: str, alerts_
     def sink(batch: DataFrame, batch_id: int) -> None:
         inout = batch.where(F.col("employee_id").isNotNull() & F.col("employee_turnstile_log_type_id").isin(1, 2)).select(
             "id", "employee_id", "event_at", F.col("employee_turnstile_log_type_id").alias("direction"), F.col("event_at").cast("date").alias("event_day"))
-        others = batch.agg(F.max("event_at")).first()[0]  # the log's clock counts every row
+        # The log's clock counts every row, so the latest one is kept too, without a card.
+        latest = batch.agg(F.max("event_at").alias("event_at")).where("event_at is not null").select(
+            F.lit(None).cast("long").alias("id"), F.lit(None).cast("long").alias("employee_id"), "event_at", F.lit(0).alias("direction"),
+            F.col("event_at").cast("date").alias("event_day"))
+        inout = inout.unionByName(latest)
         _replace_batch(_not_stored(inout, swipes_path, "event_day", batch_id), swipes_path, "event_day", batch_id)
         stored = spark.read.schema(f"{schema}, batch_id long").parquet(swipes_path).where(F.col("batch_id") <= batch_id)
-        before = _clock(stored.where(F.col("batch_id") < batch_id))
-        clock = max(filter(None, (_clock(stored), others)), default=None)
+        before, clock = _clock(stored.where(F.col("batch_id") < batch_id)), _clock(stored)
         if clock is None:
             return
         touched = {r[0] + dt.timedelta(days=i) for r in stored.where(F.col("batch_id") == batch_id).select("event_day").distinct().collect() for i in (-1, 0, 1)}
         due = (before or clock).date() - dt.timedelta(days=2)
         days = sorted(touched | {due + dt.timedelta(days=i) for i in range((clock.date() - due).days + 1)})
         near = {d + dt.timedelta(days=i) for d in days for i in (-1, 0, 1)}
-        found = overstays(stored.where(F.col("event_day").isin(near)), hours, clock).withColumn("entered_on", F.col("entered_at").cast("date"))
+        found = overstays(stored.where(F.col("employee_id").isNotNull() & F.col("event_day").isin(near)), hours, clock).withColumn("entered_on", F.col("entered_at").cast("date"))
         marks = spark.createDataFrame([(None, None, None, d) for d in days], OVERSTAY_ROWS)
         (found.where(F.col("entered_on").isin(days)).unionByName(marks).repartition("entered_on")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entered_on").parquet(alerts_path))
