@@ -25,12 +25,13 @@ from punchcard.operators import swipes as sw
 from punchcard.operators import visits as vi
 from punchcard.operators import summary as sm
 from punchcard.plans import analytics as an
+from punchcard.plans import payroll
 from punchcard.plans import publishing as pub
 from punchcard.plans import reports
 from punchcard.plans import table_functions as tf
 from punchcard.plans import workforce as wf
 from punchcard.sources import ingest
-from punchcard.sources.storage import table_home
+from punchcard.sources.storage import new_table_path, table_home
 from punchcard.sources.tables import load_tables, read_table, table_path
 
 PERIOD_START = dt.date(2024, 1, 1)
@@ -626,6 +627,19 @@ def monthly_timesheet(spark: SparkSession, folder: str) -> DataFrame:
     return pub.publish_timesheet(pub.monthly_timesheet(_tables(spark, folder), STANDARD), table_home(spark, "monthly_timesheet"))
 
 
+PAYROLL_RUNS = [dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 4, 8)]
+
+
+def monthly_totals_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed changes of the monthly totals that each payroll run posted, in a table
+    of this call's own; the last run takes all that is left."""
+    t = _tables(spark, folder)
+    home = new_table_path(spark, "monthly-changes")
+    for run_on in PAYROLL_RUNS:
+        payroll.post_monthly_changes(t, STANDARD, run_on, home, take_rest=run_on == PAYROLL_RUNS[-1])
+    return payroll.read_monthly_changes(spark, home)
+
+
 def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Directory of roster employees, replaced on every run."""
     t = _tables(spark, folder)

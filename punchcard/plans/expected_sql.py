@@ -526,6 +526,32 @@ SELECT CAST(employee_id AS BIGINT) AS employee_id, strftime(wd, '%Y-%m') AS mont
        CAST(sum(ps) AS BIGINT) AS period_minute_schedule
 FROM days GROUP BY ALL"""
 
+
+
+def _monthly_totals_before(moment: str) -> str:
+    return MONTHLY_EMPLOYEE_TOTALS.replace(_DAYS, attendance_sql(replace(STANDARD, log_filter=f"l.loaded_at < TIMESTAMP '{moment}'")) + _days_sql() + ",")
+
+
+# Totals after each run; their differences from run to run are the changes.
+MONTHLY_TOTALS_FROM_CHANGES = f"""
+WITH after_run AS (
+    SELECT DATE '2024-02-01' AS run_on, * FROM ({_monthly_totals_before('2024-02-01')})
+    UNION ALL SELECT DATE '2024-03-01', * FROM ({_monthly_totals_before('2024-03-01')})
+    UNION ALL SELECT DATE '2024-04-01', * FROM ({_monthly_totals_before('2024-04-01')})
+    UNION ALL SELECT DATE '2024-04-08', * FROM ({MONTHLY_EMPLOYEE_TOTALS})
+),
+grid AS (
+    SELECT r.run_on, k.employee_id, k.month, coalesce(a.days_present, 0) AS d, coalesce(a.period_minute, 0) AS m,
+           coalesce(a.period_minute_schedule, 0) AS s
+    FROM (SELECT DISTINCT run_on FROM after_run) r CROSS JOIN (SELECT DISTINCT employee_id, month FROM after_run) k
+    LEFT JOIN after_run a ON a.run_on = r.run_on AND a.employee_id = k.employee_id AND a.month = k.month
+)
+SELECT run_on, employee_id, month, d - lag(d, 1, 0) OVER w AS days_change, m - lag(m, 1, 0) OVER w AS minute_change,
+       s - lag(s, 1, 0) OVER w AS minute_schedule_change
+FROM grid
+WINDOW w AS (PARTITION BY employee_id, month ORDER BY run_on)
+QUALIFY days_change <> 0 OR minute_change <> 0 OR minute_schedule_change <> 0"""
+
 WEEKLY_HOURS_BY_EMPLOYEE = _DAYS + """
 x AS (SELECT 1)
 SELECT CAST(employee_id AS BIGINT) AS employee_id, strftime(wd, '%G-W%V') AS iso_week,
@@ -858,6 +884,7 @@ FROM employee_turnstile_log GROUP BY ALL"""
 QUERIES: dict[str, str] = {
     "gate_traffic_profile": GATE_TRAFFIC_PROFILE,
     "monthly_employee_totals": MONTHLY_EMPLOYEE_TOTALS,
+    "monthly_totals_from_changes": MONTHLY_TOTALS_FROM_CHANGES,
     "weekly_hours_by_employee": WEEKLY_HOURS_BY_EMPLOYEE,
     "overtime_minutes": OVERTIME_MINUTES,
     "early_departure_days": EARLY_DEPARTURE_DAYS,
