@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -31,9 +33,9 @@ def made_up(n_items=60, seed=3):
     return items, docs, want
 
 
-@pytest.mark.parametrize("index_weights", [1 << 26, 2000])
-def test_finds_planted_items_alone(spark, monkeypatch, index_weights):
-    monkeypatch.setattr(decontaminate, "INDEX_WEIGHTS", index_weights)
+@pytest.mark.parametrize("index_words", [1 << 23, 600])
+def test_finds_planted_items_alone(spark, monkeypatch, index_words):
+    monkeypatch.setattr(decontaminate, "INDEX_WORDS", index_words)
     items, docs, want = made_up()
     rows = [*((i, t, None) for i, t in items.items()), (900, None, 0.0), (901, "", 0.0), (0, items[0], None)]
     table = spark.createDataFrame([(i, t, None, None, 0) for i, t in docs.items()] + [(700, None, None, None, 0)], DOCS)
@@ -42,17 +44,37 @@ def test_finds_planted_items_alone(spark, monkeypatch, index_weights):
     assert all(r.score >= 0.7 and r.overlap >= 0.8 for r in got)
 
 
-def test_bounds_skip_no_item():
-    items, docs, _ = made_up()
-    some = [(i, t.encode().split()) for i, t in items.items()]
-    containing = decontaminate.Counter(t for _, w in some for t in set(w))
-    index = decontaminate.build_index(some, containing, len(some), 30.0)
+def full_scores(items: dict[int, list[bytes]], passage: set[bytes]) -> dict[int, float]:
+    """BM25 share of every item, from the formula."""
+    containing = Counter(t for w in items.values() for t in set(w))
+    mean = sum(map(len, items.values())) / len(items)
+    out = {}
+    for i, w in items.items():
+        share = {t: math.log(1 + (len(items) - containing[t] + 0.5) / (containing[t] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(w) / mean))
+                 for t, n in Counter(w).items()}
+        out[i] = sum(x for t, x in share.items() if t in passage) / sum(share.values())
+    return out
+
+
+@pytest.mark.parametrize("cells", [1 << 18, 10])
+@pytest.mark.parametrize("least", [0.1, 0.3, 0.7])
+def test_finds_all_items_above_the_threshold(monkeypatch, cells, least):
+    monkeypatch.setattr(decontaminate, "CELLS", cells)
+    texts, docs, _ = made_up()
+    items = {i: t.encode().split() for i, t in texts.items()}
+    containing = Counter(t for w in items.values() for t in set(w))
+    index = decontaminate.build_index([(i, w, len(w)) for i, w in items.items()], containing, len(items), sum(map(len, items.values())) / len(items), least)
+    found = 0
     for text in docs.values():
-        w = text.encode().split()[:100]
-        terms = {index.terms[t] for t in w if t in index.terms}
-        scores = {index.items[i][0]: sum(index.weights[t, i] for t in terms) for i in range(len(some))}
-        got = decontaminate.search(w, index, 50, 0.3, 0.0)
-        assert {x[0] for x in got} == {i for i, s in scores.items() if s >= 0.3 + 1e-6} or any(abs(s - 0.3) < 1e-5 for s in scores.values())
+        w = text.encode().split()
+        want = {}
+        for start in range(0, max(1, len(w) - 50), 50):
+            for i, x in full_scores(items, set(w[start:start + 100])).items():
+                want[i] = max(want.get(i, 0), x)
+        got = {x[0] for x in decontaminate.search(w, index, 50, least, 0.0)}
+        assert {i for i, x in want.items() if x >= least + 1e-5} <= got <= {i for i, x in want.items() if x >= least - 1e-5}
+        found += len(got)
+    assert found >= 50
 
 
 def test_capitals_and_symbols_hide_no_item(spark):
@@ -71,7 +93,9 @@ def test_places_count_words_between_blanks():
     assert [decontaminate.original_place(text, n - k) for k in (5, 4, 3, 2, 1)] == [2, 2, 3, 4, 4]
 
 
-def test_drop_and_empty_tables(spark):
+@pytest.mark.parametrize("index_words", [1 << 23, 600])
+def test_drop_and_empty_tables(spark, monkeypatch, index_words):
+    monkeypatch.setattr(decontaminate, "INDEX_WORDS", index_words)
     items, docs, want = made_up()
     extra = CLASHING.count(",") - DOCS.count(",")
     rows = [(i, t, None, None, 0, *[None] * extra) for i, t in docs.items()] + [(None, t, None, None, 0, *[None] * extra) for t in (items[1], "no item")]
