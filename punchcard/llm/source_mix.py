@@ -3,8 +3,8 @@
 Each source gets a target in words. Whole epochs of the source come first; the
 remainder is drawn with exponential keys: a document's key is an exponential
 variate divided by its quality weight, and documents are taken by rising key
-until their running word total meets the remainder. The draw depends on doc_id
-and seed alone, so reruns agree.
+until their running word total meets the remainder. The draw depends on doc_id,
+text and seed alone, so reruns agree and documents without an id draw apart.
 
 Per source the decision is one row (epochs, cut key), which is applied to the
 documents where they lie: texts are never shuffled or sorted.
@@ -26,19 +26,33 @@ SLICE_ROWS = 50_000
 
 
 def quality_weight(text: Column) -> Column:
-    """1 for plain prose, falling to 0.1 as digits and symbols reach a fifth of the text."""
+    """1 for plain prose, down to 0.1. Digits and symbols lower it until they are a fifth
+    of the text, repeated lines by their share of all lines, and words of under 3 or
+    over 10 characters on average, as in lists of codes and addresses, halve it."""
     odd = F.length(text) - F.length(F.translate(text, "0123456789#$%&*+/<=>@[]^_`{|}~\\", ""))
-    return F.greatest(F.lit(0.1), F.lit(1.0) - F.lit(4.5) * F.try_divide(odd, F.length(text)))
+    lines = F.split(text, "\n")
+    letters = F.length(F.translate(text, " \t\n\r\x0b\x0c", ""))
+    usual = F.try_divide(letters, word_count(text)).between(3, 10)
+    weight = ((F.lit(1.0) - F.lit(4.5) * F.try_divide(odd, F.length(text))) * F.size(F.array_distinct(lines)) / F.size(lines)
+              * F.when(usual, 1.0).otherwise(0.5))
+    return F.greatest(F.lit(0.1), weight)
 
 
-def draw_key(weight: Column, seed: int) -> Column:
+def draw_key(weight: Column, text: Column, seed: int) -> Column:
     """Exponential variate over the weight; small keys are drawn first. A
     weight that is null, NaN or not above zero counts as 1."""
-    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     w = F.when((weight > 0) & ~F.isnan(weight), weight.cast("double")).otherwise(1.0)
     return -F.log(u) / w
 
 
+def key_slice(key: Column, slices: int) -> Column:
+    """A number that rises with the key. Whatever the weights are, the logarithm of an
+    exponential variate falls into a range of length x with a chance below x/e, so no
+    slice is expected to hold more than 0.37 of all rows over ``slices``."""
+    return F.floor(F.log(key) * slices)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Add ``target`` to a table of (source, source_size), one row per source.
 
@@ -66,13 +80,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     of each document; plan, one row per source: source_size, target, epochs
     (complete passes) and cut (largest key of the further, partial pass)."""
     sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
-                               draw_key(quality_weight(F.col("text")), seed).alias("key")), "sized-documents")
+                               draw_key(quality_weight(F.col("text")), F.col("text"), seed).alias("key")), "sized-documents")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = stored(source_targets(totals.drop("rows"), weights, share, most)
                      .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")), "source-targets")
-    slices = F.lit(sized.count() // SLICE_ROWS + 1)
+    slices = sized.count() // SLICE_ROWS + 1
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # no null, so that null sources group and join too
-    keyed = sized.select(name.alias("name"), "size", "key", F.floor((1 - F.exp(-F.col("key"))) * slices).alias("slice"))
+    keyed = sized.select(name.alias("name"), "size", "key", key_slice(F.col("key"), slices).alias("slice"))
     passed = running_totals(keyed, "name", "slice", [F.col("key")], {"before": "size"})
     rest = targets.select(name.alias("name"), (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"))
     # A document is in while at least half of it lies below the remainder, so the total misses it by half a document at most.
@@ -101,7 +115,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 def apply_mix(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     """``docs`` with all its columns, each row as often as the mix takes it."""
     _, plan = plan_mix(docs, seed=seed, **options)
-    one = plan.select(F.struct(F.col("source").alias("s"), "epochs", "cut").alias("_mix"))
-    n = _copies(F.col("_mix.epochs"), F.col("_mix.cut"), draw_key(quality_weight(docs["text"]), seed))
-    taken = docs.join(one, docs["source"].cast("string").eqNullSafe(F.col("_mix.s")))
-    return taken.withColumn("_mix", F.explode(F.array_repeat(F.lit(0), n))).drop("_mix")
+    mix = "_mix" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    one = plan.select(F.struct(F.col("source").alias("s"), "epochs", "cut").alias(mix))
+    n = _copies(F.col(f"{mix}.epochs"), F.col(f"{mix}.cut"), draw_key(quality_weight(docs["text"]), docs["text"], seed))
+    taken = docs.join(one, docs["source"].cast("string").eqNullSafe(F.col(f"{mix}.s")))
+    return taken.withColumn(mix, F.explode(F.array_repeat(F.lit(0), n))).drop(mix)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from punchcard.llm import source_mix
 from tests.llm.samples import CLASHING, DOCS, documents
@@ -58,6 +59,25 @@ def test_applied_mix_repeats_rows(spark):
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == want
 
 
+@pytest.mark.parametrize("weight", [0.1, 1.0, None])
+def test_slices_stay_small_whatever_the_weights(spark, weight):
+    slices, rows = 50, 100_000
+    w = F.lit(weight) if weight else F.pow(F.lit(10.0), -F.rand(3))
+    keys = spark.range(rows).withColumnRenamed("id", "doc_id").select(source_mix.draw_key(w, F.lit("text"), 7).alias("key"))
+    some = keys.groupBy(source_mix.key_slice(F.col("key"), slices).alias("slice")).agg(F.count("*").alias("n"), F.min("key"), F.max("key")).orderBy("slice").collect()
+    assert max(r.n for r in some) < rows / slices
+    assert all(a[3] < b[2] for a, b in zip(some, some[1:]))
+
+
+def test_documents_without_an_id_meet_their_target(spark):
+    rows = [(None, f"some text {i} of ten words that differs from all others", "en", s, 0, 1) for i in range(400) for s in ("a", "b")]
+    docs = spark.createDataFrame(rows, DOCS + ", _mix int")
+    got = source_mix.mixed_documents(docs, weights=(1, 3), share=0.6).groupBy("source").agg(F.sum("taken").alias("n"), F.max("target").alias("target")).collect()
+    assert len(got) == 2 and all(abs(r.n - r.target) <= 6 for r in got)
+    mixed = source_mix.apply_mix(docs, weights=(1, 3), share=0.6)
+    assert mixed.columns == docs.columns and abs(mixed.count() - 480) <= 2
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCS)
     assert source_mix.mixed_documents(empty).count() == 0 and source_mix.apply_mix(empty).count() == 0
