@@ -627,6 +627,15 @@ def monthly_timesheet(spark: SparkSession, folder: str) -> DataFrame:
     return pub.publish_timesheet(pub.monthly_timesheet(_tables(spark, folder), STANDARD), table_home(spark, "monthly_timesheet"))
 
 
+def attendance_month_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the quarter's months: what became of every log row, by month."""
+    t = _tables(spark, folder)
+    home = table_home(spark, "attendance_month_close")
+    for year, month in PUBLISHED_MONTHS:
+        payroll.close_month(t, STANDARD, year, month, home)
+    return payroll.read_month_outcomes(spark, home)
+
+
 PAYROLL_RUNS = [dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 4, 8)]
 
 

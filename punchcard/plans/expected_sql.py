@@ -830,6 +830,36 @@ ATTENDANCE_PERIOD_PUBLISH = "\nUNION ALL\n".join(
                     ("2024-02", dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
                     ("2024-03", dt.date(2024, 3, 1), dt.date(2024, 3, 31))))
 
+
+def _month_outcomes(label: str, start: dt.date, end: dt.date) -> str:
+    day = "CAST(l.event_at - INTERVAL 7 HOUR AS DATE)"
+    return f"""
+SELECT '{label}' AS period_month, * FROM ({attendance_sql(replace(STANDARD, start=start, end=end))}
+ends AS (SELECT employee_id, wd, en AS tm FROM valid UNION SELECT employee_id, wd, ex FROM valid),
+month_rows AS (
+    SELECT l.*, {day} AS wd, row_number() OVER (PARTITION BY l.id) AS copy_number
+    FROM employee_turnstile_log l WHERE {day} BETWEEN {_d(start)} AND {_d(end)}
+),
+judged AS (
+    SELECT m.employee_id,
+           CASE WHEN copy_number > 1 THEN 'copy'
+                WHEN m.employee_id IS NULL THEN 'no_employee'
+                WHEN m.employee_id NOT IN (SELECT id FROM employee) THEN 'unknown_employee'
+                WHEN employee_turnstile_log_type_id IS NULL OR employee_turnstile_log_type_id NOT IN (1, 2, 3) THEN 'bad_type'
+                WHEN m.employee_id NOT IN (SELECT employee_id FROM roster) THEN 'not_on_roster'
+                WHEN employee_turnstile_log_type_id = 3 THEN 'other_passage'
+                WHEN x.tm IS NOT NULL THEN 'used' ELSE 'unused' END AS outcome
+    FROM month_rows m LEFT JOIN ends x ON x.employee_id = m.employee_id AND x.wd = m.wd AND x.tm = date_trunc('minute', m.event_at)
+)
+SELECT outcome, CAST(count(*) AS BIGINT) AS log_rows, CAST(count(DISTINCT employee_id) AS BIGINT) AS employees
+FROM judged GROUP BY outcome)"""
+
+
+ATTENDANCE_MONTH_CLOSE = "\nUNION ALL\n".join(
+    _month_outcomes(m, a, b) for m, a, b in (("2024-01", dt.date(2024, 1, 1), dt.date(2024, 1, 31)),
+                                             ("2024-02", dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+                                             ("2024-03", dt.date(2024, 3, 1), dt.date(2024, 3, 31))))
+
 STREAMING_DAILY_MINUTES = "WITH " + swipes_sql(_ALL_SWIPES) + pairing_sql() + """
 valid_pairs AS (SELECT * FROM v0 WHERE en IS NOT NULL AND ex IS NOT NULL AND en <> ex)
 SELECT CAST(employee_id AS BIGINT) AS employee_id, wd AS work_day,
@@ -885,6 +915,7 @@ QUERIES: dict[str, str] = {
     "gate_traffic_profile": GATE_TRAFFIC_PROFILE,
     "monthly_employee_totals": MONTHLY_EMPLOYEE_TOTALS,
     "monthly_totals_from_changes": MONTHLY_TOTALS_FROM_CHANGES,
+    "attendance_month_close": ATTENDANCE_MONTH_CLOSE,
     "weekly_hours_by_employee": WEEKLY_HOURS_BY_EMPLOYEE,
     "overtime_minutes": OVERTIME_MINUTES,
     "early_departure_days": EARLY_DEPARTURE_DAYS,

@@ -1,4 +1,5 @@
-"""Monthly totals for payroll, corrected by signed changes.
+"""Months for payroll: closed with an account of every log row, and monthly totals
+corrected by signed changes.
 
 A month that is paid stays as it was paid. Swipes that reach the log later change
 its totals by rows of their own: each run posts new minus old once, and the changes
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions import timecols as tc
+from punchcard.functions.joins import broadcast_if_bounded
 from punchcard.model import Policy, Tables
+from punchcard.operators import roster as ro
 from punchcard.operators import swipes as sw
 from punchcard.plans import reports
 from punchcard.plans.analytics import monthly_employee_totals
-from punchcard.plans.publishing import touched_days
+from punchcard.plans.publishing import month_policy, publish_month, touched_days
+from punchcard.sources.ingest import QUARANTINE_COLUMNS, classify
 from punchcard.sources.storage import cut_lineage, finish_replacements, replace_partitions
 
 CHANGES = {"days_change": "days_present", "minute_change": "period_minute", "minute_schedule_change": "period_minute_schedule"}
@@ -66,3 +70,51 @@ def _runs(spark: SparkSession, path: str) -> DataFrame:
 def read_monthly_changes(spark: SparkSession, path: str) -> DataFrame:
     """All posted changes: one row per run, employee and month whose totals changed."""
     return spark.read.schema(CHANGES_SCHEMA).parquet(path).where("employee_id is not null").select("run_on", "employee_id", "month", *CHANGES)
+
+
+def _accounted_swipes(t: Tables, policy: Policy) -> DataFrame:
+    """One row per log id of the period with the number of its ``copies`` in the log and its outcome."""
+    log = classify(sw.select_period(t.log, policy.period_start, policy.period_end, policy.cutoff), t.employee, policy.cutoff, policy.broadcast_rows)
+    one = log.groupBy("id").agg(F.count("*").alias("copies"), F.min(F.struct(*(c for c in log.columns if c != "id"))).alias("row"))
+    swipes = sw.assign_work_day(one.select("id", "copies", "row.*"), policy.cutoff)
+    roster = ro.roster_for(t, policy)
+    members = roster.select("employee_id", F.lit(True).alias("_member"))
+    visits = reports.attendance_visits(t, policy, roster.select("employee_id", "work_schedule_id"))
+    used = (visits.select(*sw.DAY, F.explode(F.array("enter_at", "exit_at")).alias("event_minute")).distinct().withColumn("_used", F.lit(True)))
+    outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+               .when(F.col("_member").isNull(), "not_on_roster")
+               .when(F.col("employee_turnstile_log_type_id") == 3, "other_passage")
+               .when(F.col("_used"), "used").otherwise("unused"))
+    return (swipes.join(broadcast_if_bounded(members, t.employee, policy.broadcast_rows), "employee_id", "left")
+            .join(used, [*sw.DAY, "event_minute"], "left")
+            .select(*QUARANTINE_COLUMNS, "copies", outcome.alias("outcome")))
+
+
+def close_month(t: Tables, policy: Policy, year: int, month: int, path: str) -> None:
+    """Publish one month's attendance and account for every log row of the month.
+
+    Each row has one outcome, the first that applies: a copy of another row; rejected
+    as in ingestion; not_on_roster on the month's last day; other_passage; used as the
+    entry or exit of a visit; unused. The outcomes must add up to the rows in the log,
+    or the month is not published. Rejected rows go to a quarantine table. Closing a
+    month again replaces that month alone."""
+    p, label = month_policy(policy, year, month), F.lit(f"{year:04d}-{month:02d}")
+    swipes = cut_lineage(_accounted_swipes(t, p))
+    counted = F.array(F.struct("outcome", F.lit(1).cast("long").alias("n")), F.struct(F.lit("copy").alias("outcome"), (F.col("copies") - 1).alias("n")))
+    outcomes = cut_lineage(swipes.select("employee_id", F.inline(counted)).where("n > 0").groupBy("outcome")
+                           .agg(F.sum("n").alias("log_rows"), F.count_distinct("employee_id").alias("employees")))
+    accounted = outcomes.agg(F.coalesce(F.sum("log_rows"), F.lit(0))).first()[0]
+    rows = sw.select_period(t.log, p.period_start, p.period_end, p.cutoff).count()
+    if accounted != rows:
+        raise RuntimeError(f"{year:04d}-{month:02d} is not published: {accounted} of {rows} log rows are accounted for")
+    publish_month(t, policy, year, month, f"{path}/attendance")
+    # A row of nulls replaces what was stored, also where the month has no rows any more.
+    for name, table in (("quarantine", swipes.where("reason is not null").select(*QUARANTINE_COLUMNS)), ("outcomes", outcomes)):
+        mark = t.log.sparkSession.range(1).select(F.lit(None).cast(table.schema[0].dataType).alias(table.columns[0]))
+        replace_partitions(table.unionByName(mark, allowMissingColumns=True).withColumn("period_month", label), f"{path}/{name}", "period_month")
+
+
+def read_month_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Log rows and employees per closed month and outcome."""
+    table = spark.read.schema("outcome string, log_rows long, employees long, period_month string").parquet(f"{path}/outcomes")
+    return table.where("outcome is not null").select("period_month", "outcome", "log_rows", "employees")
