@@ -4,6 +4,7 @@ report leaves out. The swipes are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from punchcard import jobs
 from punchcard.operators import roster as ro
@@ -71,3 +72,13 @@ def test_reasons_for_missing_employees(spark):
     got = an.unreported_employees(reports.period_swipes(t, jobs.STANDARD), t.employee, t.employee_manage, reports.attendance_days(t, jobs.STANDARD), end).collect()
     assert sorted((r.employee_id, r.reason, r.swipes, r.days) for r in got) == [
         (2, "no_assignment", 2, 1), (3, "deleted", 2, 1), (4, "not_started", 2, 1), (5, "ended", 2, 1), (6, "no_valid_visit", 2, 2)]
+
+
+def test_hours_on_site_take_a_row_per_employee_and_date(spark):
+    v = visits(spark, (7, "05 09:10", "05 11:00"), (7, "05 10:00", "05 10:30"), (8, "05 10:59", "05 11:01"), (8, "05 23:30", "07 01:00"), (9, "05 10:00", "05 09:00"))
+    roster = spark.createDataFrame([(7, 1), (8, 1), (9, 1)], "employee_id long, organization_id int")
+    counts = an.hourly_on_site_count(v, roster)
+    want = [(5, 9, 1), (5, 10, 2), (5, 11, 1), (5, 23, 1), *((6, h, 1) for h in range(24)), (7, 0, 1)]
+    assert sorted((r.date.day, r.hour, r.on_site) for r in counts.collect()) == want
+    grouped = re.findall(r"Aggregate \[([^]]*)]", counts._jdf.queryExecution().optimizedPlan().toString())
+    assert [len(keys.split(", ")) for keys in grouped] == [2, 2]  # hours are no groups of their own

@@ -80,3 +80,13 @@ def test_a_large_roster_does_not_keep_a_card_in_one_task(spark):
     plan = reports.roster_swipes(t, policy, ro.roster_for(t, policy))._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [employee_id" in plan.splitlines()[0] and "work_day" in plan.splitlines()[0]
     assert reports.daily_attendance(t, policy).where(F.col("event_on").isNotNull()).count() == 1
+
+
+def test_days_are_counted_for_busy_employees_alone(spark, monkeypatch):
+    log = [swipe(f"2024-02-{d:02} {h:02}:00:00", 1 + h % 2, e) for e in (7, 8) for d in range(5, 5 + e) for h in (9, 12)]
+    s, counted = sw.assign_work_day(tables(spark, log).log, 420), []
+    day_counts = sw.day_counts
+    monkeypatch.setattr(sw, "day_counts", lambda some: counted.append(some) or day_counts(some))
+    assert sw.sequence_swipes(s, jobs.STANDARD.replace(hot_day_rows=16)).count() == 30 and not counted
+    assert sw.sequence_swipes(s, jobs.STANDARD.replace(hot_day_rows=15)).count() == 30
+    assert {r.employee_id for r in counted[0].select("employee_id").collect()} == {8}
