@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from punchcard.functions import timecols as tc
 from punchcard.operators.roster import live_on
 from punchcard.operators.swipes import DAY
-from punchcard.sources.storage import cut_lineage
+from punchcard.sources.storage import cut_lineage, stored
 
 # Slices per organization for the two-stage top-k ranking.
 RANK_SLICES = 64
+# Visits of one employee that are ordered in one pass.
+BUSY_VISITS = 1_000_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -251,15 +253,37 @@ def attendance_calendar_pivot(days: DataFrame, roster: DataFrame, month_start: d
 
 # ------------------------------------------------------------ visit shapes
 
-def continuous_presence_spans(visits: DataFrame) -> DataFrame:
+def continuous_presence_spans(visits: DataFrame, most: int = BUSY_VISITS) -> DataFrame:
     """Merge each employee's visits that overlap or touch into spans, across
     business days.
 
-    A visit opens a span when it starts after every earlier exit. Visits are
-    ordered within one hour of entry at a time; the latest exit and the latest
-    opening of earlier hours come from a summary with one row per hour, so a busy
-    card's visits never meet in one task."""
-    v = cut_lineage(visits.select("employee_id", "enter_at", "exit_at", tc.truncate_to_hour("enter_at").alias("_hour")))
+    A visit opens a span when it starts after every earlier exit. An employee's
+    visits are ordered in one pass; those of a card with more than ``most`` visits
+    are ordered within one hour of entry at a time, so they never meet in one task."""
+    v = stored(visits.where("employee_id is not null and enter_at is not null").select("employee_id", "enter_at", "exit_at"), "visits")
+    busy = cut_lineage(v.groupBy("employee_id").agg(F.count("*").alias("_n")).where(F.col("_n") > most).select("employee_id"))
+    if busy.isEmpty():
+        v = _span_starts(v)
+    else:  # few cards: each has more than ``most`` visits
+        v = (_span_starts(v.join(F.broadcast(busy), "employee_id", "left_anti"))
+             .unionByName(_busy_span_starts(v.join(F.broadcast(busy), "employee_id", "left_semi"))))
+    return (v.groupBy("employee_id", "span_start").agg(F.max("exit_at").alias("span_end"), F.count(F.lit(1)).alias("visits"))
+            .withColumn("minutes", tc.minutes_between("span_start", "span_end").cast("long")))
+
+
+def _span_starts(v: DataFrame) -> DataFrame:
+    """The visits with the start of their span."""
+    order = Window.partitionBy("employee_id").orderBy("enter_at", "exit_at")
+    last_exit = F.max("exit_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    v = v.withColumn("_opens", F.when(F.coalesce(F.col("enter_at") > last_exit, F.lit(True)), F.col("enter_at")))
+    start = F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return v.select("employee_id", "exit_at", start.alias("span_start"))
+
+
+def _busy_span_starts(v: DataFrame) -> DataFrame:
+    """``_span_starts`` within one hour of entry at a time. The latest exit and the latest
+    opening of earlier hours come from a summary with one row per hour."""
+    v = cut_lineage(v.withColumn("_hour", tc.truncate_to_hour("enter_at")))
     part = ["employee_id", "_hour"]
     order = Window.partitionBy(*part).orderBy("enter_at", "exit_at")
     earlier = Window.partitionBy("employee_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -269,9 +293,7 @@ def continuous_presence_spans(visits: DataFrame) -> DataFrame:
     v = v.join(exits, part).withColumn("_opens", opens).drop("_exit")
     starts = v.groupBy(*part).agg(F.max("_opens").alias("_start")).select(*part, F.max("_start").over(earlier).alias("_start"))
     start = F.coalesce(F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)), "_start")
-    return (v.join(starts, part).withColumn("span_start", start).groupBy("employee_id", "span_start")
-            .agg(F.max("exit_at").alias("span_end"), F.count(F.lit(1)).alias("visits"))
-            .withColumn("minutes", tc.minutes_between("span_start", "span_end").cast("long")))
+    return v.join(starts, part).select("employee_id", "exit_at", start.alias("span_start"))
 
 
 def shared_persons(roster: DataFrame, employees: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ report leaves out. The swipes are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 
 from punchcard import jobs
@@ -11,6 +12,7 @@ from punchcard.operators import roster as ro
 from punchcard.plans import analytics as an
 from punchcard.plans import reports
 from tests.builders import IN, OTHER, OUT, swipe, tables, ts
+from tests.helpers import rows
 
 VISITS = "employee_id long, enter_at timestamp_ntz, exit_at timestamp_ntz"
 
@@ -82,3 +84,12 @@ def test_hours_on_site_take_a_row_per_employee_and_date(spark):
     assert sorted((r.date.day, r.hour, r.on_site) for r in counts.collect()) == want
     grouped = re.findall(r"Aggregate \[([^]]*)]", counts._jdf.queryExecution().optimizedPlan().toString())
     assert [len(keys.split(", ")) for keys in grouped] == [2, 2]  # hours are no groups of their own
+
+
+def test_busy_cards_have_the_same_spans(spark):
+    r, start = random.Random(5), dt.datetime(2024, 2, 5)
+    enters = [(r.choice([7, 7, 8]), start + dt.timedelta(minutes=r.randrange(3000))) for _ in range(120)]
+    v = spark.createDataFrame([(e, at, at + dt.timedelta(minutes=r.randrange(1, 60))) for e, at in enters], VISITS)
+    plain = rows(an.continuous_presence_spans(v))
+    assert rows(an.continuous_presence_spans(v, most=0)) == plain
+    assert rows(an.continuous_presence_spans(v, most=60)) == plain
