@@ -105,3 +105,8 @@ def test_refresh_empties_a_day_that_loses_its_only_row(spark):
     got = pub.read_daily_summary(spark, home)
     assert_same(rows(got), rows(reports.daily_attendance(t_all, jobs.STANDARD)), "refreshed")
     assert {r.event_on for r in got.collect()} == {"06.02.2024"}
+
+
+def test_late_swipe_impact_sorts_no_report(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(reports, "ordered", lambda *args: 1 / 0)
+    assert jobs.late_swipe_impact(spark, sf0001).count() > 0
