@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from punchcard.functions import timecols as tc
 from punchcard.functions.joins import broadcast_if_bounded, row_count
 from punchcard.operators.swipes import LOG_COLUMNS
-from punchcard.sources.storage import cut_lineage, finish_replacements, replace_partitions
+from punchcard.sources.storage import finish_replacements, replace_partitions, stored
 from punchcard.sources.tables import LOG_SCHEMA
 
 # Swipe types a gate can record: 1 IN, 2 OUT, 3 other passage.
@@ -52,25 +52,27 @@ def classify(log: DataFrame, employees: DataFrame, cutoff: int, max_broadcast_ro
     reason = (F.when(F.col("employee_id").isNull(), F.lit(REASONS[0]))
               .when(F.col("_known").isNull(), F.lit(REASONS[1]))
               .when(t.isNull() | ~t.isin(*VALID_TYPES), F.lit(REASONS[2])))
-    return rows.select(*LOG_COLUMNS, tc.business_day("event_at", cutoff).alias("work_day"),
+    return rows.select(*log.columns, tc.business_day("event_at", cutoff).alias("work_day"),
                        F.col("loaded_at").cast("date").alias("loaded_on"), reason.alias("reason"))
 
 
-def _distinct_by_id(rows: DataFrame, partition_col: str, buckets: int) -> DataFrame:
-    """Drop repeated ids with one shuffle on (partition column, id bucket)."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
-    return (rows.withColumn("_bucket", bucket)
+def distinct_by_id(rows: DataFrame, partition_col: str, buckets: int, first: Column | None = None) -> DataFrame:
+    """Keep one row per id, the lowest by ``first``, with one shuffle on (partition
+    column, id bucket). Each task sorts its rows, which can spill, and the write by
+    partition uses the same order."""
+    w = Window.partitionBy(partition_col, "_bucket", "id").orderBy(F.lit(0) if first is None else first)
+    return (rows.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
             .repartition(partition_col, "_bucket")
-            .dropDuplicates([partition_col, "_bucket", "id"])
-            .drop("_bucket"))
+            .withColumn("_copy", F.row_number().over(w)).where("_copy = 1")
+            .drop("_bucket", "_copy"))
 
 
 def good_rows(classified: DataFrame, buckets: int = 8) -> DataFrame:
-    return _distinct_by_id(classified.where(F.col("reason").isNull()), "work_day", buckets).select(*SWIPE_COLUMNS)
+    return distinct_by_id(classified.where(F.col("reason").isNull()), "work_day", buckets).select(*SWIPE_COLUMNS)
 
 
 def bad_rows(classified: DataFrame, buckets: int = 8) -> DataFrame:
-    return (_distinct_by_id(classified.where(F.col("reason").isNotNull()), "loaded_on", buckets)
+    return (distinct_by_id(classified.where(F.col("reason").isNotNull()), "loaded_on", buckets)
             .select(*QUARANTINE_COLUMNS, "loaded_on"))
 
 
@@ -102,24 +104,23 @@ def merge(batch: DataFrame, employees: DataFrame, cutoff: int, table_path: str,
     id already present, and the partitions are replaced. Merging the same
     batch again rewrites the same partitions with the same rows.
     """
-    spark = batch.sparkSession
-    buckets = buckets or id_buckets(batch)
-    classified = cut_lineage(classify(batch, employees, cutoff))
-    _merge_into(spark, good_rows(classified, buckets), table_path, "work_day", SWIPE_COLUMNS, buckets)
-    _merge_into(spark, bad_rows(classified, buckets), quarantine_path, "loaded_on",
-                QUARANTINE_COLUMNS + ["loaded_on"], buckets)
+    classified = stored(classify(batch, employees, cutoff), "classified")
+    good = F.col("reason").isNull()
+    _merge_into(classified.where(good).select(*SWIPE_COLUMNS), table_path, "work_day", buckets)
+    _merge_into(classified.where(~good).select(*QUARANTINE_COLUMNS, "loaded_on"), quarantine_path, "loaded_on", buckets)
 
 
-def _merge_into(spark: SparkSession, incoming: DataFrame, path: str, partition_col: str, columns: list[str],
-                buckets: int) -> None:
+def _merge_into(incoming: DataFrame, path: str, partition_col: str, buckets: int | None) -> None:
+    spark = incoming.sparkSession
     finish_replacements(spark, path)
+    # One row per calendar day (or load date) in the batch.
     touched = incoming.select(partition_col).distinct()
-    stored = spark.read.schema(incoming.select(*columns).schema).parquet(path)  # also when no file is there yet
-    # Rows of the touched partitions whose id the batch does not bring again.
-    # ``touched`` has one row per calendar day (or load date) in the batch.
-    kept = (stored.join(F.broadcast(touched), partition_col, "left_semi")
-            .join(incoming.select("id"), "id", "left_anti"))
-    replace_partitions(kept.select(*columns).unionByName(incoming.select(*columns)), path, partition_col)
+    table = spark.read.schema(incoming.schema).parquet(path)  # also when no file is there yet
+    buckets = buckets or id_buckets(table.unionByName(incoming))
+    # Copies of a row share its day, so those that are stored meet the incoming one in the same task.
+    rows = (incoming.withColumn("_stored", F.lit(False))
+            .unionByName(table.join(F.broadcast(touched), partition_col, "left_semi").withColumn("_stored", F.lit(True))))
+    replace_partitions(distinct_by_id(rows, partition_col, buckets, F.col("_stored")).select(*incoming.columns), path, partition_col)
 
 
 def read_swipe_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -54,3 +54,10 @@ def test_a_stopped_replacement_is_finished_later(spark, tmp_path, monkeypatch):
     assert_same(rows(spark.read.parquet(path).select("id", "value", "day")), rows(want), "finished")
     storage.finish_replacements(spark, path)
     assert spark.read.parquet(path).count() == 6
+
+
+def test_replaced_partitions_are_written_whole(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows_of_days = spark.range(0, 40, 1, 4).select("id", (F.col("id") % 2).cast("int").alias("day"))
+    storage.replace_partitions(rows_of_days, path, "day")
+    assert len(spark.read.parquet(path).inputFiles()) == 2  # one task sorts and writes each day
