@@ -22,7 +22,7 @@ from punchcard.plans import reports
 from punchcard.plans.analytics import monthly_employee_totals
 from punchcard.plans.publishing import month_policy, publish_month, touched_days
 from punchcard.sources.ingest import QUARANTINE_COLUMNS, classify
-from punchcard.sources.storage import cut_lineage, finish_replacements, replace_partitions
+from punchcard.sources.storage import cut_lineage, finish_replacements, replace_partitions, stored
 
 CHANGES = {"days_change": "days_present", "minute_change": "period_minute", "minute_schedule_change": "period_minute_schedule"}
 CHANGES_SCHEMA = "employee_id long, month string, days_change long, minute_change long, minute_schedule_change long, run_on date"
@@ -72,14 +72,12 @@ def read_monthly_changes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHANGES_SCHEMA).parquet(path).where("employee_id is not null").select("run_on", "employee_id", "month", *CHANGES)
 
 
-def _accounted_swipes(t: Tables, policy: Policy) -> DataFrame:
+def _accounted_swipes(t: Tables, policy: Policy, roster: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per log id of the period with the number of its ``copies`` in the log and its outcome."""
-    log = classify(sw.select_period(t.log, policy.period_start, policy.period_end, policy.cutoff), t.employee, policy.cutoff, policy.broadcast_rows)
-    one = log.groupBy("id").agg(F.count("*").alias("copies"), F.min(F.struct(*(c for c in log.columns if c != "id"))).alias("row"))
-    swipes = sw.assign_work_day(one.select("id", "copies", "row.*"), policy.cutoff)
-    roster = ro.roster_for(t, policy)
+    log = sw.select_period(t.log, policy.period_start, policy.period_end, policy.cutoff)
+    one = log.groupBy(*sw.LOG_COLUMNS).agg(F.count("*").alias("copies"))  # rows with the same id are equal
+    swipes = sw.assign_work_day(classify(one, t.employee, policy.cutoff, policy.broadcast_rows), policy.cutoff)
     members = roster.select("employee_id", F.lit(True).alias("_member"))
-    visits = reports.attendance_visits(t, policy, roster.select("employee_id", "work_schedule_id"))
     used = (visits.select(*sw.DAY, F.explode(F.array("enter_at", "exit_at")).alias("event_minute")).distinct().withColumn("_used", F.lit(True)))
     outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))
                .when(F.col("_member").isNull(), "not_on_roster")
@@ -99,7 +97,9 @@ def close_month(t: Tables, policy: Policy, year: int, month: int, path: str) ->
     or the month is not published. Rejected rows go to a quarantine table. Closing a
     month again replaces that month alone."""
     p, label = month_policy(policy, year, month), F.lit(f"{year:04d}-{month:02d}")
-    swipes = cut_lineage(_accounted_swipes(t, p))
+    roster, counts = ro.roster_for(t, p), reports.swipe_counts(t, p)
+    visits = stored(reports.attendance_visits(t, p, roster.select("employee_id", "work_schedule_id"), counts), "visits")
+    swipes = stored(_accounted_swipes(t, p, roster, visits), "accounted-swipes")
     counted = F.array(F.struct("outcome", F.lit(1).cast("long").alias("n")), F.struct(F.lit("copy").alias("outcome"), (F.col("copies") - 1).alias("n")))
     outcomes = cut_lineage(swipes.select("employee_id", F.inline(counted)).where("n > 0").groupBy("outcome")
                            .agg(F.sum("n").alias("log_rows"), F.count_distinct("employee_id").alias("employees")))
@@ -107,7 +107,7 @@ def close_month(t: Tables, policy: Policy, year: int, month: int, path: str) ->
     rows = sw.select_period(t.log, p.period_start, p.period_end, p.cutoff).count()
     if accounted != rows:
         raise RuntimeError(f"{year:04d}-{month:02d} is not published: {accounted} of {rows} log rows are accounted for")
-    publish_month(t, policy, year, month, f"{path}/attendance")
+    publish_month(t, policy, year, month, f"{path}/attendance", counts, visits)
     # A row of nulls replaces what was stored, also where the month has no rows any more.
     for name, table in (("quarantine", swipes.where("reason is not null").select(*QUARANTINE_COLUMNS)), ("outcomes", outcomes)):
         mark = t.log.sparkSession.range(1).select(F.lit(None).cast(table.schema[0].dataType).alias(table.columns[0]))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from punchcard import jobs
-from punchcard.plans import expected_sql, payroll
+from punchcard.plans import expected_sql, payroll, reports
 from punchcard.sources.storage import new_table_path
 from tests.builders import EMPLOYEE, IN, OUT, swipe, tables
 from tests.helpers import assert_same, duck, rows, sql_rows
@@ -63,3 +63,13 @@ def test_month_close_on_dirty_tables(spark, odd):
     closed = jobs.attendance_month_close(spark, odd)
     assert closed.columns == cols
     assert_same(rows(closed), expected)
+
+
+def test_closing_a_month_pairs_its_swipes_once(spark, monkeypatch):
+    pair, calls = reports.attendance_visits, []
+    monkeypatch.setattr(reports, "attendance_visits", lambda *args, **kw: calls.append(args) or pair(*args, **kw))
+    t = tables(spark, [swipe("2024-01-10 09:00", IN), swipe("2024-01-10 12:00", OUT)])
+    path = new_table_path(spark, "closed-once")
+    payroll.close_month(t, jobs.STANDARD, 2024, 1, path)
+    assert len(calls) == 1
+    assert [r.period_minute for r in spark.read.parquet(f"{path}/attendance").collect()] == [180]
