@@ -45,8 +45,10 @@ def post_monthly_changes(t: Tables, policy: Policy, run_on: dt.date, path: str,
     old = F.col("loaded_at") < tc.ntz_literal(dt.datetime.combine(last, dt.time())) if last else F.lit(False)
     old = F.coalesce(old, F.lit(False))
     taken = t.log if take_rest else t.log.where(F.col("loaded_at") < tc.ntz_literal(dt.datetime.combine(run_on, dt.time())))
-    touched = touched_days(taken.where(~old), policy)
-    swipes = cut_lineage(sw.assign_work_day(taken, policy.cutoff).join(touched, sw.DAY, "left_semi").select(*sw.LOG_COLUMNS))
+    swipes = taken
+    if last:  # the first run takes every day whole
+        touched = touched_days(taken.where(~old), policy)
+        swipes = stored(sw.assign_work_day(taken, policy.cutoff).join(touched, sw.DAY, "left_semi").select(*sw.LOG_COLUMNS), "touched-days")
     changes = _totals(t.replace(log=swipes), policy, 1)
     if last:
         changes = changes.unionByName(_totals(t.replace(log=swipes.where(old)), policy, -1))

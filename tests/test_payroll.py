@@ -73,3 +73,10 @@ def test_closing_a_month_pairs_its_swipes_once(spark, monkeypatch):
     payroll.close_month(t, jobs.STANDARD, 2024, 1, path)
     assert len(calls) == 1
     assert [r.period_minute for r in spark.read.parquet(f"{path}/attendance").collect()] == [180]
+
+
+def test_the_first_run_takes_every_day_whole(spark, monkeypatch):
+    monkeypatch.setattr(payroll, "touched_days", lambda *args: 1 / 0)
+    t, path = tables(spark, [swipe("2024-01-10 09:00", IN), swipe("2024-01-10 12:00", OUT)]), new_table_path(spark, "changes")
+    payroll.post_monthly_changes(t, jobs.STANDARD, FEBRUARY, path)
+    assert [tuple(r) for r in payroll.read_monthly_changes(spark, path).collect()] == [(FEBRUARY, EMPLOYEE, "2024-01", 1, 180, 180)]
