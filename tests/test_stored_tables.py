@@ -110,3 +110,19 @@ def test_refresh_empties_a_day_that_loses_its_only_row(spark):
 def test_late_swipe_impact_sorts_no_report(spark, sf0001, monkeypatch):
     monkeypatch.setattr(reports, "ordered", lambda *args: 1 / 0)
     assert jobs.late_swipe_impact(spark, sf0001).count() > 0
+
+
+def test_refresh_looks_up_the_touched_swipes_once(spark, monkeypatch):
+    from tests.builders import IN, OUT, swipe, tables
+
+    early = [swipe("2024-02-05 09:00:00", IN), swipe("2024-02-05 17:00:00", OUT), swipe("2024-02-06 09:00:00", IN)]
+    late = [swipe("2024-02-06 16:00:00", OUT, loaded="2024-03-02 10:00:00")]
+    t = tables(spark, early + late)
+    home = new_table_path(spark, "refresh-once")
+    pub.store_daily_summary(tables(spark, early), jobs.STANDARD, home)
+    logs, attendance_days = [], reports.attendance_days
+    monkeypatch.setattr(reports, "attendance_days", lambda some, *args: logs.append(some.log) or attendance_days(some, *args))
+    pub.refresh_daily_summary(t, jobs.STANDARD, t.log.where(F.col("loaded_at") >= F.lit("2024-03-01").cast("timestamp_ntz")), home)
+    assert [r.event_at.day for r in logs[0].collect()] == [6, 6]
+    assert "Join" not in logs[0]._jdf.queryExecution().optimizedPlan().toString()  # stored, so that no step joins the log again
+    assert_same(rows(pub.read_daily_summary(spark, home)), rows(reports.daily_attendance(t, jobs.STANDARD)), "refreshed")
